@@ -122,6 +122,13 @@ def contains_join(points: DataFrame, boundary: DataFrame, x: str, y: str,
                          F.explode(F.col(_HITS)).alias(out))
 
 
+def containing_ids(points: DataFrame, boundary: DataFrame, x: str, y: str, id_col: str = "objectid",
+                   out: str = "containing", band_height: float | None = None) -> DataFrame:
+    """Add ``out``: the ids of all boundary features strictly containing each point
+    (empty when none, null for null coordinates). Every input row is kept once."""
+    return _with_hits(points, boundary, x, y, id_col, band_height).withColumnRenamed(_HITS, out)
+
+
 def inside_filter(points: DataFrame, boundary: DataFrame, x: str, y: str,
                   id_col: str = "objectid") -> DataFrame:
     """Only the points strictly inside some boundary polygon."""

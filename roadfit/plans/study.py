@@ -115,8 +115,7 @@ def classified_events(spark: SparkSession, source_dir: str, study: Study = DEFAU
         "event_id", F.col("severity").cast("int"), "start_time", "start_lat", "start_lng", "street", "city",
         "county", "zipcode", "sunrise_sunset", "weather_condition", "junction", "crossing", "traffic_signal",
         "stop", "in_city",
-        F.when(s.isNull(), F.lit(None).cast("string")).otherwise(
-            agency_label(s["route_stat"], s["accepted"])).alias("agency"),
+        agency_label(s["route_stat"], s["accepted"]).alias("agency"),
         s["name"].alias("seg_name"), s["class"].alias("seg_class"), s["route_no"].alias("route_no"),
         s["route_stat"].alias("route_stat"), s["accepted"].alias("accepted"),
         s["spdlimit"].cast("int").alias("spdlimit"), s["lanes"].cast("int").alias("lanes"),
