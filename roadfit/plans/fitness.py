@@ -3,6 +3,10 @@
 * ``coverage_by_year``  per year and overall, the benchmark's in-city crashes the national
                         dataset holds (a ratio of counts, no record matching)
 * ``rate_ratio``        how many times more in-city crashes per year the benchmark records
+* ``share_bias``        jurisdiction shares of both sources under one nearest-centerline method
+* ``map_layers``        the tables behind the comparison maps
+* ``audit_duplicates``  key and row duplication of every source
+* ``verify_published_figures``  every headline figure checked against a second statement of it
 """
 
 from __future__ import annotations
@@ -10,9 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadfit.functions.numbers import pct, round_half_up
+from roadfit.functions.numbers import pct, ratio_half_up, round_half_up
+from roadfit.operators import audit, geometry, spatial
+from roadfit.operators.classify import JURISDICTION_CLASSES, jurisdiction_class
 from roadfit.plans import sql_parts as sp
 from roadfit.plans import study as st
+from roadfit.sources.tables import read_table
 
 
 def _yearly_counts(spark: SparkSession, source_dir: str, study: st.Study) -> tuple[DataFrame, DataFrame]:
@@ -59,6 +66,176 @@ def rate_ratio(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAUL
                        round_half_up(ratio, 1).alias("ratio"))
 
 
+# ---------------------------------------------------------------------------- bias under one method
+
+def _window_points(spark: SparkSession, source_dir: str, study: st.Study) -> DataFrame:
+    """In-city points of both sources in the window, tagged, projected to state-plane feet."""
+    cand = (st.city_events(spark, source_dir, study)
+            .where(F.year("start_ts").between(study.first_year, study.last_year))
+            .select(F.lit("candidate").alias("source"), F.col("start_lng").alias("lon"),
+                    F.col("start_lat").alias("lat")))
+    bench = (st.city_silver(spark, source_dir)
+             .where(F.col("crash_year").between(study.first_year, study.last_year))
+             .select(F.lit("benchmark").alias("source"), F.col("longitude").alias("lon"),
+                     F.col("latitude").alias("lat")))
+    return spatial.project_points(cand.unionByName(bench), "lon", "lat")
+
+
+def classed_points(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
+    """Both sources' in-city points of the window with the jurisdiction class of the
+    nearest centerline, from one nearest-neighbour join over their union."""
+    pts = _window_points(spark, source_dir, study)
+    near = spatial.nearest_segment(pts, st.street_pieces(spark, source_dir, attrs=["route_stat", "accepted"]),
+                                   payload=["route_stat", "accepted"])
+    return near.select("source", "lon", "lat", "objectid", "dist_ft",
+                       jurisdiction_class("route_stat", "accepted").alias("jclass"))
+
+
+def share_bias(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
+    """Jurisdiction shares of in-city crashes in the national dataset and the benchmark
+    under one method, and the understatement factor benchmark share / candidate share."""
+    classes = classed_points(spark, source_dir, study)
+    counts = classes.groupBy("jclass").agg(
+        F.count_if(F.col("source") == "candidate").cast("long").alias("candidate_n"),
+        F.count_if(F.col("source") == "benchmark").cast("long").alias("benchmark_n"))
+    spine = spark.createDataFrame([(c,) for c in JURISDICTION_CLASSES], "jclass string")
+    full = spine.join(counts, "jclass", "left").select(
+        "jclass", F.coalesce("candidate_n", F.lit(0)).cast("long").alias("candidate_n"),
+        F.coalesce("benchmark_n", F.lit(0)).cast("long").alias("benchmark_n"))
+    tdot = full.where(F.col("jclass").isin("interstate", "state")).agg(
+        F.lit("tdot").alias("jclass"), F.sum("candidate_n").cast("long").alias("candidate_n"),
+        F.sum("benchmark_n").cast("long").alias("benchmark_n"))
+    totals = full.agg(F.sum("candidate_n").alias("ct"), F.sum("benchmark_n").alias("bt"))
+    rows = full.unionByName(tdot).crossJoin(totals)
+    dec = "decimal(38,0)"
+    num = F.col("benchmark_n").cast(dec) * F.col("ct").cast(dec)
+    den = F.col("bt").cast(dec) * F.col("candidate_n").cast(dec)
+    return rows.select(
+        "jclass", "candidate_n", "benchmark_n", pct("candidate_n", "ct").alias("candidate_pct"),
+        pct("benchmark_n", "bt").alias("benchmark_pct"),
+        ratio_half_up(num, den, scale=1, digits=2).alias("ratio"))
+
+
+def map_layers(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
+    """The tables behind the comparison maps, stacked with a ``layer`` tag:
+
+    * ``points``            each source's in-city points with their jurisdiction class
+    * ``class_counts``      points per source and class
+    * ``interstate_lines``  vertices of the interstate centerlines
+    * ``boundary_rings``    vertices of the boundary rings
+    """
+    classes = classed_points(spark, source_dir, study).checkpoint()
+    pts = classes.select(F.lit("points").alias("layer"), "source", "jclass", F.lit(None).cast("long").alias("n"),
+                         "objectid", F.lit(None).cast("int").alias("part"), F.lit(None).cast("int").alias("ring"),
+                         F.lit(None).cast("int").alias("seq"), "lon", "lat")
+    counts = classes.groupBy("source", "jclass").agg(F.count("*").cast("long").alias("n")).select(
+        F.lit("class_counts").alias("layer"), "source", "jclass", "n", F.lit(None).cast("long").alias("objectid"),
+        F.lit(None).cast("int").alias("part"), F.lit(None).cast("int").alias("ring"),
+        F.lit(None).cast("int").alias("seq"), F.lit(None).cast("double").alias("lon"),
+        F.lit(None).cast("double").alias("lat"))
+    inter = st.streets(spark, source_dir).where((F.col("route_stat") == "INTERSTATE") & F.col("coordinates").isNotNull())
+    lines = geometry.line_vertices(inter).select(
+        F.lit("interstate_lines").alias("layer"), F.lit(None).cast("string").alias("source"),
+        F.lit(None).cast("string").alias("jclass"), F.lit(None).cast("long").alias("n"),
+        F.col("objectid").cast("long"), F.col("part").cast("int"), F.lit(None).cast("int").alias("ring"),
+        F.col("seq").cast("int"), "lon", "lat")
+    rings = geometry.polygon_vertices(st.boundary(spark, source_dir)).select(
+        F.lit("boundary_rings").alias("layer"), F.lit(None).cast("string").alias("source"),
+        F.lit(None).cast("string").alias("jclass"), F.lit(None).cast("long").alias("n"),
+        F.col("objectid").cast("long"), F.col("part").cast("int"), F.col("ring").cast("int"),
+        F.col("seq").cast("int"), "lon", "lat")
+    return pts.unionByName(counts).unionByName(lines).unionByName(rings)
+
+
+# ---------------------------------------------------------------------------- audits and verification
+
+def audit_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key and row duplication of every source, one ``(source, check, value)`` row per metric."""
+    older, newer = st.regional_layers(spark, source_dir)
+    census = read_table(spark, source_dir, "fatal_accidents")
+    parts = [audit.key_profile(st.national(spark, source_dir), ["event_id"], "national"),
+             audit.key_profile(older, ["mstrrecnbr"], "regional_2010_2019"),
+             audit.key_profile(newer, ["mstrrecnbr"], "regional_2020"),
+             audit.key_profile(census, ["st_case", "year"], "census")]
+    key = F.trim(F.col("mstrrecnbr"))
+    both = audit.keys_in_both(older.where(key != ""), newer.where(key != ""), key,
+                              {"a": F.count("*")}, {"b": F.count("*")})
+    parts.append(audit.metric_rows(both.agg(F.count("*").alias("n")), "regional",
+                                   [("cross_layer_keys", F.col("n"))]))
+    reused = census.groupBy("st_case").agg(F.count_distinct("year").alias("years")).where(F.col("years") > 1)
+    parts.append(audit.metric_rows(reused.agg(F.count("*").alias("n")), "census",
+                                   [("reused_case_ids", F.col("n"))]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _metric(df: DataFrame, check: str, value) -> DataFrame:
+    return df.agg(value.cast("double").alias("actual")).select(F.lit(check).alias("check"), "actual")
+
+
+def verify_published_figures(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
+    """Recompute the study's headline figures and check each against an independent
+    statement of the same figure (a second method, or the identity it must satisfy):
+    ``(check, actual, expected, tol, passed)`` plus a final ``verdict`` row.
+    """
+    from roadfit.plans import census as cz
+    from roadfit.plans import layers as ly
+    from roadfit.plans import national as nz
+    from roadfit.plans import regional as rz
+
+    cov = coverage_by_year(spark, source_dir, study).where(F.col("year").isNull())
+    fe = nz.filter_error(spark, source_dir, study)
+    rec = cz.event_recall(spark, source_dir, study)
+    jur = rz.jurisdiction_split(spark, source_dir, study)
+    bias = share_bias(spark, source_dir, study)
+    city_silver = st.city_silver(spark, source_dir)
+    per_feature = rz.contains_join(spark, source_dir)
+    tagged = nz.tag_within(spark, source_dir, study)
+    city_ev = st.city_events(spark, source_dir, study)
+    fan = nz.join_fanout(spark, source_dir, study)
+    probes = ly.probe_points(spark, source_dir)
+    valid = ly.polygon_validity(spark, source_dir)
+    agree = cz.source_agreement(spark, source_dir, study).where(F.col("year").isNotNull())
+
+    pairs = [
+        ("coverage_missing", _metric(cov, "", F.first("missing")),
+         _metric(cov, "", F.first(F.col("benchmark_n") - F.col("candidate_n"))), 0.0),
+        ("coverage_benchmark_in_city", _metric(cov, "", F.first("benchmark_n")),
+         _metric(city_silver.where(F.col("crash_year").between(study.first_year, study.last_year)), "",
+                 F.count("*")), 0.0),
+        ("containment_regional_by_feature", _metric(per_feature, "", F.sum("crashes")),
+         _metric(city_silver, "", F.count("*")), 0.0),
+        ("containment_national_two_paths", _metric(tagged, "", F.count_if("in_city")),
+         _metric(city_ev, "", F.count("*")), 0.0),
+        ("filter_error_identity", _metric(fe, "", F.first(F.col("agree_n") + F.col("wrong_n"))),
+         _metric(fe, "", F.first("name_n")), 0.0),
+        ("recall_identity", _metric(rec, "", F.first(F.col("matched_n") + F.col("unmatched_n"))),
+         _metric(rec, "", F.first("benchmark_n")), 0.0),
+        ("jurisdiction_classes_total", _metric(jur.where(F.col("jclass") != "tdot"), "", F.sum("n")),
+         _metric(jur, "", F.first("total")), 0.0),
+        ("bias_benchmark_tdot_pct_two_joins", _metric(bias.where(F.col("jclass") == "tdot"), "",
+                                                      F.first("benchmark_pct")),
+         _metric(jur.where(F.col("jclass") == "tdot"), "", F.first("pct")), 0.0),
+        ("classification_one_row_per_event", _metric(fan, "", F.first("output_rows")),
+         _metric(fan, "", F.first("input_rows")), 0.0),
+        ("probe_points_disagreeing", _metric(probes, "", F.count_if(~F.col("ok"))),
+         _metric(probes, "", F.lit(0)), 0.0),
+        ("boundary_parts_invalid", _metric(valid, "", F.count_if(~F.col("valid"))),
+         _metric(valid, "", F.lit(0)), 0.0),
+        ("source_agreement_years_unequal", _metric(agree, "", F.count_if(~F.col("equal"))),
+         _metric(agree, "", F.lit(0)), 0.0),
+    ]
+    metrics, expected = None, None
+    for name, actual, exp, tol in pairs:
+        m = actual.select(F.lit(name).alias("check"), "actual")
+        e = exp.select(F.lit(name).alias("check"), F.col("actual").alias("expected"), F.lit(tol).alias("tol"))
+        metrics = m if metrics is None else metrics.unionByName(m)
+        expected = e if expected is None else expected.unionByName(e)
+    return audit.check_expectations(metrics, expected)
+
+
 # ---------------------------------------------------------------------------- check SQL
 
 _IN_CITY_COUNTS = ",\n".join([

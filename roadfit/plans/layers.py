@@ -180,7 +180,7 @@ def polygon_validity(spark: SparkSession, source_dir: str, cell_deg: float | Non
     # Holes: the first vertex of every hole must lie strictly inside its own shell.
     key = (F.col("objectid").cast("long") * F.lit(1 << 20) + F.col("part")).alias("fid")
     shells = rings.where(F.col("ring") == 0).select(
-        key, F.array(F.transform("path", lambda v: F.array(v["x"], v["y"]))).alias("coordinates"))
+        key, F.array(F.array(F.transform("path", lambda v: F.array(v["x"], v["y"])))).alias("coordinates"))
     holes = rings.where(F.col("ring") > 0).select(
         "objectid", "part", key, F.col("path")[0]["x"].alias("hx"), F.col("path")[0]["y"].alias("hy"))
     tested = spatial.containing_ids(holes, shells, "hx", "hy", id_col="fid", out="__in")

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from roadfit.functions.numbers import pct, ratio_half_up, true_text
 from roadfit.functions.text import street_key as street_key_expr
 from roadfit.functions.timecols import parse_wall_time
-from roadfit.operators import geometry, spatial, summaries
+from roadfit.operators import audit, conform, geometry, spatial, summaries
 from roadfit.operators.classify import TDOT_COMBINED, TDOT_INTERSTATE, TDOT_STATE_ROUTE, CITY
 from roadfit.plans import study as st
 from roadfit.session import output_dir, source_tag
+from roadfit.sources import files
 
 
 # ---------------------------------------------------------------------------- placement
@@ -292,3 +293,117 @@ def event_density(spark: SparkSession, source_dir: str, study: st.Study = st.DEF
     per_year = F.when(F.col("years") > 0, F.col("events") / F.col("years"))
     return both.select("events", "years", "area_sq_mi", per_year.alias("per_year"),
                        (per_year / F.col("area_sq_mi")).alias("per_sq_mi_year"))
+
+
+# ---------------------------------------------------------------------------- curated table
+
+def _loaded_periods(spark: SparkSession, manifest: str, source: str) -> set[str]:
+    """Periods already written from ``source``, read from the load manifest (none if absent)."""
+    try:
+        rows = spark.read.schema("period string, source string").json(manifest)
+        return {r["period"] for r in rows.where(F.col("source") == source).select("period").distinct().collect()}
+    except Exception as exc:  # a missing manifest folder means nothing was loaded yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return set()
+        raise
+
+
+def load_curated_by_year(spark: SparkSession, raw: DataFrame, path: str, source: str,
+                         years: list[int] | None = None, resume: bool = True) -> list[str]:
+    """Load the curated event table as a seed and one append per year.
+
+    Each year is curated from the raw rows whose text starts with that year (a filter the
+    Parquet scan can push down) and written with dynamic partition overwrite, so a rerun of
+    a year replaces only that year's partition. A final step writes the rows whose time
+    does not parse (null ``event_year``). Every finished step is recorded in a manifest
+    below the table (``_loads``, which readers skip); with ``resume`` a restarted load
+    skips the steps already written from the same source, so nothing is duplicated.
+    Returns the steps run.
+    """
+    manifest = path.rstrip("/") + "/_loads"
+    if years is None:
+        prefixes = raw.select(F.substring("start_time", 1, 4).alias("y")).where(
+            F.col("y").rlike(r"^\d{4}$")).distinct().collect()
+        years = sorted(int(r["y"]) for r in prefixes)
+    done = _loaded_periods(spark, manifest, source) if resume else set()
+    steps = [str(y) for y in years] + ["unparsed"]
+    ran = []
+    for step in steps:
+        if step in done:
+            continue
+        if step == "unparsed":
+            rows = conform.curate_national(raw).where(F.col("event_year").isNull())
+        else:
+            rows = conform.curate_national(raw.where(F.col("start_time").startswith(step))).where(
+                F.col("event_year") == int(step))
+        files.write_partitioned(rows, path, ["event_year"], sort_within=["state", "county"])
+        spark.createDataFrame([(step, source)], "period string, source string").write.mode("append").json(manifest)
+        ran.append(step)
+    return ran
+
+
+def curate_national_events(spark: SparkSession, source_dir: str, out_path: str | None = None,
+                           resume: bool = True) -> DataFrame:
+    """Write the curated national table (Snappy Parquet partitioned by event_year, loaded as
+    a seed and yearly appends, resumable) and return it with the curated columns."""
+    path = out_path or output_dir(spark, source_tag(source_dir), "curated_events")
+    load_curated_by_year(spark, st.national(spark, source_dir), path, source_dir, resume=resume)
+    return spark.read.parquet(path).select(*[F.col(c) for c in conform.CURATED_COLUMNS])
+
+
+def top_counties(events: DataFrame, state: str, k: int = 15) -> DataFrame:
+    """The ``k`` counties of ``state`` with the most rows (null county is a group)."""
+    counts = events.where(F.col("state") == state).groupBy("county").agg(F.count("*").cast("long").alias("crashes"))
+    ranked = summaries.top_k(counts, k, [F.desc("crashes"), F.asc_nulls_last("county")])
+    return ranked.select("rank", "county", "crashes")
+
+
+def top_counties_curated(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT,
+                         out_path: str | None = None, k: int = 15) -> DataFrame:
+    """The ``k`` study-state counties with the most events, read from the curated table.
+
+    Only ``state`` and ``county`` are read, and the state filter is pushed to the scan;
+    the curated files are sorted by state within each year, so row groups of other states
+    are skipped by their statistics.
+    """
+    path = out_path or output_dir(spark, source_tag(source_dir), "curated_events")
+    load_curated_by_year(spark, st.national(spark, source_dir), path, source_dir)
+    curated = files.scan_curated(spark, path, F.col("state") == study.state, ["state", "county"])
+    return top_counties(curated, study.state, k)
+
+
+# ---------------------------------------------------------------------------- feed audits
+
+def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National event ids occurring more than once, and whether the copies are identical."""
+    return audit.duplicate_keys(st.national(spark, source_dir), "event_id")
+
+
+def granularity_profile(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
+    """Per source, whether only dates are recorded and whether points are snapped."""
+    nat = audit.granularity(st.state_events(spark, source_dir, study), "national",
+                            parse_wall_time("start_time"), "start_lng", "start_lat")
+    silver = st.silver(spark, source_dir)
+    parts = [nat]
+    for layer in (conform.OLDER_LAYER, conform.NEWER_LAYER):
+        rows = silver.where(F.col("source_layer") == layer)
+        parts.append(audit.granularity(rows, layer, F.col("collision_date").cast("timestamp_ntz"),
+                                       "longitude", "latitude"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+NATIONAL_RAW_COLUMNS = ["event_id", "source", "severity", "start_time", "end_time", "start_lat", "start_lng",
+                        "distance_mi", "description", "street", "city", "county", "state", "zipcode", "timezone",
+                        "temperature_f", "weather_condition", "sunrise_sunset", "junction", "crossing",
+                        "traffic_signal", "stop"]
+
+
+def read_raw_csv(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the national feed as a quoted CSV with a header (the raw-delivery form) and read
+    it back with the declared all-text schema bound by position."""
+    path = out_path or output_dir(spark, source_tag(source_dir), "national_raw_csv")
+    files.write_csv(st.national(spark, source_dir).select(*NATIONAL_RAW_COLUMNS), path)
+    return files.read_raw_csv(spark, path, NATIONAL_RAW_COLUMNS)
