@@ -271,3 +271,68 @@ m AS (SELECT (SELECT avg(n) FROM bench) AS benchmark_mean, (SELECT avg(n) FROM c
 SELECT benchmark_mean::DOUBLE AS benchmark_mean, candidate_mean::DOUBLE AS candidate_mean,
        """ + sp.round_half_up_sql("benchmark_mean / greatest(candidate_mean, 1.0)") + """ AS ratio
 FROM m"""
+
+AUDIT_DUPLICATES_SQL = """
+WITH n AS (SELECT count(*) AS r, count(DISTINCT {'k': event_id}) AS k, count(DISTINCT crash_events) AS d
+           FROM crash_events),
+     a AS (SELECT count(*) AS r, count(DISTINCT {'k': mstrrecnbr}) AS k, count(DISTINCT regional_crash_2010s) AS d
+           FROM regional_crash_2010s),
+     b AS (SELECT count(*) AS r, count(DISTINCT {'k': mstrrecnbr}) AS k, count(DISTINCT regional_crash_2020) AS d
+           FROM regional_crash_2020),
+     c AS (SELECT count(*) AS r, count(DISTINCT {'k': st_case, 'y': year}) AS k, count(DISTINCT fatal_accidents) AS d
+           FROM fatal_accidents),
+     x AS (SELECT count(*) AS v FROM (SELECT DISTINCT trim(mstrrecnbr) AS k FROM regional_crash_2010s
+                                      WHERE trim(mstrrecnbr) <> '') p
+           JOIN (SELECT DISTINCT trim(mstrrecnbr) AS k FROM regional_crash_2020 WHERE trim(mstrrecnbr) <> '') q
+           ON p.k = q.k),
+     u AS (SELECT count(*) AS v FROM (SELECT st_case FROM fatal_accidents GROUP BY st_case
+                                      HAVING count(DISTINCT year) > 1))
+SELECT src AS source, chk AS "check", v::BIGINT AS value FROM (
+  SELECT 'national' AS src, 'rows' AS chk, r AS v FROM n UNION ALL
+  SELECT 'national', 'distinct_keys', k FROM n UNION ALL SELECT 'national', 'surplus_keys', r - k FROM n UNION ALL
+  SELECT 'national', 'surplus_rows', r - d FROM n UNION ALL
+  SELECT 'regional_2010_2019', 'rows', r FROM a UNION ALL SELECT 'regional_2010_2019', 'distinct_keys', k FROM a
+  UNION ALL SELECT 'regional_2010_2019', 'surplus_keys', r - k FROM a
+  UNION ALL SELECT 'regional_2010_2019', 'surplus_rows', r - d FROM a UNION ALL
+  SELECT 'regional_2020', 'rows', r FROM b UNION ALL SELECT 'regional_2020', 'distinct_keys', k FROM b
+  UNION ALL SELECT 'regional_2020', 'surplus_keys', r - k FROM b
+  UNION ALL SELECT 'regional_2020', 'surplus_rows', r - d FROM b UNION ALL
+  SELECT 'census', 'rows', r FROM c UNION ALL SELECT 'census', 'distinct_keys', k FROM c
+  UNION ALL SELECT 'census', 'surplus_keys', r - k FROM c UNION ALL SELECT 'census', 'surplus_rows', r - d FROM c
+  UNION ALL SELECT 'regional', 'cross_layer_keys', v FROM x UNION ALL SELECT 'census', 'reused_case_ids', v FROM u
+)"""
+
+
+def _share_bias_sql() -> str:
+    from roadfit.plans.national_sql import CITY_EVENTS
+    from roadfit.plans.regional_sql import CITY_SILVER, JCLASS
+    px, py = sp.project_sql("p.lon", "p.lat")
+    parts = CITY_SILVER + CITY_EVENTS[1:] + [sp.LCC_CONSTANTS, sp.street_pieces_sql(), """pts_all AS (
+  SELECT 'candidate' AS source, lon, lat FROM city_events WHERE year(start_ts) BETWEEN 2016 AND 2020
+  UNION ALL SELECT 'benchmark', lon, lat FROM city_silver WHERE crash_year BETWEEN 2016 AND 2020
+)""", "pts AS (SELECT DISTINCT lon, lat FROM pts_all)", f"""d AS (
+  SELECT p.lon, p.lat, s.objectid, min({sp.piece_distance_sql(px, py)}) AS dist_ft
+  FROM pts p CROSS JOIN lcc k CROSS JOIN s_pieces s GROUP BY p.lon, p.lat, s.objectid
+)""", """best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lon, lat ORDER BY dist_ft, objectid) AS rn FROM d)
+  WHERE rn = 1
+)""", f"""cl AS (
+  SELECT a.source, {JCLASS} AS jclass
+  FROM pts_all a JOIN best b ON a.lon = b.lon AND a.lat = b.lat JOIN street_segments g ON g.objectid = b.objectid
+)""", """c AS (
+  SELECT j.jclass, count(*) FILTER (WHERE cl.source = 'candidate')::BIGINT AS candidate_n,
+         count(*) FILTER (WHERE cl.source = 'benchmark')::BIGINT AS benchmark_n
+  FROM (SELECT unnest(['interstate', 'state', 'city', 'other']) AS jclass) j
+  LEFT JOIN cl ON cl.jclass = j.jclass GROUP BY j.jclass
+)""", """r AS (
+  SELECT * FROM c UNION ALL
+  SELECT 'tdot', sum(candidate_n)::BIGINT, sum(benchmark_n)::BIGINT FROM c WHERE jclass IN ('interstate', 'state')
+)""", "t AS (SELECT sum(candidate_n) AS ct, sum(benchmark_n) AS bt FROM c)"]
+    return sp.with_ctes(*parts) + f"""
+SELECT jclass, candidate_n, benchmark_n, {sp.half_up_pct('candidate_n', 'ct')} AS candidate_pct,
+       {sp.half_up_pct('benchmark_n', 'bt')} AS benchmark_pct,
+       {sp.half_up_pct('benchmark_n * ct', 'bt * candidate_n', 2, 1)} AS ratio
+FROM r, t"""
+
+
+SHARE_BIAS_SQL = _share_bias_sql()

@@ -162,3 +162,75 @@ def half_up_pct(num: str, den: str, digits: int = 1, scale: int = 100) -> str:
 def round_half_up_sql(x: str, digits: int = 1) -> str:
     f = float(10 ** digits)
     return f"(CAST(floor(({x}) * {f} + 0.5) AS DOUBLE) / {f})"
+
+
+# Cleaned census rows of the study state.
+CENSUS = r"""
+census AS (
+  SELECT st_case AS case_id, year, month, day, hour, minute, county, countyname AS county_name, city,
+         cityname AS city_name,
+         CASE WHEN latitude IN (77.7777, 88.8888, 99.9999) THEN NULL ELSE latitude END AS latitude,
+         -abs(CASE WHEN longitud IN (777.7777, 888.8888, 999.9999) THEN NULL ELSE longitud END) AS longitude,
+         fatals AS fatalities, routename AS route_type, tway_id AS roadway, func_sysname AS functional_system,
+         harm_evname AS first_harmful_event, lgt_condname AS lighting, weathername AS weather,
+         TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS crash_date
+  FROM fatal_accidents WHERE state = 47
+)"""
+
+# Street-key stopwords, as in roadfit.functions.text.STREET_STOPWORDS.
+_STOP = ("['N', 'S', 'E', 'W', 'NORTH', 'SOUTH', 'EAST', 'WEST', 'RD', 'DR', 'LN', 'ST', 'AVE', 'BLVD', "
+         "'CIR', 'CT', 'PIKE', 'WAY', 'PL', 'TRL', 'PKWY', 'HWY', 'THE']")
+
+
+def street_key_sql(expr: str) -> str:
+    return (f"array_to_string(list_filter(string_split(trim(regexp_replace(upper({expr}), '[^A-Z0-9]+', ' ', 'g')), ' '), "
+            f"lambda w: w <> '' AND NOT list_contains({_STOP}, w)), ' ')")
+
+
+def street_pieces_sql() -> str:
+    """CTE ``s_pieces``: street pieces in state-plane feet with key and attributes (needs ``lcc``)."""
+    x1, y1 = project_sql("lon1", "lat1")
+    x2, y2 = project_sql("lon2", "lat2")
+    return f"""
+s_parts AS (
+  SELECT objectid, name, class, route_no, route_stat, accepted, spdlimit, lanes, unnest(coordinates) AS part
+  FROM street_segments WHERE coordinates IS NOT NULL
+),
+s_idx AS (
+  SELECT *, unnest(CASE WHEN len(part) >= 2 THEN range(1, len(part)) ELSE [1] END) AS i FROM s_parts
+),
+s_deg AS (
+  SELECT objectid, name, class, route_no, route_stat, accepted, spdlimit, lanes,
+         part[i][1] AS lon1, part[i][2] AS lat1,
+         part[CASE WHEN len(part) >= 2 THEN i + 1 ELSE i END][1] AS lon2,
+         part[CASE WHEN len(part) >= 2 THEN i + 1 ELSE i END][2] AS lat2
+  FROM s_idx
+),
+s_pieces AS (
+  SELECT objectid, name, class, route_no, route_stat, accepted, spdlimit, lanes,
+         {street_key_sql('name')} AS seg_key,
+         {x1} AS x1, {y1} AS y1, {x2} AS x2, {y2} AS y2
+  FROM s_deg, lcc k
+)"""
+
+
+def piece_distance_sql(px: str, py: str) -> str:
+    """Distance from (px, py) to the piece (x1, y1, x2, y2) of ``s_pieces`` aliased ``s``."""
+    dx, dy = "(s.x2 - s.x1)", "(s.y2 - s.y1)"
+    l2 = f"({dx} * {dx} + {dy} * {dy})"
+    t = (f"(CASE WHEN {l2} = 0 THEN 0.0 ELSE least(greatest((({px} - s.x1) * {dx} + ({py} - s.y1) * {dy}) / {l2}, "
+         f"0.0), 1.0) END)")
+    cx, cy = f"(s.x1 + {t} * {dx})", f"(s.y1 + {t} * {dy})"
+    return f"sqrt(({px} - {cx}) * ({px} - {cx}) + ({py} - {cy}) * ({py} - {cy}))"
+
+
+# Study-state events inside the boundary box padded by 0.02 degrees (needs b_box).
+ENVELOPE_EVENTS = r"""
+envelope_events AS (
+  SELECT e.* FROM state_events e, b_box b
+  WHERE e.lon BETWEEN b.min_lon - 0.02 AND b.max_lon + 0.02 AND e.lat BETWEEN b.min_lat - 0.02 AND b.max_lat + 0.02
+)"""
+
+
+def with_ctes(*parts: str) -> str:
+    return "WITH " + ",\n".join(parts)
