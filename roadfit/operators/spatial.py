@@ -145,6 +145,9 @@ def box_filter(df: DataFrame, x: str, y: str, box: tuple[float, float, float, fl
 
 # ---------------------------------------------------------------------------- grid index
 
+# Distances are compared after rounding to this many decimals of a foot.
+DIST_DIGITS = 6
+
 def project_points(df: DataFrame, lon: str, lat: str, x: str = "x_ft", y: str = "y_ft") -> DataFrame:
     px, py = to_state_plane(lon, lat)
     return df.withColumn(x, px).withColumn(y, py)
@@ -181,11 +184,17 @@ def cell_index(pieces: DataFrame, radius: float, cell: float, id_col: str = "obj
 
 
 def _segment_distances(segs: Column, px: Column, py: Column, id_col: str, payload: list[str]) -> Column:
-    """Array of ``struct(dist, id, payload...)``: each segment's least distance to the point."""
+    """Array of ``struct(dkey, id, dist, payload...)``: each segment's least distance to the point.
+
+    ``dkey`` is the distance rounded to a millionth of a foot. Ordering on it first and the
+    id second makes the choice among segments at the same distance (a point on a shared
+    vertex) independent of floating-point noise in the projection.
+    """
     def seg_dist(s: Column) -> Column:
         d = F.aggregate(s["pieces"], F.lit(float("inf")), lambda acc, p: F.least(
             acc, point_segment_distance(px, py, p["x1"], p["y1"], p["x2"], p["y2"])))
-        return F.struct(d.alias("dist"), s[id_col].alias(id_col), *[s[c].alias(c) for c in payload])
+        return F.struct(F.round(d, DIST_DIGITS).alias("dkey"), s[id_col].alias(id_col), d.alias("dist"),
+                        *[s[c].alias(c) for c in payload])
     return F.transform(segs, seg_dist)
 
 
@@ -227,7 +236,7 @@ def snap_by_name(points: DataFrame, pieces: DataFrame, radius: float, point_key:
     """Add ``out``: the chosen segment within ``radius``, or null.
 
     Choice order: equal non-empty keys of point and segment first, then the least
-    distance, then the least id. ``out`` is ``struct(rank, dist, id, payload...)`` where
+    distance, then the least id. ``out`` is ``struct(rank, dkey, id, dist, payload...)`` where
     rank 0 means the keys matched.
     """
     payload = [c for c in (payload or []) if c != seg_key]
@@ -236,8 +245,8 @@ def snap_by_name(points: DataFrame, pieces: DataFrame, radius: float, point_key:
 
     def ranked(d: Column) -> Column:
         match = F.coalesce((pk != F.lit("")) & (d[seg_key] == pk), F.lit(False))
-        return F.struct(F.when(match, F.lit(0)).otherwise(F.lit(1)).alias("rank"), d["dist"].alias("dist"),
-                        d[id_col].alias(id_col), d[seg_key].alias(seg_key), *[d[c].alias(c) for c in payload])
+        return F.struct(F.when(match, F.lit(0)).otherwise(F.lit(1)).alias("rank"), d["dkey"].alias("dkey"),
+                        d[id_col].alias(id_col), d["dist"].alias("dist"), d[seg_key].alias(seg_key), *[d[c].alias(c) for c in payload])
 
     return near.withColumn(out, F.array_min(F.transform(F.col("__near"), ranked))).drop("__near")
 

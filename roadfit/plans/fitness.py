@@ -314,7 +314,7 @@ def _share_bias_sql() -> str:
   SELECT p.lon, p.lat, s.objectid, min({sp.piece_distance_sql(px, py)}) AS dist_ft
   FROM pts p CROSS JOIN lcc k CROSS JOIN s_pieces s GROUP BY p.lon, p.lat, s.objectid
 )""", """best AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lon, lat ORDER BY dist_ft, objectid) AS rn FROM d)
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lon, lat ORDER BY round(dist_ft, 6), objectid) AS rn FROM d)
   WHERE rn = 1
 )""", f"""cl AS (
   SELECT a.source, {JCLASS} AS jclass

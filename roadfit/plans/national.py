@@ -57,8 +57,8 @@ def snap_reassignment(spark: SparkSession, source_dir: str, study: st.Study = st
 
     def ranked(d):
         match = F.coalesce((pk != F.lit("")) & (d["seg_key"] == pk), F.lit(False))
-        return F.struct(F.when(match, F.lit(0)).otherwise(F.lit(1)).alias("rank"), d["dist"].alias("dist"),
-                        d["objectid"].alias("objectid"), d["route_stat"].alias("route_stat"))
+        return F.struct(F.when(match, F.lit(0)).otherwise(F.lit(1)).alias("rank"), d["dkey"].alias("dkey"),
+                        d["objectid"].alias("objectid"), d["dist"].alias("dist"), d["route_stat"].alias("route_stat"))
 
     chosen = near.select(
         "event_id", F.array_min(F.col("__near")).alias("before"),

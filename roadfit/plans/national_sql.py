@@ -41,7 +41,7 @@ CLASSIFIED = [sp.BOUNDARY_EDGES, sp.BOUNDARY_BOX, sp.STATE_EVENTS, sp.ENVELOPE_E
          (c.pkey <> '' AND a.seg_key = c.pkey) AS name_match,
          row_number() OVER (PARTITION BY c.lon, c.lat, c.pkey
                             ORDER BY CASE WHEN c.pkey <> '' AND a.seg_key = c.pkey THEN 0 ELSE 1 END,
-                                     c.dist, c.objectid) AS rn
+                                     round(c.dist, 6), c.objectid) AS rn
   FROM snap_cand c JOIN (SELECT DISTINCT objectid, seg_key FROM s_pieces) a ON a.objectid = c.objectid
   WHERE c.dist <= 100.0
 )""",
@@ -94,9 +94,9 @@ SNAP_REASSIGNMENT_SQL = _q(CITY_EVENTS + [sp.LCC_CONSTANTS, sp.street_pieces_sql
   HAVING min({sp.piece_distance_sql(_PX, _PY)}) <= 100.0
 )""",
                                           """ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY lon, lat, pkey ORDER BY dist, objectid) AS r_before,
+  SELECT *, row_number() OVER (PARTITION BY lon, lat, pkey ORDER BY round(dist, 6), objectid) AS r_before,
             row_number() OVER (PARTITION BY lon, lat, pkey ORDER BY
-              CASE WHEN pkey <> '' AND seg_key = pkey THEN 0 ELSE 1 END, dist, objectid) AS r_after
+              CASE WHEN pkey <> '' AND seg_key = pkey THEN 0 ELSE 1 END, round(dist, 6), objectid) AS r_after
   FROM cand
 )""",
                                           """moved AS (

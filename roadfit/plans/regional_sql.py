@@ -127,7 +127,7 @@ _NEAREST = CITY_SILVER + [sp.LCC_CONSTANTS, sp.street_pieces_sql(),
   FROM pts p CROSS JOIN lcc k CROSS JOIN s_pieces s GROUP BY p.lon, p.lat, s.objectid
 )""",
                           """best AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lon, lat ORDER BY dist_ft, objectid) AS rn FROM d)
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lon, lat ORDER BY round(dist_ft, 6), objectid) AS rn FROM d)
   WHERE rn = 1
 )""",
                           """near AS (
@@ -153,12 +153,12 @@ FROM rows_""")
 
 LAND_REGIONAL_PAGES_SQL = """
 WITH p AS (SELECT DISTINCT ON (page_id) * FROM feature_pages),
-f AS (SELECT layer, unnest(json_extract(body, '$.features[*]')) AS feat FROM p)
+f AS (SELECT layer, unnest(json_extract(body::JSON, '$.features[*]')) AS feat FROM p)
 SELECT layer, (feat->>'id')::BIGINT AS feature_id, feat->'properties'->>'MstrRecNbr' AS record_no,
        TRY_CAST(feat->'properties'->>'CollisionD' AS BIGINT) AS collision_ms,
        COALESCE(feat->'properties'->>'Year', feat->'properties'->>'year') AS year,
        feat->'properties'->>'NbrFatalit' AS fatalities_text, feat->'properties'->>'LatDecimal' AS lat_text,
        feat->'properties'->>'LongDecima' AS lon_text,
-       CASE WHEN feat->'geometry'->>'type' = 'Point' THEN (feat->'geometry'->'coordinates'->>0)::DOUBLE END AS point_lon,
-       CASE WHEN feat->'geometry'->>'type' = 'Point' THEN (feat->'geometry'->'coordinates'->>1)::DOUBLE END AS point_lat
+       CASE WHEN (feat->'geometry'->>'type') = 'Point' THEN (feat->'geometry'->'coordinates'->>0)::DOUBLE END AS point_lon,
+       CASE WHEN (feat->'geometry'->>'type') = 'Point' THEN (feat->'geometry'->'coordinates'->>1)::DOUBLE END AS point_lat
 FROM f"""
