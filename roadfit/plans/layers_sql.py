@@ -101,5 +101,8 @@ FROM br""")
 
 READ_GEOJSON_SQL = """
 SELECT objectid, name, class, route_stat, accepted,
-       CASE WHEN coordinates IS NOT NULL THEN geometry_type END AS geometry_type, coordinates
+       CASE WHEN coordinates IS NULL THEN NULL
+            WHEN geometry_type = 'LineString' AND len(coordinates) = 1 THEN 'LineString'
+            WHEN geometry_type IS NULL AND len(coordinates) = 1 THEN 'LineString'
+            ELSE 'MultiLineString' END AS geometry_type, coordinates
 FROM street_segments"""

@@ -38,7 +38,7 @@ CLASSIFIED = [sp.BOUNDARY_EDGES, sp.BOUNDARY_BOX, sp.STATE_EVENTS, sp.ENVELOPE_E
 )""",
               """snap_best AS (
   SELECT c.lon, c.lat, c.pkey, c.objectid, c.dist,
-         (c.pkey <> '' AND a.seg_key = c.pkey) AS name_match,
+         COALESCE(c.pkey <> '' AND a.seg_key = c.pkey, false) AS name_match,
          row_number() OVER (PARTITION BY c.lon, c.lat, c.pkey
                             ORDER BY CASE WHEN c.pkey <> '' AND a.seg_key = c.pkey THEN 0 ELSE 1 END,
                                      round(c.dist, 6), c.objectid) AS rn

@@ -48,12 +48,16 @@ def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
 def feature_json(geometry_type: str, coordinates: str, properties: list[tuple[str, str]]) -> Column:
     """GeoJSON Feature text: a geometry of the stored type (a LineString is the single part
     of the stored parts array) and the given ``(property name, column)`` pairs, nulls kept."""
-    gt = F.col(geometry_type)
     coords = F.col(coordinates)
+    # A feature with coordinates but no stored type is written by its number of parts,
+    # so its geometry is never lost; a LineString of several parts is written whole.
+    gt = F.coalesce(F.col(geometry_type),
+                    F.when(F.size(coords) == 1, F.lit("LineString")).otherwise(F.lit("MultiLineString")))
+    single = (gt == "LineString") & (F.size(coords) == 1)
     line = F.to_json(F.struct(F.lit("LineString").alias("type"), coords[0].alias("coordinates")))
-    multi = F.to_json(F.struct(gt.alias("type"), coords.alias("coordinates")))
+    multi = F.to_json(F.struct(F.lit("MultiLineString").alias("type"), coords.alias("coordinates")))
     geometry = (F.when(coords.isNull(), F.lit("null"))
-                .when(gt == "LineString", line).otherwise(multi))
+                .when(single, line).otherwise(multi))
     props = F.to_json(F.struct(*[F.col(c).alias(name) for name, c in properties]),
                       {"ignoreNullFields": "false"})
     return F.concat(F.lit('{"type":"Feature","geometry":'), geometry, F.lit(',"properties":'), props, F.lit("}"))
