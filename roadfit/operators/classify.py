@@ -20,6 +20,9 @@ TDOT_COMBINED = "TDOT combined"
 # Jurisdiction classes of the nearest-centerline comparison, in rule order.
 JURISDICTION_CLASSES = ("interstate", "state", "city", "other")
 
+# The combined class of state-maintained roads and its members.
+TDOT_CLASSES = {"tdot": ("interstate", "state")}
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadfit.functions.geo import FEET_PER_MILE, SQ_FEET_PER_SQ_MILE, to_state_plane
+from roadfit.operators.sizing import remember
 
 
 def _xy(v: Column) -> Column:
@@ -137,7 +138,7 @@ def pad_extent(extent: DataFrame, pad: float) -> DataFrame:
 
 def collect_extent(extent: DataFrame) -> tuple[float, float, float, float] | None:
     """The one-row extent as Python floats, for literal (pushed-down) box filters."""
-    row = extent.first()
+    row = remember(extent, "extent", lambda df: df.first())
     if row is None or row["min_lon"] is None:
         return None
     return (row["min_lon"], row["min_lat"], row["max_lon"], row["max_lat"])

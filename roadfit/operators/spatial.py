@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from roadfit.functions.geo import point_segment_distance, to_state_plane
 from roadfit.operators.geometry import polygon_edges
-from roadfit.operators.sizing import MAX_BROADCAST_INDEX_ROWS, checked_broadcast
+from roadfit.operators.sizing import MAX_BROADCAST_INDEX_ROWS, checked_broadcast, remember
 from roadfit.session import shared_dir
 
 # ---------------------------------------------------------------------------- containment
@@ -47,8 +47,8 @@ def band_index(boundary: DataFrame, id_col: str = "objectid", coords: str = "coo
     edges = polygon_edges(boundary, id_col, coords).select(
         F.col(id_col).cast("long").alias("fid"), "x1", "y1", "x2", "y2")
     if band_height is None:
-        stats = edges.agg(F.count("*").alias("n"), F.min(F.least("y1", "y2")).alias("lo"),
-                          F.max(F.greatest("y1", "y2")).alias("hi")).first()
+        stats = remember(edges.agg(F.count("*").alias("n"), F.min(F.least("y1", "y2")).alias("lo"),
+                                   F.max(F.greatest("y1", "y2")).alias("hi")), "band_stats", lambda df: df.first())
         n, lo, hi = stats["n"], stats["lo"], stats["hi"]
         if not n or lo is None or hi <= lo:
             band_height = 1.0
@@ -268,42 +268,46 @@ def nearest_segment(points: DataFrame, pieces: DataFrame, x: str = "x_ft", y: st
 
     Runs the radius search in rounds over the points still unmatched, multiplying the
     radius by ``growth`` each round. A hit within radius r is the true nearest, because
-    every piece within r was a candidate. The last round's radius spans the joint extent
-    of points and pieces, so every point with coordinates is matched while any piece
-    exists. Unmatched points of a round are checkpointed to cut the lineage.
+    every piece within r was a candidate. Each round is checkpointed (cutting the
+    lineage), and one small aggregate over the checkpointed rows tells how many points
+    are left and where they lie; the round whose radius spans the joint extent of the
+    remaining points and the pieces is the last, so every point with coordinates is
+    matched while any piece exists. Points with a null coordinate get nulls.
     """
     payload = payload or []
-    spark = points.sparkSession
-    ext_p = points.agg(F.min(x).alias("a"), F.min(y).alias("b"), F.max(x).alias("c"), F.max(y).alias("d")).first()
-    ext_l = pieces.agg(F.min(F.least("x1", "x2")).alias("a"), F.min(F.least("y1", "y2")).alias("b"),
-                       F.max(F.greatest("x1", "x2")).alias("c"), F.max(F.greatest("y1", "y2")).alias("d")).first()
     base_cols = points.columns
     null_fields = [F.lit(None).cast("long").alias(id_col)] + [F.lit(None).alias(c) for c in payload] + \
         [F.lit(None).cast("double").alias("dist_ft")]
-    if ext_l["a"] is None or ext_p["a"] is None:
-        result = points.select(*base_cols, *null_fields)
-        return _cast_payload(result, pieces, id_col, payload)
-    span = math.hypot(max(ext_p["c"], ext_l["c"]) - min(ext_p["a"], ext_l["a"]),
-                      max(ext_p["d"], ext_l["d"]) - min(ext_p["b"], ext_l["b"]))
-    shared_dir(spark)
+    ext_l = remember(pieces.agg(F.min(F.least("x1", "x2")).alias("a"), F.min(F.least("y1", "y2")).alias("b"),
+                                F.max(F.greatest("x1", "x2")).alias("c"), F.max(F.greatest("y1", "y2")).alias("d")),
+                     "line_extent", lambda df: df.first())
+    if ext_l["a"] is None:
+        return _cast_payload(points.select(*base_cols, *null_fields), pieces, id_col, payload)
+    shared_dir(points.sparkSession)
     unmatched_nulls = points.where(F.col(x).isNull() | F.col(y).isNull()).select(*base_cols, *null_fields)
     remaining = points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     found = []
     radius = float(first_radius)
+    last = False
     while True:
-        last = radius >= span
-        cell = max(radius, 1.0)
-        step = nearest_by_distance(remaining, pieces, radius, x, y, id_col, payload, cell, "__best")
-        step = step.checkpoint() if not last else step
+        step = nearest_by_distance(remaining, pieces, radius, x, y, id_col, payload, max(radius, 1.0), "__best")
+        if not last:
+            step = step.checkpoint()
         found.append(step.where(F.col("__best").isNotNull()).select(
             *base_cols, F.col("__best")[id_col].alias(id_col), *[F.col("__best")[c].alias(c) for c in payload],
             F.col("__best")["dist"].alias("dist_ft")))
         if last:
             break
         remaining = step.where(F.col("__best").isNull()).select(*base_cols)
-        if remaining.isEmpty():
+        left = remaining.agg(F.count("*").alias("n"), F.min(x).alias("a"), F.min(y).alias("b"),
+                             F.max(x).alias("c"), F.max(y).alias("d")).first()
+        if left["n"] == 0:
             break
+        span = math.hypot(max(left["c"], ext_l["c"]) - min(left["a"], ext_l["a"]),
+                          max(left["d"], ext_l["d"]) - min(left["b"], ext_l["b"]))
         radius *= growth
+        if radius >= span:
+            radius, last = span * (1 + 1e-9) + 1.0, True
     result = found[0]
     for part in found[1:]:
         result = result.unionByName(part)

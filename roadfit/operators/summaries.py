@@ -18,16 +18,29 @@ def count_by(df: DataFrame, keys: list[str], out: str = "n") -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias(out))
 
 
-def share_of_total(counts: DataFrame, n: str = "n", out: str = "pct", total: str | None = "total") -> DataFrame:
+def share_of_total(counts: DataFrame, n: str = "n", out: str = "pct", total: str | None = "total",
+                   exclude: Column | None = None) -> DataFrame:
     """Add the count's half-up percentage of the sum of all counts (and the total).
 
-    The total is a one-row aggregate cross-joined back (broadcast), not a window over
-    every row, so it needs no single-partition step.
+    ``counts`` are aggregated rows of a bounded label set (classes, agencies, years), so
+    the total is a window over those few rows: the plan stays linear and the input is
+    read once. Rows matching ``exclude`` (combined labels) are left out of the total.
     """
-    tot = counts.agg(F.sum(n).cast("long").alias("__total"))
-    joined = counts.crossJoin(F.broadcast(tot))
-    cols = [c for c in counts.columns] + ([F.col("__total").alias(total)] if total else [])
-    return joined.select(*cols, pct(F.col(n), F.col("__total")).alias(out))
+    part = F.col(n) if exclude is None else F.when(~exclude, F.col(n))
+    tot = F.coalesce(F.sum(part).over(Window.partitionBy()), F.lit(0)).cast("long")
+    with_tot = counts.withColumn("__total", tot)
+    cols = list(counts.columns) + ([F.col("__total").alias(total)] if total else [])
+    return with_tot.select(*cols, pct(F.col(n), F.col("__total")).alias(out))
+
+
+def labels_with_combined(key: Column, combined: dict[str, tuple[str, ...]]) -> Column:
+    """The row's own label followed by every combined label whose members include it.
+
+    Exploding this before a grouped count yields the combined rows (for example the two
+    state agencies together) in the same pass as the plain ones.
+    """
+    extra = [F.when(key.isin(*members), F.lit(name)) for name, members in combined.items()]
+    return F.concat(F.array(key), F.filter(F.array(*extra), lambda v: v.isNotNull()))
 
 
 def top_k(counts: DataFrame, k: int, order: list[Column], rank: str = "rank") -> DataFrame:

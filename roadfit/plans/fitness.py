@@ -11,12 +11,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadfit.functions.numbers import pct, ratio_half_up, round_half_up
-from roadfit.operators import audit, geometry, spatial
-from roadfit.operators.classify import JURISDICTION_CLASSES, jurisdiction_class
+from roadfit.operators import audit, geometry, spatial, summaries
+from roadfit.operators.classify import JURISDICTION_CLASSES, TDOT_CLASSES, jurisdiction_class
 from roadfit.plans import sql_parts as sp
 from roadfit.plans import study as st
 from roadfit.sources.tables import read_table
@@ -45,10 +45,9 @@ def coverage_by_year(spark: SparkSession, source_dir: str, study: st.Study = st.
               .select(F.col("year").cast("int").alias("year"),
                       F.coalesce("benchmark_n", F.lit(0)).cast("long").alias("benchmark_n"),
                       F.coalesce("candidate_n", F.lit(0)).cast("long").alias("candidate_n")))
-    overall = yearly.agg(F.lit(None).cast("int").alias("year"),
-                         F.sum("benchmark_n").cast("long").alias("benchmark_n"),
-                         F.sum("candidate_n").cast("long").alias("candidate_n"))
-    both = yearly.unionByName(overall)
+    # The rollup adds the overall row (year null) to the yearly rows in the same pass.
+    both = yearly.rollup("year").agg(F.sum("benchmark_n").cast("long").alias("benchmark_n"),
+                                     F.sum("candidate_n").cast("long").alias("candidate_n"))
     return both.select("year", "benchmark_n", "candidate_n",
                        pct("candidate_n", "benchmark_n").alias("coverage_pct"),
                        (F.col("benchmark_n") - F.col("candidate_n")).alias("missing"))
@@ -95,18 +94,19 @@ def share_bias(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAUL
     """Jurisdiction shares of in-city crashes in the national dataset and the benchmark
     under one method, and the understatement factor benchmark share / candidate share."""
     classes = classed_points(spark, source_dir, study)
-    counts = classes.groupBy("jclass").agg(
+    labels = classes.select("source", F.explode(
+        summaries.labels_with_combined(F.col("jclass"), TDOT_CLASSES)).alias("jclass"))
+    counts = labels.groupBy("jclass").agg(
         F.count_if(F.col("source") == "candidate").cast("long").alias("candidate_n"),
         F.count_if(F.col("source") == "benchmark").cast("long").alias("benchmark_n"))
-    spine = spark.createDataFrame([(c,) for c in JURISDICTION_CLASSES], "jclass string")
+    spine = spark.createDataFrame([(c,) for c in (*JURISDICTION_CLASSES, *TDOT_CLASSES)], "jclass string")
     full = spine.join(counts, "jclass", "left").select(
         "jclass", F.coalesce("candidate_n", F.lit(0)).cast("long").alias("candidate_n"),
         F.coalesce("benchmark_n", F.lit(0)).cast("long").alias("benchmark_n"))
-    tdot = full.where(F.col("jclass").isin("interstate", "state")).agg(
-        F.lit("tdot").alias("jclass"), F.sum("candidate_n").cast("long").alias("candidate_n"),
-        F.sum("benchmark_n").cast("long").alias("benchmark_n"))
-    totals = full.agg(F.sum("candidate_n").alias("ct"), F.sum("benchmark_n").alias("bt"))
-    rows = full.unionByName(tdot).crossJoin(totals)
+    plain = Window.partitionBy()
+    base = ~F.col("jclass").isin(*TDOT_CLASSES)
+    rows = full.select("*", F.coalesce(F.sum(F.when(base, F.col("candidate_n"))).over(plain), F.lit(0)).alias("ct"),
+                       F.coalesce(F.sum(F.when(base, F.col("benchmark_n"))).over(plain), F.lit(0)).alias("bt"))
     dec = "decimal(38,0)"
     num = F.col("benchmark_n").cast(dec) * F.col("ct").cast(dec)
     den = F.col("bt").cast(dec) * F.col("candidate_n").cast(dec)

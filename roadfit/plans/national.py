@@ -8,7 +8,7 @@ Parquet scan as pushed filters; the spatial steps are the band and grid equi-joi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadfit.functions.numbers import pct, ratio_half_up, true_text
@@ -93,12 +93,14 @@ def street_key(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAUL
 
 def agency_burden(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
     """In-city events per agency plus the combined state-agency row, with shares."""
-    counts = st.in_city_classified(spark, source_dir, study).groupBy("agency").agg(F.count("*").alias("n"))
-    tdot = counts.where(F.col("agency").isin(TDOT_INTERSTATE, TDOT_STATE_ROUTE)).agg(
-        F.lit(TDOT_COMBINED).alias("agency"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n"))
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total"))
-    rows = counts.select("agency", F.col("n").cast("long")).unionByName(tdot)
-    return rows.crossJoin(total).select("agency", "n", "total", pct("n", "total").alias("pct"))
+    rows = st.in_city_classified(spark, source_dir, study)
+    combined = {TDOT_COMBINED: (TDOT_INTERSTATE, TDOT_STATE_ROUTE)}
+    labels = rows.select(F.explode(summaries.labels_with_combined(F.col("agency"), combined)).alias("agency"))
+    counts = labels.groupBy("agency").agg(F.count("*").cast("long").alias("n"))
+    zero = spark.createDataFrame([(TDOT_COMBINED, 0)], "agency string, n long")
+    full = counts.unionByName(zero).groupBy("agency").agg(F.sum("n").cast("long").alias("n"))
+    return summaries.share_of_total(full, "n", "pct", "total", exclude=F.col("agency") == TDOT_COMBINED).select(
+        "agency", "n", "total", "pct")
 
 
 def severity_summary(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
@@ -108,8 +110,8 @@ def severity_summary(spark: SparkSession, source_dir: str, study: st.Study = st.
         F.count("*").alias("crashes"),
         F.count_if(F.col("severity") >= study.serious_severity).alias("serious"),
         F.sum("severity").alias("sev_sum"), F.count("severity").alias("sev_n"))
-    total = per.agg(F.sum("crashes").alias("total"))
-    return per.crossJoin(total).select(
+    per = per.withColumn("total", F.sum("crashes").over(Window.partitionBy()))
+    return per.select(
         "agency", F.col("crashes").cast("long"), F.col("serious").cast("long"),
         ratio_half_up("sev_sum", "sev_n", scale=1, digits=2).alias("mean_severity"),
         pct("crashes", "total").alias("share_pct"), pct("serious", "crashes").alias("serious_rate_pct"))
@@ -270,13 +272,12 @@ def filter_error_breakdown(spark: SparkSession, source_dir: str, study: st.Study
                            k: int = 8) -> DataFrame:
     """Wrong inclusions by reported street and misses by reported county / city, top ``k`` each."""
     f = _name_and_polygon_flags(spark, source_dir, study)
-    wrong = f.where(F.col("by_name") & ~F.col("by_polygon")).select(
-        F.lit("wrong").alias("kind"), F.col("street").alias("label"))
-    missed = f.where(~F.col("by_name") & F.col("by_polygon")).select(
-        F.lit("missed").alias("kind"),
-        F.concat(F.coalesce("county", F.lit("(null)")), F.lit(" / "), F.coalesce("city", F.lit("(null)"))
-                 ).alias("label"))
-    counts = wrong.unionByName(missed).groupBy("kind", "label").agg(F.count("*").cast("long").alias("n"))
+    kind = (F.when(F.col("by_name") & ~F.col("by_polygon"), F.lit("wrong"))
+            .when(~F.col("by_name") & F.col("by_polygon"), F.lit("missed")))
+    label = F.when(kind == "wrong", F.col("street")).otherwise(
+        F.concat(F.coalesce("county", F.lit("(null)")), F.lit(" / "), F.coalesce("city", F.lit("(null)"))))
+    errors = f.select(kind.alias("kind"), label.alias("label")).where(F.col("kind").isNotNull())
+    counts = errors.groupBy("kind", "label").agg(F.count("*").cast("long").alias("n"))
     ranked = summaries.top_k_per(counts, "kind", {"wrong": k, "missed": k},
                                  [F.desc("n"), F.asc_nulls_last("label")])
     return ranked.select("kind", "rank", "label", "n")

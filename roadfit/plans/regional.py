@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadfit.functions.numbers import flag_set, pct
 from roadfit.operators import audit, conform, geometry, spatial, summaries
-from roadfit.operators.classify import JURISDICTION_CLASSES, jurisdiction_class
+from roadfit.operators.classify import JURISDICTION_CLASSES, TDOT_CLASSES, jurisdiction_class
 from roadfit.plans import study as st
 from roadfit.session import output_dir, source_tag
 from roadfit.sources import files, pages
@@ -223,15 +223,14 @@ def nearest_join(spark: SparkSession, source_dir: str, study: st.Study = st.DEFA
 
 def class_split(classes: DataFrame, cls: str = "jclass") -> DataFrame:
     """Counts per jurisdiction class (all four listed, 0 when none) plus 'tdot' =
-    interstate + state, with the total and half-up percentages."""
-    counts = classes.groupBy(cls).agg(F.count("*").alias("n"))
-    spine = classes.sparkSession.createDataFrame([(c,) for c in JURISDICTION_CLASSES], f"{cls} string")
+    interstate + state, with the total and half-up percentages, in one pass."""
+    spark = classes.sparkSession
+    labels = classes.select(F.explode(summaries.labels_with_combined(F.col(cls), TDOT_CLASSES)).alias(cls))
+    counts = labels.groupBy(cls).agg(F.count("*").alias("n"))
+    spine = spark.createDataFrame([(c,) for c in (*JURISDICTION_CLASSES, *TDOT_CLASSES)], f"{cls} string")
     full = summaries.zero_filled(spine, counts, cls, "n")
-    tdot = full.where(F.col(cls).isin("interstate", "state")).agg(
-        F.lit("tdot").alias(cls), F.sum("n").cast("long").alias("n"))
-    rows = full.unionByName(tdot)
-    total = full.agg(F.sum("n").cast("long").alias("total"))
-    return rows.crossJoin(total).select(cls, "n", "total", pct("n", "total").alias("pct"))
+    return summaries.share_of_total(full, "n", "pct", "total", exclude=F.col(cls).isin(*TDOT_CLASSES)).select(
+        cls, "n", "total", "pct")
 
 
 def jurisdiction_split(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
