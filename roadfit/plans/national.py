@@ -313,32 +313,38 @@ def load_curated_by_year(spark: SparkSession, raw: DataFrame, path: str, source:
                          years: list[int] | None = None, resume: bool = True) -> list[str]:
     """Load the curated event table as a seed and one append per year.
 
-    Each year is curated from the raw rows whose text starts with that year (a filter the
-    Parquet scan can push down) and written with dynamic partition overwrite, so a rerun of
-    a year replaces only that year's partition. A final step writes the rows whose time
-    does not parse (null ``event_year``). Every finished step is recorded in a manifest
-    below the table (``_loads``, which readers skip); with ``resume`` a restarted load
-    skips the steps already written from the same source, so nothing is duplicated.
-    Returns the steps run.
+    The raw feed is read and curated once, into a staging table partitioned by
+    ``event_year`` beside the target. Each load step then copies one year's partition
+    (a pruned read of that year's files only) into the target with dynamic partition
+    overwrite, so a rerun of a year replaces only that year. The first year is the seed;
+    a last step loads the rows whose time does not parse (null ``event_year``). Every
+    finished step is recorded in a manifest below the table (``_loads``, which readers
+    skip); with ``resume`` a restarted load skips the steps already written from the
+    same source, so nothing is duplicated. Returns the steps run.
     """
     manifest = path.rstrip("/") + "/_loads"
-    if years is None:
-        prefixes = raw.select(F.substring("start_time", 1, 4).alias("y")).where(
-            F.col("y").rlike(r"^\d{4}$")).distinct().collect()
-        years = sorted(int(r["y"]) for r in prefixes)
+    staging = path.rstrip("/") + "_staging"
     done = _loaded_periods(spark, manifest, source) if resume else set()
-    steps = [str(y) for y in years] + ["unparsed"]
+
+    def record(step: str) -> None:
+        spark.createDataFrame([(step, source)], "period string, source string").write.mode("append").json(manifest)
+
+    if "staged" not in done:
+        files.write_partitioned(conform.curate_national(raw), staging, ["event_year"], sort_within=["state", "county"])
+        record("staged")
+    staged = spark.read.parquet(staging)
+    if years is None:
+        # Only the partition column is read: Parquet footers, no data pages.
+        years = sorted(r[0] for r in staged.select("event_year").where(F.col("event_year").isNotNull())
+                       .distinct().collect())
     ran = []
-    for step in steps:
+    for step in [str(y) for y in years] + ["unparsed"]:
         if step in done:
             continue
-        if step == "unparsed":
-            rows = conform.curate_national(raw).where(F.col("event_year").isNull())
-        else:
-            rows = conform.curate_national(raw.where(F.col("start_time").startswith(step))).where(
-                F.col("event_year") == int(step))
+        year = F.col("event_year")
+        rows = staged.where(year.isNull() if step == "unparsed" else year == int(step))
         files.write_partitioned(rows, path, ["event_year"], sort_within=["state", "county"])
-        spark.createDataFrame([(step, source)], "period string, source string").write.mode("append").json(manifest)
+        record(step)
         ran.append(step)
     return ran
 

@@ -140,11 +140,14 @@ def parse_wkt_polygons(df: DataFrame, wkt: str = "wkt", id_col: str = "objectid"
 def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite",
                       sort_within: list[str] | None = None) -> str:
     """Snappy Parquet partitioned by ``by``. Rows are clustered by the partition keys first
-    (one shuffle) so each partition is written as few files rather than one per task;
-    ``sort_within`` orders rows inside files so row-group statistics prune well.
-    With dynamic partition overwrite only the partitions present in ``df`` are replaced.
+    (one shuffle) so each partition is written as few files rather than one per task.
+    The ``rebalance`` hint lets adaptive execution split a partition key that holds a
+    large share of the rows over several tasks (and files) and merge small ones, so a
+    hot year never lands in a single task. ``sort_within`` orders rows inside files so
+    row-group statistics prune well. With dynamic partition overwrite only the
+    partitions present in ``df`` are replaced.
     """
-    out = df.repartition(*by)
+    out = df.hint("rebalance", *by)
     if sort_within:
         out = out.sortWithinPartitions(*by, *sort_within)
     (out.write.mode(mode).option("compression", "snappy")
