@@ -30,14 +30,7 @@ def land_regional_pages(spark: SparkSession, source_dir: str, out_root: str | No
     feats = pages.flatten_feature_pages(read_table(spark, source_dir, "feature_pages"), keep=["layer"])
     root = out_root or output_dir(spark, source_tag(source_dir), "landed_regional")
     pages.land_by_layer(feats, root)
-    lon, lat = pages.point_lon_lat()
-    p = pages.prop
-    return feats.select(
-        "layer", F.col("feature_id").cast("long"), p("MstrRecNbr").alias("record_no"),
-        p("CollisionD").try_cast("long").alias("collision_ms"),
-        F.coalesce(p("Year"), p("year")).alias("year"), p("NbrFatalit").alias("fatalities_text"),
-        p("LatDecimal").alias("lat_text"), p("LongDecima").alias("lon_text"),
-        lon.cast("double").alias("point_lon"), lat.cast("double").alias("point_lat"))
+    return pages.feature_rows(feats)
 
 
 def conform_regional_silver(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:

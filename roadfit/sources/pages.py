@@ -48,6 +48,19 @@ def point_lon_lat(geometry: str = "geometry") -> tuple[Column, Column]:
     return (F.when(is_point, g["coordinates"][0]), F.when(is_point, g["coordinates"][1]))
 
 
+def feature_rows(features: DataFrame, layer_col: str = "layer") -> DataFrame:
+    """The raw row of each flattened feature: layer, feature_id, record number, collision
+    time in epoch milliseconds, year (published ``Year``, else lower-case ``year``),
+    fatality, latitude and longitude text as published, and the Point coordinates."""
+    lon, lat = point_lon_lat()
+    return features.select(
+        F.col(layer_col).alias("layer"), F.col("feature_id").cast("long"), prop("MstrRecNbr").alias("record_no"),
+        prop("CollisionD").try_cast("long").alias("collision_ms"),
+        F.coalesce(prop("Year"), prop("year")).alias("year"), prop("NbrFatalit").alias("fatalities_text"),
+        prop("LatDecimal").alias("lat_text"), prop("LongDecima").alias("lon_text"),
+        lon.cast("double").alias("point_lon"), lat.cast("double").alias("point_lat"))
+
+
 def land_by_layer(features: DataFrame, root: str, layer_col: str = "layer") -> dict[str, str]:
     """Write one raw Parquet table per layer below ``root``: every property as a snake_case
     text column, plus feature_id and point coordinates; columns a layer never fills are
