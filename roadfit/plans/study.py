@@ -9,6 +9,8 @@ benchmark, the cleaned census and the street pieces with their attributes.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from roadfit.functions.text import street_key
 from roadfit.functions.timecols import parse_wall_time
 from roadfit.operators import conform, geometry, spatial
 from roadfit.operators.classify import agency_label
+from roadfit.session import shared_dir
 from roadfit.sources.tables import read_table
 
 
@@ -40,6 +43,36 @@ DEFAULT = Study()
 
 STREET_ATTRS = ["name", "class", "route_no", "route_stat", "accepted", "spdlimit", "lanes"]
 
+_REUSED: dict[tuple, DataFrame] | None = None
+
+
+@contextmanager
+def reused_inputs() -> Iterator[None]:
+    """Within the block, each derived study-area input (events in the box or the city,
+    in-city benchmark rows, in-city census crashes, classified events) is computed once
+    and checkpointed to the shared folder, and every job built inside reads that copy.
+
+    These inputs are bounded by the study area, not by the national table. Jobs that
+    combine many figures (the verification of published figures) use this so that the
+    spatial joins behind the figures run once instead of once per figure.
+    """
+    global _REUSED
+    outer = _REUSED
+    _REUSED = {} if outer is None else outer
+    try:
+        yield
+    finally:
+        _REUSED = outer
+
+
+def _reused(spark: SparkSession, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
+    if _REUSED is None:
+        return build()
+    if key not in _REUSED:
+        shared_dir(spark)
+        _REUSED[key] = build().checkpoint()
+    return _REUSED[key]
+
 
 # ---------------------------------------------------------------------------- layers
 
@@ -82,8 +115,10 @@ def state_events(spark: SparkSession, source_dir: str, study: Study = DEFAULT) -
 
 def envelope_events(spark: SparkSession, source_dir: str, study: Study = DEFAULT) -> DataFrame:
     """Study-state rows with both coordinates inside the boundary box padded by ``envelope_pad``."""
-    box = boundary_box(spark, source_dir, study.envelope_pad)
-    return spatial.box_filter(state_events(spark, source_dir, study), "start_lng", "start_lat", box)
+    def build() -> DataFrame:
+        box = boundary_box(spark, source_dir, study.envelope_pad)
+        return spatial.box_filter(state_events(spark, source_dir, study), "start_lng", "start_lat", box)
+    return _reused(spark, ("envelope_events", source_dir, study), build)
 
 
 def city_events(spark: SparkSession, source_dir: str, study: Study = DEFAULT) -> DataFrame:
@@ -92,10 +127,12 @@ def city_events(spark: SparkSession, source_dir: str, study: Study = DEFAULT) ->
     The unpadded boundary box is applied first as literal bounds, so the scan reads only
     row groups that can hold in-city points.
     """
-    box = boundary_box(spark, source_dir)
-    rows = spatial.box_filter(state_events(spark, source_dir, study), "start_lng", "start_lat", box)
-    inside = spatial.inside_filter(rows, boundary(spark, source_dir), "start_lng", "start_lat")
-    return inside.withColumn("start_ts", parse_wall_time("start_time"))
+    def build() -> DataFrame:
+        box = boundary_box(spark, source_dir)
+        rows = spatial.box_filter(state_events(spark, source_dir, study), "start_lng", "start_lat", box)
+        inside = spatial.inside_filter(rows, boundary(spark, source_dir), "start_lng", "start_lat")
+        return inside.withColumn("start_ts", parse_wall_time("start_time"))
+    return _reused(spark, ("city_events", source_dir, study), build)
 
 
 def classified_events(spark: SparkSession, source_dir: str, study: Study = DEFAULT) -> DataFrame:
@@ -104,23 +141,25 @@ def classified_events(spark: SparkSession, source_dir: str, study: Study = DEFAU
     Scope: study-state rows with both coordinates in the padded boundary box, one row
     each, repeats kept.
     """
-    events = envelope_events(spark, source_dir, study)
-    tagged = spatial.tag_within(events, boundary(spark, source_dir), "start_lng", "start_lat", "in_city")
-    pts = spatial.project_points(tagged.withColumn("__key", street_key("street")), "start_lng", "start_lat")
-    pieces = street_pieces(spark, source_dir)
-    snapped = spatial.snap_by_name(pts, pieces, study.snap_radius_ft, "__key", "seg_key",
-                                   payload=STREET_ATTRS, out="__snap")
-    s = F.col("__snap")
-    return snapped.select(
-        "event_id", F.col("severity").cast("int"), "start_time", "start_lat", "start_lng", "street", "city",
-        "county", "zipcode", "sunrise_sunset", "weather_condition", "junction", "crossing", "traffic_signal",
-        "stop", "in_city",
-        agency_label(s["route_stat"], s["accepted"]).alias("agency"),
-        s["name"].alias("seg_name"), s["class"].alias("seg_class"), s["route_no"].alias("route_no"),
-        s["route_stat"].alias("route_stat"), s["accepted"].alias("accepted"),
-        s["spdlimit"].cast("int").alias("spdlimit"), s["lanes"].cast("int").alias("lanes"),
-        s["dist"].alias("dist_ft"), F.when(s.isNull(), F.lit(None).cast("boolean")).otherwise(
-            s["rank"] == 0).alias("name_match"))
+    def build() -> DataFrame:
+        events = envelope_events(spark, source_dir, study)
+        tagged = spatial.tag_within(events, boundary(spark, source_dir), "start_lng", "start_lat", "in_city")
+        pts = spatial.project_points(tagged.withColumn("__key", street_key("street")), "start_lng", "start_lat")
+        pieces = street_pieces(spark, source_dir)
+        snapped = spatial.snap_by_name(pts, pieces, study.snap_radius_ft, "__key", "seg_key",
+                                       payload=STREET_ATTRS, out="__snap")
+        s = F.col("__snap")
+        return snapped.select(
+            "event_id", F.col("severity").cast("int"), "start_time", "start_lat", "start_lng", "street", "city",
+            "county", "zipcode", "sunrise_sunset", "weather_condition", "junction", "crossing", "traffic_signal",
+            "stop", "in_city",
+            agency_label(s["route_stat"], s["accepted"]).alias("agency"),
+            s["name"].alias("seg_name"), s["class"].alias("seg_class"), s["route_no"].alias("route_no"),
+            s["route_stat"].alias("route_stat"), s["accepted"].alias("accepted"),
+            s["spdlimit"].cast("int").alias("spdlimit"), s["lanes"].cast("int").alias("lanes"),
+            s["dist"].alias("dist_ft"), F.when(s.isNull(), F.lit(None).cast("boolean")).otherwise(
+                s["rank"] == 0).alias("name_match"))
+    return _reused(spark, ("classified_events", source_dir, study), build)
 
 
 def in_city_classified(spark: SparkSession, source_dir: str, study: Study = DEFAULT) -> DataFrame:
@@ -142,9 +181,11 @@ def silver(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def city_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conformed regional rows strictly inside the boundary."""
-    box = boundary_box(spark, source_dir)
-    rows = spatial.box_filter(silver(spark, source_dir), "longitude", "latitude", box)
-    return spatial.inside_filter(rows, boundary(spark, source_dir), "longitude", "latitude")
+    def build() -> DataFrame:
+        box = boundary_box(spark, source_dir)
+        rows = spatial.box_filter(silver(spark, source_dir), "longitude", "latitude", box)
+        return spatial.inside_filter(rows, boundary(spark, source_dir), "longitude", "latitude")
+    return _reused(spark, ("city_silver", source_dir), build)
 
 
 # ---------------------------------------------------------------------------- census
@@ -156,9 +197,11 @@ def census(spark: SparkSession, source_dir: str, study: Study = DEFAULT) -> Data
 
 def city_census(spark: SparkSession, source_dir: str, study: Study = DEFAULT) -> DataFrame:
     """Cleaned census crashes strictly inside the boundary."""
-    box = boundary_box(spark, source_dir)
-    rows = spatial.box_filter(census(spark, source_dir, study), "longitude", "latitude", box)
-    return spatial.inside_filter(rows, boundary(spark, source_dir), "longitude", "latitude")
+    def build() -> DataFrame:
+        box = boundary_box(spark, source_dir)
+        rows = spatial.box_filter(census(spark, source_dir, study), "longitude", "latitude", box)
+        return spatial.inside_filter(rows, boundary(spark, source_dir), "longitude", "latitude")
+    return _reused(spark, ("city_census", source_dir, study), build)
 
 
 def year_spine(spark: SparkSession, first: int, last: int) -> DataFrame:
