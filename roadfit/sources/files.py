@@ -19,8 +19,13 @@ from pyspark.sql import types as T
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """CSV with a header; fields quoted with '"' when needed and inner quotes doubled."""
-    df.write.mode(mode).option("header", True).option("quote", '"').option("escape", '"').csv(path)
+    """CSV with a header; fields quoted with '"' when needed and inner quotes doubled.
+
+    Leading and trailing spaces are kept (Spark's writer trims them by default), since
+    raw text such as a street name with a trailing space must survive the round trip.
+    """
+    (df.write.mode(mode).option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
@@ -32,6 +37,7 @@ def read_raw_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     raw = (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
            .option("quote", '"').option("escape", '"').option("multiLine", True).option("mode", "PERMISSIVE")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     return raw.select(*[F.when(F.col(c) == F.lit(""), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
                         for c in columns])
