@@ -78,6 +78,19 @@ def event_recall(spark: SparkSession, source_dir: str, study: st.Study = st.DEFA
                       pct(F.col("benchmark_n") - F.col("matched_n"), F.col("benchmark_n")).alias("pct_missing"))
 
 
+def recall_by_year(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
+    """Event recall per census year: in-city census crashes, matched, unmatched and %
+    missing, one row per year that has crashes, so a drift in the national dataset's
+    coverage over time shows up. The same day-blocked match as ``event_recall``."""
+    m = _matches(spark, source_dir, study)
+    matched = F.coalesce(F.col("nearest_m") <= study.match_radius_m, F.lit(False))
+    per = m.groupBy(F.col("year").cast("int").alias("year")).agg(
+        F.count("*").cast("long").alias("benchmark_n"), F.count_if(matched).cast("long").alias("matched_n"))
+    return per.select("year", "benchmark_n", "matched_n",
+                      (F.col("benchmark_n") - F.col("matched_n")).alias("unmatched_n"),
+                      pct(F.col("benchmark_n") - F.col("matched_n"), F.col("benchmark_n")).alias("pct_missing"))
+
+
 def threshold_margin(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
     """The largest matched distance and the closest miss around the match radius."""
     m = _matches(spark, source_dir, study)

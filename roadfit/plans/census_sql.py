@@ -40,6 +40,13 @@ SELECT b::BIGINT AS benchmark_n, m::BIGINT AS municipal_n, k::BIGINT AS matched_
        {sp.half_up_pct('b - k', 'b')} AS pct_missing
 FROM c""")
 
+RECALL_BY_YEAR_SQL = _q(_MATCHES, f"""
+SELECT year::INTEGER AS year, count(*)::BIGINT AS benchmark_n,
+       count(*) FILTER (WHERE nearest_m <= 250.0)::BIGINT AS matched_n,
+       (count(*) - count(*) FILTER (WHERE nearest_m <= 250.0))::BIGINT AS unmatched_n,
+       {sp.half_up_pct('count(*) - count(*) FILTER (WHERE nearest_m <= 250.0)', 'count(*)')} AS pct_missing
+FROM matches GROUP BY year""")
+
 THRESHOLD_MARGIN_SQL = _q(_MATCHES, """
 SELECT max(nearest_m) FILTER (WHERE nearest_m <= 250.0) AS max_matched_m,
        min(nearest_m) FILTER (WHERE nearest_m > 250.0) AS min_missed_m, count(nearest_m)::BIGINT AS n_with_candidate
