@@ -70,6 +70,44 @@ def snap_reassignment(spark: SparkSession, source_dir: str, study: st.Study = st
                         F.col("after.route_stat").alias("after_route_stat"))
 
 
+def snap_sensitivity(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT,
+                     radii: tuple[float, ...] = (50.0, 100.0, 200.0)) -> DataFrame:
+    """How much the name-aware snap depends on its radius: per radius, the study events
+    snapped and those whose chosen segment differs from the choice at the study's radius
+    (snapped at only one of the two counts as a change), with the changed share.
+
+    One grid join at the widest radius finds every candidate; each radius then picks from
+    the candidates within it, so the events are joined to the streets once.
+    """
+    events = st.envelope_events(spark, source_dir, study).withColumn("__key", street_key_expr("street"))
+    pts = spatial.project_points(events, "start_lng", "start_lat")
+    near = spatial.segments_within(pts, st.street_pieces(spark, source_dir, attrs=[]), max(*radii, study.snap_radius_ft),
+                                   payload=["seg_key"], out="__near")
+    pk = F.col("__key")
+
+    def pick(r: float):
+        def ranked(d):
+            match = F.coalesce((pk != F.lit("")) & (d["seg_key"] == pk), F.lit(False))
+            return F.struct(F.when(match, F.lit(0)).otherwise(F.lit(1)).alias("rank"), d["dkey"].alias("dkey"),
+                            d["objectid"].alias("objectid"))
+        within = F.filter(F.col("__near"), lambda d: d["dist"] <= F.lit(float(r)))
+        return F.array_min(F.transform(within, ranked))["objectid"]
+
+    picks = near.select(pick(study.snap_radius_ft).alias("base"),
+                        *[pick(r).alias(f"r{i}") for i, r in enumerate(radii)])
+    one = picks.agg(F.count("*").alias("events"),
+                    *[F.count(f"r{i}").alias(f"s{i}") for i in range(len(radii))],
+                    *[F.count_if(~F.col(f"r{i}").eqNullSafe(F.col("base"))).alias(f"c{i}")
+                      for i in range(len(radii))])
+    stacked = one.select("events", F.explode(F.array(*[
+        F.struct(F.lit(float(r)).alias("radius_ft"), F.col(f"s{i}").alias("snapped"), F.col(f"c{i}").alias("changed"))
+        for i, r in enumerate(radii)])).alias("x"))
+    return stacked.select(F.col("x.radius_ft").alias("radius_ft"), F.col("events").cast("long").alias("events_n"),
+                          F.col("x.snapped").cast("long").alias("snapped_n"),
+                          F.col("x.changed").cast("long").alias("changed_n"),
+                          pct("x.changed", "events").alias("changed_pct"))
+
+
 def join_fanout(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
     """One row: scoped input rows, classified output rows, distinct ids, and whether the
     classification kept exactly one row per input event."""

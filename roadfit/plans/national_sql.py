@@ -110,6 +110,25 @@ SELECT e.event_id, m.before_objectid, m.after_objectid, m.after_route_stat
 FROM city_events e JOIN moved m ON e.lon = m.lon AND e.lat = m.lat
   AND {sp.street_key_sql('e.street')} IS NOT DISTINCT FROM m.pkey""")
 
+SNAP_SENSITIVITY_SQL = _q(CLASSIFIED[:9] + ["radii AS (SELECT unnest([50.0, 100.0, 200.0]) AS r)", """ranked AS (
+  SELECT q.r, c.lon, c.lat, c.pkey, c.objectid,
+         row_number() OVER (PARTITION BY q.r, c.lon, c.lat, c.pkey
+                            ORDER BY CASE WHEN c.pkey <> '' AND a.seg_key = c.pkey THEN 0 ELSE 1 END,
+                                     round(c.dist, 6), c.objectid) AS rn
+  FROM snap_cand c JOIN (SELECT DISTINCT objectid, seg_key FROM s_pieces) a ON a.objectid = c.objectid
+  JOIN radii q ON c.dist <= q.r
+)""", "best AS (SELECT r, lon, lat, pkey, objectid FROM ranked WHERE rn = 1)",
+    f"ev AS (SELECT lon, lat, {sp.street_key_sql('street')} AS pkey FROM envelope_events)", """per AS (
+  SELECT q.r, b.objectid AS pick, z.objectid AS base_pick
+  FROM ev e CROSS JOIN radii q
+  LEFT JOIN best b ON b.r = q.r AND b.lon = e.lon AND b.lat = e.lat AND b.pkey IS NOT DISTINCT FROM e.pkey
+  LEFT JOIN best z ON z.r = 100.0 AND z.lon = e.lon AND z.lat = e.lat AND z.pkey IS NOT DISTINCT FROM e.pkey
+)"""], f"""
+SELECT r::DOUBLE AS radius_ft, count(*)::BIGINT AS events_n, count(pick)::BIGINT AS snapped_n,
+       (count(*) FILTER (WHERE pick IS DISTINCT FROM base_pick))::BIGINT AS changed_n,
+       {sp.half_up_pct('count(*) FILTER (WHERE pick IS DISTINCT FROM base_pick)', 'count(*)')} AS changed_pct
+FROM per GROUP BY r""")
+
 JOIN_FANOUT_SQL = _q(CLASSIFIED, """
 SELECT (SELECT count(*) FROM envelope_events) AS input_rows, (SELECT count(*) FROM classified) AS output_rows,
        (SELECT count(DISTINCT event_id) FROM envelope_events) AS distinct_ids,

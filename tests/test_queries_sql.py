@@ -72,6 +72,7 @@ PAIRS = [
     ("share_bias", fitness.share_bias, fitness.SHARE_BIAS_SQL),
     ("shared_fields", regional.shared_fields, regional_sql.SHARED_FIELDS_SQL),
     ("snap_distance_summary", national.snap_distance_summary, national_sql.SNAP_DISTANCE_SUMMARY_SQL),
+    ("snap_sensitivity", national.snap_sensitivity, national_sql.SNAP_SENSITIVITY_SQL),
     ("snap_reassignment", national.snap_reassignment, national_sql.SNAP_REASSIGNMENT_SQL),
     ("source_agreement", census.source_agreement, census_sql.SOURCE_AGREEMENT_SQL),
     ("span_by", national.span_by, national_sql.SPAN_BY_SQL),
@@ -132,7 +133,7 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
 
 
 @pytest.mark.parametrize("name,job,sql", [p for p in PAIRS if p[0] in SMALL_SCALE],
-                         ids=sorted(SMALL_SCALE))
+                         ids=[p[0] for p in PAIRS if p[0] in SMALL_SCALE])
 def test_job_matches_sql_at_small_scale(spark, small_dir, name, job, sql):
     assert os.path.isdir(small_dir)
     assert_same_rows(job(spark, small_dir).collect(), _duck(small_dir).execute(sql).fetchall())
