@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadfit.functions.numbers import pct, ratio_half_up, round_half_up
 from roadfit.operators import audit, geometry, spatial, summaries
-from roadfit.operators.classify import JURISDICTION_CLASSES, TDOT_CLASSES, jurisdiction_class
+from roadfit.operators.classify import JURISDICTION_CLASSES, TDOT_CLASSES, TDOT_COMBINED, jurisdiction_class
 from roadfit.plans import sql_parts as sp
 from roadfit.plans import study as st
 from roadfit.sources.tables import read_table
@@ -175,16 +175,67 @@ def _metric(df: DataFrame, check: str, value) -> DataFrame:
     return df.agg(value.cast("double").alias("actual")).select(F.lit(check).alias("check"), "actual")
 
 
-def verify_published_figures(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
-    """Recompute the study's headline figures and check each against an independent
-    statement of the same figure (a second method, or the identity it must satisfy):
-    ``(check, actual, expected, tol, passed)`` plus a final ``verdict`` row.
+def headline_figures(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
+    """The study's headline numbers as ``(check, actual)`` rows: coverage, the name-filter
+    error, recall, jurisdiction shares of both sources and the understatement factor, the
+    rate ratio and the state-agency share of in-city events."""
+    from roadfit.plans import census as cz
+    from roadfit.plans import national as nz
+    from roadfit.plans import regional as rz
+
+    with st.reused_inputs():
+        cov = coverage_by_year(spark, source_dir, study).where(F.col("year").isNull())
+        fe = nz.filter_error(spark, source_dir, study)
+        rec = cz.event_recall(spark, source_dir, study)
+        jur = rz.jurisdiction_split(spark, source_dir, study).where(F.col("jclass") == "tdot")
+        bias = share_bias(spark, source_dir, study).where(F.col("jclass") == "tdot")
+        rate = rate_ratio(spark, source_dir, study)
+        burden = nz.agency_burden(spark, source_dir, study)
+    one = [
+        _metric(cov, "coverage_benchmark_n", F.first("benchmark_n")),
+        _metric(cov, "coverage_candidate_n", F.first("candidate_n")),
+        _metric(cov, "coverage_pct", F.first("coverage_pct")),
+        _metric(fe, "name_filter_n", F.first("name_n")),
+        _metric(fe, "polygon_filter_n", F.first("polygon_n")),
+        _metric(fe, "name_filter_wrong_pct", F.first("wrong_pct")),
+        _metric(fe, "name_filter_error_pct", F.first("error_pct")),
+        _metric(rec, "recall_benchmark_n", F.first("benchmark_n")),
+        _metric(rec, "recall_matched_n", F.first("matched_n")),
+        _metric(rec, "recall_pct_missing", F.first("pct_missing")),
+        _metric(jur, "benchmark_state_share_pct", F.first("pct")),
+        _metric(bias, "candidate_state_share_pct", F.first("candidate_pct")),
+        _metric(bias, "state_share_understatement", F.first("ratio")),
+        _metric(rate, "benchmark_to_candidate_rate", F.first("ratio")),
+        _metric(burden, "in_city_events_n", F.first("total")),
+        _metric(burden.where(F.col("agency") == TDOT_COMBINED), "state_agency_share_pct", F.first("pct")),
+    ]
+    out = one[0]
+    for m in one[1:]:
+        out = out.unionByName(m)
+    return out
+
+
+def verify_published_figures(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT,
+                             published: list[tuple[str, float, float]] | None = None) -> DataFrame:
+    """Recompute the study's headline figures and check them: ``(check, actual, expected,
+    tol, passed)`` plus a final ``verdict`` row.
+
+    With ``published`` (``(check, expected, tolerance)`` for names of
+    ``headline_figures``), the recomputed figures are checked against the numbers a
+    report states; a figure the report names but the data cannot give fails. Without it,
+    each figure is checked against an independent statement of the same figure (a second
+    method, or the identity it must satisfy).
     """
     from roadfit.plans import census as cz
     from roadfit.plans import layers as ly
     from roadfit.plans import national as nz
     from roadfit.plans import regional as rz
 
+    if published is not None:
+        expected = spark.createDataFrame([(c, float(v), float(t)) for c, v, t in published],
+                                         "check string, expected double, tol double")
+        return audit.check_expectations(headline_figures(spark, source_dir, study), expected)
+
     with st.reused_inputs():
         cov = coverage_by_year(spark, source_dir, study).where(F.col("year").isNull())
         fe = nz.filter_error(spark, source_dir, study)
