@@ -154,9 +154,12 @@ def project_points(df: DataFrame, lon: str, lat: str, x: str = "x_ft", y: str =
 
 
 def cell_index(pieces: DataFrame, radius: float, cell: float, id_col: str = "objectid",
-               payload: list[str] | None = None) -> DataFrame:
+               payload: list[str] | None = None, only_cells: DataFrame | None = None) -> DataFrame:
     """One row per grid cell ``(cx, cy)`` with ``segs``: every segment having a piece within
     ``radius`` of the cell, as ``struct(id, payload..., pieces array<struct(x1, y1, x2, y2)>)``.
+
+    With ``only_cells`` (distinct ``cx, cy``), the copies are first restricted to those
+    cells by a semi-join, so cells no point falls in are never gathered.
     """
     payload = payload or []
     # A slightly wider cover keeps floating-point error in the strip clipping from
@@ -177,6 +180,8 @@ def cell_index(pieces: DataFrame, radius: float, cell: float, id_col: str = "obj
     cells = cols.select(id_col, *payload, "x1", "y1", "x2", "y2", "cx",
                         F.explode(F.sequence(F.floor((F.least(ya, yb) - r) / c).cast("long"),
                                              F.floor((F.greatest(ya, yb) + r) / c).cast("long"))).alias("cy"))
+    if only_cells is not None:
+        cells = cells.join(checked_broadcast(only_cells, MAX_BROADCAST_INDEX_ROWS), ["cx", "cy"], "left_semi")
     per_seg = cells.groupBy("cx", "cy", id_col, *payload).agg(
         F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("pieces"))
     return per_seg.groupBy("cx", "cy").agg(
@@ -206,14 +211,25 @@ def _join_cells(points: DataFrame, cells: DataFrame, cell: float, x: str, y: str
     return keyed.join(cells, on=["__cx", "__cy"], how="left").drop("__cx", "__cy")
 
 
+def _point_cells(points: DataFrame, cell: float, x: str, y: str) -> DataFrame:
+    return points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+        F.floor(F.col(x) / cell).cast("long").alias("cx"), F.floor(F.col(y) / cell).cast("long").alias("cy")
+    ).distinct()
+
+
 def segments_within(points: DataFrame, pieces: DataFrame, radius: float, x: str = "x_ft", y: str = "y_ft",
                     id_col: str = "objectid", payload: list[str] | None = None, cell: float | None = None,
-                    out: str = "near") -> DataFrame:
-    """Add ``out``: array of ``struct(dist, id, payload...)`` for segments within ``radius``
-    (inclusive) of each point, one entry per segment. Every point row is kept once."""
+                    out: str = "near", prune_cells: bool = False) -> DataFrame:
+    """Add ``out``: array of ``struct(dkey, id, dist, payload...)`` for segments within
+    ``radius`` (inclusive) of each point, one entry per segment. Every point row is kept once.
+
+    With ``prune_cells`` the street index is built only for the cells the points occupy
+    (worth it when the points are few next to the line layer, as in later nearest rounds).
+    """
     payload = payload or []
     cell = float(cell or max(radius, 1.0) * 4)
-    cells = cell_index(pieces, radius, cell, id_col, payload)
+    only = _point_cells(points, cell, x, y) if prune_cells else None
+    cells = cell_index(pieces, radius, cell, id_col, payload, only)
     joined = _join_cells(points, cells, cell, x, y)
     dists = _segment_distances(F.col("segs"), F.col(x), F.col(y), id_col, payload)
     # A point whose cell has no segment keeps a null list: no candidate.
@@ -253,9 +269,9 @@ def snap_by_name(points: DataFrame, pieces: DataFrame, radius: float, point_key:
 
 def nearest_by_distance(points: DataFrame, pieces: DataFrame, radius: float, x: str = "x_ft", y: str = "y_ft",
                         id_col: str = "objectid", payload: list[str] | None = None, cell: float | None = None,
-                        out: str = "nearest") -> DataFrame:
+                        out: str = "nearest", prune_cells: bool = False) -> DataFrame:
     """Add ``out``: the least-distance segment within ``radius`` (ties to the least id), or null."""
-    near = segments_within(points, pieces, radius, x, y, id_col, payload, cell, "__near")
+    near = segments_within(points, pieces, radius, x, y, id_col, payload, cell, "__near", prune_cells)
     return near.withColumn(out, F.array_min(F.col("__near"))).drop("__near")
 
 
@@ -272,7 +288,8 @@ def nearest_segment(points: DataFrame, pieces: DataFrame, x: str = "x_ft", y: st
     lineage), and one small aggregate over the checkpointed rows tells how many points
     are left and where they lie; the round whose radius spans the joint extent of the
     remaining points and the pieces is the last, so every point with coordinates is
-    matched while any piece exists. Points with a null coordinate get nulls.
+    matched while any piece exists. Rounds after the first build the street index only
+    for the cells the remaining points occupy. Points with a null coordinate get nulls.
     """
     payload = payload or []
     base_cols = points.columns
@@ -290,7 +307,9 @@ def nearest_segment(points: DataFrame, pieces: DataFrame, x: str = "x_ft", y: st
     radius = float(first_radius)
     last = False
     while True:
-        step = nearest_by_distance(remaining, pieces, radius, x, y, id_col, payload, max(radius, 1.0), "__best")
+        # After the first round only a few points remain; index only the cells they occupy.
+        step = nearest_by_distance(remaining, pieces, radius, x, y, id_col, payload, max(radius, 1.0), "__best",
+                                   prune_cells=bool(found))
         if not last:
             step = step.checkpoint()
         found.append(step.where(F.col("__best").isNotNull()).select(
