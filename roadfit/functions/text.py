@@ -55,3 +55,15 @@ def snake_name(name: str) -> str:
 def upper_name(name: str) -> str:
     """Column name in upper style: byte-order mark dropped, trimmed, upper-case."""
     return name.replace("﻿", "").strip().upper()
+
+
+def place_is(col: Column | str, value: str) -> Column:
+    """A reported place label equal to ``value`` once stripped and case-folded; null is false."""
+    return F.coalesce(fold(col) == F.lit(value.strip().upper()), F.lit(False))
+
+
+def contains_text(col: Column | str, text: str, prefix: bool = False) -> Column:
+    """Case-insensitive substring (or, with ``prefix``, leading) match; null is false."""
+    up = F.upper(F.col(col) if isinstance(col, str) else col)
+    hit = up.startswith(text.upper()) if prefix else up.contains(text.upper())
+    return F.coalesce(hit, F.lit(False))

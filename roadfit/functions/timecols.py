@@ -36,3 +36,16 @@ def date_from_parts(year: Column | str, month: Column | str, day: Column | str)
 def from_epoch_ms(col: Column | str) -> Column:
     """Epoch milliseconds as a UTC wall-clock ``timestamp_ntz``."""
     return F.timestamp_millis(_c(col).cast("long")).cast("timestamp_ntz")
+
+
+def date_parts(ts: Column | str) -> list[Column]:
+    """Year, hour, full weekday name (``Wednesday``), calendar date and time of day of a
+    timestamp, as columns named ``year``, ``hour``, ``weekday``, ``date`` and ``time_of_day``."""
+    c = _c(ts)
+    return [F.year(c).alias("year"), F.hour(c).alias("hour"), F.date_format(c, "EEEE").alias("weekday"),
+            F.to_date(c).alias("date"), F.date_format(c, "HH:mm:ss").alias("time_of_day")]
+
+
+def year_or_derived(year: Column | str, ts: Column | str) -> Column:
+    """The published year when it is a number, else the year of the timestamp."""
+    return F.coalesce(_c(year).try_cast("int"), F.year(_c(ts)))

@@ -6,7 +6,7 @@ native expressions and can be applied to a segment table or to a snapped event t
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Agency labels of the snap classification, in rule order.
@@ -48,3 +48,8 @@ def jurisdiction_class(route_stat: Column | str = "route_stat", accepted: Column
             .when(route.isin("STATE_HIGHWAY", "US_HIGHWAY"), F.lit("state"))
             .when(acc == "YES", F.lit("city"))
             .otherwise(F.lit("other")))
+
+
+def recode(df: DataFrame, col: str, mapping: dict[str, str]) -> DataFrame:
+    """Relabel the known values of ``col`` and pass every other value (and null) through."""
+    return df.replace(mapping, subset=[col])
