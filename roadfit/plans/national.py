@@ -17,7 +17,7 @@ from roadfit.functions.timecols import parse_wall_time
 from roadfit.operators import audit, conform, geometry, spatial, summaries
 from roadfit.operators.classify import TDOT_COMBINED, TDOT_INTERSTATE, TDOT_STATE_ROUTE, CITY
 from roadfit.plans import study as st
-from roadfit.session import output_dir, source_tag
+from roadfit.session import output_dir, source_tag, write_mode
 from roadfit.sources import files
 
 
@@ -28,7 +28,7 @@ def classify_study_events(spark: SparkSession, source_dir: str, study: st.Study
     """Write and return the classified study events: in_city, the name-aware snap within
     the snap radius and the maintaining agency, one row per scoped event (repeats kept)."""
     path = out_path or output_dir(spark, source_tag(source_dir), "classified_events")
-    st.classified_events(spark, source_dir, study).write.mode("overwrite").parquet(path)
+    st.classified_events(spark, source_dir, study).write.mode(write_mode(out_path is None)).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -450,5 +450,5 @@ def read_raw_csv(spark: SparkSession, source_dir: str, out_path: str | None = No
     """Write the national feed as a quoted CSV with a header (the raw-delivery form) and read
     it back with the declared all-text schema bound by position."""
     path = out_path or output_dir(spark, source_tag(source_dir), "national_raw_csv")
-    files.write_csv(st.national(spark, source_dir).select(*NATIONAL_RAW_COLUMNS), path)
+    files.write_csv(st.national(spark, source_dir).select(*NATIONAL_RAW_COLUMNS), path, write_mode(out_path is None))
     return files.read_raw_csv(spark, path, NATIONAL_RAW_COLUMNS)

@@ -14,7 +14,7 @@ from roadfit.functions.numbers import flag_set, pct
 from roadfit.operators import audit, conform, geometry, spatial, summaries
 from roadfit.operators.classify import JURISDICTION_CLASSES, TDOT_CLASSES, jurisdiction_class
 from roadfit.plans import study as st
-from roadfit.session import output_dir, source_tag
+from roadfit.session import output_dir, source_tag, write_mode
 from roadfit.sources import files, pages
 from roadfit.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def land_regional_pages(spark: SparkSession, source_dir: str, out_root: str | No
     layer (snake_case, empty columns dropped) and return the feature rows."""
     feats = pages.flatten_feature_pages(read_table(spark, source_dir, "feature_pages"), keep=["layer"])
     root = out_root or output_dir(spark, source_tag(source_dir), "landed_regional")
-    pages.land_by_layer(feats, root)
+    pages.land_by_layer(feats, root, mode=write_mode(out_root is None))
     return pages.feature_rows(feats)
 
 
@@ -39,7 +39,7 @@ def conform_regional_silver(spark: SparkSession, source_dir: str, out_path: str
     path = out_path or output_dir(spark, source_tag(source_dir), "regional_silver")
     older, newer = st.regional_layers(spark, source_dir)
     files.write_partitioned(conform.conform_regional(older, newer), path, ["crash_year"])
-    drop_report(spark, source_dir).write.mode("overwrite").parquet(path.rstrip("/") + "_drops")
+    drop_report(spark, source_dir).write.mode(write_mode(out_path is None)).parquet(path.rstrip("/") + "_drops")
     written = spark.read.parquet(path)
     return written.select(*[F.col(n).cast(t).alias(n) for n, t in conform.SILVER_COLUMNS])
 

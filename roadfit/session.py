@@ -70,13 +70,21 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared working folder, for tables a job writes."""
+    """A path below the shared working folder, for tables a job writes.
+
+    Spark keeps checkpoints of an application in its own subfolder of the configured
+    folder; written tables go beside it, below ``roadfit/<application id>``, so every
+    application writes fresh folders and replaces only what it made itself.
+    """
     base = shared_dir(spark)
-    # The checkpoint folder of a session is one subfolder per application; written
-    # tables go beside it so that reruns of a job find and replace their own output.
     root = base.rstrip("/")
     parent = root.rsplit("/", 1)[0] if "/" in root else root
-    return "/".join([parent, "roadfit", *parts])
+    return "/".join([parent, "roadfit", spark.sparkContext.applicationId, *parts])
+
+
+def write_mode(own_folder: bool) -> str:
+    """Replace a folder this application made; never replace a caller's existing path."""
+    return "overwrite" if own_folder else "errorifexists"
 
 
 def source_tag(source_dir: str) -> str:

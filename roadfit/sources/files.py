@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 # ---------------------------------------------------------------------------- CSV
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """CSV with a header; fields quoted with '"' when needed and inner quotes doubled.
 
     Leading and trailing spaces are kept (Spark's writer trims them by default), since
@@ -69,14 +69,14 @@ def feature_json(geometry_type: str, coordinates: str, properties: list[tuple[st
     return F.concat(F.lit('{"type":"Feature","geometry":'), geometry, F.lit(',"properties":'), props, F.lit("}"))
 
 
-def write_geojson(features: DataFrame, path: str, feature_col: str = "feature", mode: str = "overwrite") -> str:
+def write_geojson(features: DataFrame, path: str, feature_col: str = "feature", mode: str = "errorifexists") -> str:
     """Text files with one GeoJSON Feature per line (splittable; each task writes its part)."""
     features.select(feature_col).write.mode(mode).text(path)
     return path
 
 
 def write_feature_collection(features: DataFrame, path: str, feature_col: str = "feature",
-                             order_col: str = "objectid") -> str:
+                             order_col: str = "objectid", mode: str = "errorifexists") -> str:
     """One FeatureCollection document. A single JSON document is written by one task, so
     use this only for bounded layers; ``write_geojson`` scales."""
     first = features.agg(F.min(order_col).alias("m"))
@@ -88,7 +88,7 @@ def write_feature_collection(features: DataFrame, path: str, feature_col: str =
                                                  "__part int, __ord double, value string")
     tail = features.sparkSession.createDataFrame([(2, 0.0, "]}")], "__part int, __ord double, value string")
     doc = head.unionByName(lines).unionByName(tail).orderBy("__part", "__ord").coalesce(1)
-    doc.select("value").write.mode("overwrite").text(path)
+    doc.select("value").write.mode(mode).text(path)
     return path
 
 

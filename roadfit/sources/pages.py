@@ -61,7 +61,7 @@ def feature_rows(features: DataFrame, layer_col: str = "layer") -> DataFrame:
         lon.cast("double").alias("point_lon"), lat.cast("double").alias("point_lat"))
 
 
-def land_by_layer(features: DataFrame, root: str, layer_col: str = "layer") -> dict[str, str]:
+def land_by_layer(features: DataFrame, root: str, layer_col: str = "layer", mode: str = "errorifexists") -> dict[str, str]:
     """Write one raw Parquet table per layer below ``root``: every property as a snake_case
     text column, plus feature_id and point coordinates; columns a layer never fills are
     dropped. Returns the written path per layer.
@@ -87,6 +87,6 @@ def land_by_layer(features: DataFrame, root: str, layer_col: str = "layer") -> d
         rows = features.where(F.col(layer_col) == layer).select(
             F.col("feature_id"), *cols, lon.alias("point_lon"), lat.alias("point_lat"))
         path = f"{root.rstrip('/')}/{snake_name(layer)}"
-        drop_empty_columns(rows).write.mode("overwrite").parquet(path)
+        drop_empty_columns(rows).write.mode(mode).parquet(path)
         written[layer] = path
     return written
