@@ -66,33 +66,43 @@ def zero_filled(spine: DataFrame, counts: DataFrame, key: str, n: str = "n") ->
         *[c for c in spine.columns], F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n))
 
 
-def exact_quantile(values: DataFrame, col: str, q: float, accuracy: int = 10000) -> float | None:
+def exact_quantile(values: DataFrame, col: str, q: float, accuracy: int = 10000,
+                   max_ranked: int = 1_000_000) -> float | None:
     """The exact ``q`` quantile (the value of 1-based rank ceil(q*n), or for q = 0.5 with
     even n the mean of the two middle values), computed without sorting the column.
 
-    An approximate quantile sketch brackets the target ranks; only the values inside the
-    bracket (about ``4 * n / accuracy`` of them) are ranked exactly.
+    An approximate quantile sketch brackets the target ranks. While the bracket holds
+    more than ``max_ranked`` values, a sketch of the bracket alone narrows it further, so
+    only a bounded number of values is ever ranked exactly, in one small final step.
     """
     vals = values.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
+    n = vals.count()
+    if not n:
+        return None
+    if q == 0.5:
+        ranks = sorted({(n + 1) // 2, n // 2 + 1})
+    else:
+        ranks = [max(1, -(-int(round(q * n * 1e9)) // int(1e9)))]
+    below, band, band_n = 0, vals, n
     eps = 1.0 / accuracy
-    while True:
-        stats = vals.agg(F.count("*").alias("n"),
-                         F.percentile_approx("v", [max(0.0, q - 2 * eps), min(1.0, q + 2 * eps)],
-                                             accuracy).alias("b")).first()
-        n = stats["n"]
-        if not n:
-            return None
-        lo, hi = stats["b"]
-        if q == 0.5:
-            ranks = sorted({(n + 1) // 2, n // 2 + 1})
-        else:
-            ranks = [max(1, -(-int(round(q * n * 1e9)) // int(1e9)))]
-        below = vals.where(F.col("v") < lo).count()
-        band = vals.where((F.col("v") >= lo) & (F.col("v") <= hi))
-        band_n = band.count()
-        if all(below < r <= below + band_n for r in ranks) or eps >= 1.0:
-            break
-        eps *= 4
+    while band_n > max_ranked:
+        # Ranks of the targets inside the current bracket, as fractions of it.
+        lo_q = max(0.0, (ranks[0] - below) / band_n - 2 * eps)
+        hi_q = min(1.0, (ranks[-1] - below) / band_n + 2 * eps)
+        lo, hi = band.agg(F.percentile_approx("v", [lo_q, hi_q], accuracy).alias("b")).first()["b"]
+        counts = band.agg(F.count_if(F.col("v") < lo).alias("under"),
+                          F.count_if((F.col("v") >= lo) & (F.col("v") <= hi)).alias("inside")).first()
+        if not all(below + counts["under"] < r <= below + counts["under"] + counts["inside"] for r in ranks) \
+                or counts["inside"] >= band_n:
+            if eps >= 0.25:
+                break
+            eps *= 4
+            continue
+        if lo == hi:
+            return float(lo)   # every target rank falls on one repeated value
+        below += counts["under"]
+        band = band.where((F.col("v") >= lo) & (F.col("v") <= hi))
+        band_n = counts["inside"]
     picked = (band.withColumn("r", F.row_number().over(Window.orderBy("v")) + F.lit(below))
               .where(F.col("r").isin(ranks)).agg(F.avg("v").alias("m")).first())
     return picked["m"]

@@ -56,3 +56,21 @@ def test_register_tables_for_sql(spark, small_dir):
     names = register_tables(spark, small_dir)
     assert "crash_events" in names
     assert spark.sql("SELECT count(*) FROM city_boundary").first()[0] == 2
+
+
+def test_exact_quantile_narrows_large_brackets(spark):
+    import numpy as np
+
+    from roadfit.operators.summaries import exact_quantile
+
+    rng = np.random.default_rng(5)
+    values = [float(v) for v in rng.gamma(2.0, 10.0, size=4001)] + [3.0] * 500
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "d double")
+    ordered = sorted(values)
+    n = len(ordered)
+    assert exact_quantile(df, "d", 0.5, accuracy=100, max_ranked=50) == ordered[(n + 1) // 2 - 1]
+    assert exact_quantile(df, "d", 0.9, accuracy=100, max_ranked=50) == ordered[int(np.ceil(0.9 * n)) - 1]
+    even = spark.createDataFrame([(float(v),) for v in range(10)], "d double")
+    assert exact_quantile(even, "d", 0.5, max_ranked=3) == 4.5
+    ties = spark.createDataFrame([(7.0,)] * 300 + [(1.0,), (9.0,)], "d double")
+    assert exact_quantile(ties, "d", 0.5, accuracy=100, max_ranked=10) == 7.0
