@@ -14,12 +14,15 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings every roadfit job relies on: adaptive execution (runtime coalescing and
-# skew-join splitting), UTC session time and no web UI.
+# Settings every roadfit job relies on: adaptive execution (runtime coalescing, skew-join
+# splitting and rebalanced writes aimed at 256 MB partitions), UTC session time and no
+# web UI.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -28,6 +31,15 @@ DEFAULT_CONF = {
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 * 1024,
+                           minimum: int = 200) -> int:
+    """An initial shuffle partition count for an input of ``input_bytes``: one partition
+    per ``target_bytes`` of input. Adaptive execution then merges partitions that turn out
+    small and splits skewed ones, so the initial number only has to be large enough;
+    100 TB at 256 MB gives about 400,000."""
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
+
+
 def build_session(master: str | None = None, app_name: str = "roadfit",
                   shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults."""

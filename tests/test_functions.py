@@ -86,3 +86,9 @@ def test_equirectangular_metres(spark):
                                                        F.col("rlat"))).collect()]
     assert got[0] == pytest.approx(111.32, rel=1e-6)
     assert got[1] == pytest.approx(111.32 * math.cos(math.radians(36.0)), rel=1e-6)
+
+
+def test_shuffle_partitions_grow_with_input():
+    from roadfit.session import shuffle_partitions_for
+    assert shuffle_partitions_for(10 * 1024 ** 2) == 200
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 409600
