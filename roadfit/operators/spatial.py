@@ -153,14 +153,12 @@ def project_points(df: DataFrame, lon: str, lat: str, x: str = "x_ft", y: str =
     return df.withColumn(x, px).withColumn(y, py)
 
 
-def cell_index(pieces: DataFrame, radius: float, cell: float, id_col: str = "objectid",
-               payload: list[str] | None = None, only_cells: DataFrame | None = None) -> DataFrame:
-    """One row per grid cell ``(cx, cy)`` with ``segs``: every segment having a piece within
-    ``radius`` of the cell, as ``struct(id, payload..., pieces array<struct(x1, y1, x2, y2)>)``.
-
-    With ``only_cells`` (distinct ``cx, cy``), the copies are first restricted to those
-    cells by a semi-join, so cells no point falls in are never gathered.
-    """
+def piece_cells(pieces: DataFrame, radius: float, cell: float, id_col: str = "objectid",
+                payload: list[str] | None = None, only_cells: DataFrame | None = None) -> DataFrame:
+    """One row per (piece, grid cell ``cx, cy``) for every cell within ``radius`` of the
+    piece: an exact cover per column strip, so long diagonal pieces do not fill their
+    bounding box. With ``only_cells`` (distinct ``cx, cy``) the copies are restricted to
+    those cells by a semi-join."""
     payload = payload or []
     # A slightly wider cover keeps floating-point error in the strip clipping from
     # dropping a cell; extra cells only add candidates that the exact test rejects.
@@ -182,12 +180,51 @@ def cell_index(pieces: DataFrame, radius: float, cell: float, id_col: str = "obj
                                              F.floor((F.greatest(ya, yb) + r) / c).cast("long"))).alias("cy"))
     if only_cells is not None:
         cells = cells.join(checked_broadcast(only_cells, MAX_BROADCAST_INDEX_ROWS), ["cx", "cy"], "left_semi")
+    return cells
+
+
+def cell_index(pieces: DataFrame, radius: float, cell: float, id_col: str = "objectid",
+               payload: list[str] | None = None, only_cells: DataFrame | None = None) -> DataFrame:
+    """One row per grid cell ``(cx, cy)`` with ``segs``: every segment having a piece within
+    ``radius`` of the cell, as ``struct(id, payload..., pieces array<struct(x1, y1, x2, y2)>)``.
+
+    With ``only_cells`` (distinct ``cx, cy``), the copies are first restricted to those
+    cells by a semi-join, so cells no point falls in are never gathered.
+    """
+    payload = payload or []
+    cells = piece_cells(pieces, radius, cell, id_col, payload, only_cells)
     per_seg = cells.groupBy("cx", "cy", id_col, *payload).agg(
         F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("pieces"))
     return per_seg.groupBy("cx", "cy").agg(
         F.collect_list(F.struct(id_col, *payload, "pieces")).alias("segs"))
 
 
+def nearest_within_rows(points: DataFrame, pieces: DataFrame, radius: float, pid: str, x: str = "x_ft",
+                        y: str = "y_ft", id_col: str = "objectid", payload: list[str] | None = None,
+                        cell: float | None = None, out: str = "best") -> DataFrame:
+    """``(pid, out)`` for the points (``pid`` unique) that have a piece within ``radius``:
+    ``out`` is ``struct(dkey, id, dist, payload...)`` of the nearest segment.
+
+    A row-based grid join: piece copies (only for cells the points occupy) join the points
+    on their cell, and two partially aggregated minimums (per point and segment, then per
+    point) pick the nearest. No row ever holds a cell's whole segment list, so a far point
+    whose radius spans the whole line layer spreads its candidates over many tasks, and a
+    hot cell is split by adaptive skew handling.
+    """
+    payload = payload or []
+    c = float(cell or max(radius, 1.0))
+    keyed = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+        pid, x, y, F.floor(F.col(x) / c).cast("long").alias("cx"), F.floor(F.col(y) / c).cast("long").alias("cy"))
+    copies = piece_cells(pieces, radius, c, id_col, payload, _point_cells(points, c, x, y))
+    pairs = keyed.join(copies, ["cx", "cy"])
+    d = point_segment_distance(F.col(x), F.col(y), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
+    per_seg = pairs.groupBy(pid, id_col, *payload).agg(F.min(d).alias("dist")).where(
+        F.col("dist") <= F.lit(float(radius)))
+    return per_seg.groupBy(pid).agg(F.min(F.struct(
+        F.round("dist", DIST_DIGITS).alias("dkey"), F.col(id_col).alias(id_col), F.col("dist").alias("dist"),
+        *[F.col(p).alias(p) for p in payload])).alias(out))
+
+
 def _segment_distances(segs: Column, px: Column, py: Column, id_col: str, payload: list[str]) -> Column:
     """Array of ``struct(dkey, id, dist, payload...)``: each segment's least distance to the point.
 
@@ -288,8 +325,10 @@ def nearest_segment(points: DataFrame, pieces: DataFrame, x: str = "x_ft", y: st
     lineage), and one small aggregate over the checkpointed rows tells how many points
     are left and where they lie; the round whose radius spans the joint extent of the
     remaining points and the pieces is the last, so every point with coordinates is
-    matched while any piece exists. Rounds after the first build the street index only
-    for the cells the remaining points occupy. Points with a null coordinate get nulls.
+    matched while any piece exists. Rounds after the first use a row-based join over only
+    the cells the remaining points occupy (``nearest_within_rows``), so a far outlier
+    whose radius spans the whole line layer never gathers it into one row or task.
+    Points with a null coordinate get nulls.
     """
     payload = payload or []
     base_cols = points.columns
@@ -306,10 +345,19 @@ def nearest_segment(points: DataFrame, pieces: DataFrame, x: str = "x_ft", y: st
     found = []
     radius = float(first_radius)
     last = False
+    pid = "__pid"
     while True:
-        # After the first round only a few points remain; index only the cells they occupy.
-        step = nearest_by_distance(remaining, pieces, radius, x, y, id_col, payload, max(radius, 1.0), "__best",
-                                   prune_cells=bool(found))
+        if not found:
+            # First round over every point: the cell-array join, no point ids needed. The
+            # ids added here are fixed by the checkpoint, so later rounds can regroup on them.
+            step = nearest_by_distance(remaining, pieces, radius, x, y, id_col, payload, max(radius, 1.0), "__best")
+            step = step.withColumn(pid, F.monotonically_increasing_id())
+        else:
+            # Later rounds: only the unmatched points, with a row-based join over the cells
+            # they occupy.
+            best = nearest_within_rows(remaining, pieces, radius, pid, x, y, id_col, payload, max(radius, 1.0),
+                                       "__best")
+            step = remaining.join(best, pid, "left")
         if not last:
             step = step.checkpoint()
         found.append(step.where(F.col("__best").isNotNull()).select(
@@ -317,7 +365,7 @@ def nearest_segment(points: DataFrame, pieces: DataFrame, x: str = "x_ft", y: st
             F.col("__best")["dist"].alias("dist_ft")))
         if last:
             break
-        remaining = step.where(F.col("__best").isNull()).select(*base_cols)
+        remaining = step.where(F.col("__best").isNull()).select(*base_cols, pid)
         left = remaining.agg(F.count("*").alias("n"), F.min(x).alias("a"), F.min(y).alias("b"),
                              F.max(x).alias("c"), F.max(y).alias("d")).first()
         if left["n"] == 0:
