@@ -109,3 +109,11 @@ def test_published_figures_checked_with_tolerance(spark, small_dir):
            fitness.verify_published_figures(spark, small_dir, published=published).collect()}
     assert got == {"coverage_pct": True, "recall_matched_n": False, "in_city_events_n": True,
                    "not_a_figure": False, "verdict": False}
+
+
+def test_snap_sensitivity_is_monotone_and_stable_at_the_study_radius(spark, odd_dir):
+    rows = {r["radius_ft"]: r for r in national.snap_sensitivity(spark, odd_dir).collect()}
+    assert sorted(rows) == [50.0, 100.0, 200.0]
+    assert rows[100.0]["changed_n"] == 0
+    assert rows[50.0]["snapped_n"] <= rows[100.0]["snapped_n"] <= rows[200.0]["snapped_n"]
+    assert len({r["events_n"] for r in rows.values()}) == 1
