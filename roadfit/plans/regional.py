@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadfit.functions.numbers import flag_set, pct
-from roadfit.operators import audit, conform, geometry, spatial, summaries
+from roadfit.operators import audit, conform, spatial, summaries
 from roadfit.operators.classify import JURISDICTION_CLASSES, TDOT_CLASSES, jurisdiction_class
 from roadfit.plans import study as st
 from roadfit.session import output_dir, source_tag, write_mode
