@@ -9,6 +9,7 @@ folder is not visible to the executors.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -100,5 +101,8 @@ def write_mode(own_folder: bool) -> str:
 
 
 def source_tag(source_dir: str) -> str:
-    """A short name for an input folder, used to keep outputs of different inputs apart."""
-    return os.path.basename(os.path.normpath(source_dir)) or "data"
+    """A short name for an input folder, used to keep outputs of different inputs apart:
+    the folder's name and a hash of its full path, so equally named folders never share."""
+    norm = os.path.normpath(source_dir)
+    digest = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:8]
+    return f"{os.path.basename(norm) or 'data'}-{digest}"
