@@ -91,6 +91,19 @@ def recall_by_year(spark: SparkSession, source_dir: str, study: st.Study = st.DE
                       pct(F.col("benchmark_n") - F.col("matched_n"), F.col("benchmark_n")).alias("pct_missing"))
 
 
+def recall_by_route(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
+    """Event recall per census route type (null route is a group): in-city census crashes,
+    matched, unmatched and % missing. Shows whether the national dataset misses crashes
+    on municipal streets more often than on highways."""
+    m = _matches(spark, source_dir, study)
+    matched = F.coalesce(F.col("nearest_m") <= study.match_radius_m, F.lit(False))
+    per = m.groupBy("route_type").agg(F.count("*").cast("long").alias("benchmark_n"),
+                                      F.count_if(matched).cast("long").alias("matched_n"))
+    return per.select("route_type", "benchmark_n", "matched_n",
+                      (F.col("benchmark_n") - F.col("matched_n")).alias("unmatched_n"),
+                      pct(F.col("benchmark_n") - F.col("matched_n"), F.col("benchmark_n")).alias("pct_missing"))
+
+
 def threshold_margin(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
     """The largest matched distance and the closest miss around the match radius."""
     m = _matches(spark, source_dir, study)

@@ -47,6 +47,13 @@ SELECT year::INTEGER AS year, count(*)::BIGINT AS benchmark_n,
        {sp.half_up_pct('count(*) - count(*) FILTER (WHERE nearest_m <= 250.0)', 'count(*)')} AS pct_missing
 FROM matches GROUP BY year""")
 
+RECALL_BY_ROUTE_SQL = _q(_MATCHES, f"""
+SELECT route_type, count(*)::BIGINT AS benchmark_n,
+       count(*) FILTER (WHERE nearest_m <= 250.0)::BIGINT AS matched_n,
+       (count(*) - count(*) FILTER (WHERE nearest_m <= 250.0))::BIGINT AS unmatched_n,
+       {sp.half_up_pct('count(*) - count(*) FILTER (WHERE nearest_m <= 250.0)', 'count(*)')} AS pct_missing
+FROM matches GROUP BY route_type""")
+
 THRESHOLD_MARGIN_SQL = _q(_MATCHES, """
 SELECT max(nearest_m) FILTER (WHERE nearest_m <= 250.0) AS max_matched_m,
        min(nearest_m) FILTER (WHERE nearest_m > 250.0) AS min_missed_m, count(nearest_m)::BIGINT AS n_with_candidate
