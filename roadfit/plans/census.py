@@ -104,6 +104,22 @@ def recall_by_route(spark: SparkSession, source_dir: str, study: st.Study = st.D
                       pct(F.col("benchmark_n") - F.col("matched_n"), F.col("benchmark_n")).alias("pct_missing"))
 
 
+def recall_thresholds(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT,
+                      thresholds_m: tuple[float, ...] = (100.0, 250.0, 500.0)) -> DataFrame:
+    """Recall of in-city census crashes at several match distances from one same-day match:
+    per threshold, crashes matched, unmatched and % missing. Shows how much the recall
+    figure depends on the chosen threshold."""
+    m = _matches(spark, source_dir, study)
+    one = m.agg(F.count("*").alias("n"), *[
+        F.count_if(F.coalesce(F.col("nearest_m") <= t, F.lit(False))).alias(f"k{i}") for i, t in enumerate(thresholds_m)])
+    rows = one.select("n", F.explode(F.array(*[
+        F.struct(F.lit(float(t)).alias("threshold_m"), F.col(f"k{i}").alias("k")) for i, t in enumerate(thresholds_m)
+    ])).alias("x"))
+    return rows.select(F.col("x.threshold_m").alias("threshold_m"), F.col("n").cast("long").alias("benchmark_n"),
+                       F.col("x.k").cast("long").alias("matched_n"), (F.col("n") - F.col("x.k")).cast("long")
+                       .alias("unmatched_n"), pct(F.col("n") - F.col("x.k"), F.col("n")).alias("pct_missing"))
+
+
 def threshold_margin(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
     """The largest matched distance and the closest miss around the match radius."""
     m = _matches(spark, source_dir, study)

@@ -54,6 +54,13 @@ SELECT route_type, count(*)::BIGINT AS benchmark_n,
        {sp.half_up_pct('count(*) - count(*) FILTER (WHERE nearest_m <= 250.0)', 'count(*)')} AS pct_missing
 FROM matches GROUP BY route_type""")
 
+RECALL_THRESHOLDS_SQL = _q(_MATCHES + ["t AS (SELECT unnest([100.0, 250.0, 500.0]) AS threshold_m)"], f"""
+SELECT t.threshold_m::DOUBLE AS threshold_m, (SELECT count(*) FROM matches)::BIGINT AS benchmark_n,
+       count(m.case_id)::BIGINT AS matched_n,
+       ((SELECT count(*) FROM matches) - count(m.case_id))::BIGINT AS unmatched_n,
+       {sp.half_up_pct('(SELECT count(*) FROM matches) - count(m.case_id)', '(SELECT count(*) FROM matches)')} AS pct_missing
+FROM t LEFT JOIN matches m ON m.nearest_m <= t.threshold_m GROUP BY t.threshold_m""")
+
 THRESHOLD_MARGIN_SQL = _q(_MATCHES, """
 SELECT max(nearest_m) FILTER (WHERE nearest_m <= 250.0) AS max_matched_m,
        min(nearest_m) FILTER (WHERE nearest_m > 250.0) AS min_missed_m, count(nearest_m)::BIGINT AS n_with_candidate

@@ -66,6 +66,7 @@ PAIRS = [
     ("rate_ratio", fitness.rate_ratio, fitness.RATE_RATIO_SQL),
     ("read_geojson", layers.read_geojson, layers_sql.READ_GEOJSON_SQL),
     ("recall_by_route", census.recall_by_route, census_sql.RECALL_BY_ROUTE_SQL),
+    ("recall_thresholds", census.recall_thresholds, census_sql.RECALL_THRESHOLDS_SQL),
     ("recall_by_year", census.recall_by_year, census_sql.RECALL_BY_YEAR_SQL),
     ("read_wkt_boundaries", layers.read_wkt_boundaries, layers_sql.READ_WKT_BOUNDARIES_SQL),
     ("reconcile_regional_counts", regional.reconcile_regional_counts, regional_sql.RECONCILE_REGIONAL_COUNTS_SQL),
