@@ -15,6 +15,12 @@ Distance, snap and nearest (``distance_join``, ``snap_by_name``, ``nearest_segme
     segments. Each point joins the single row of its own cell, so the point side keeps
     its rows without any id, and every segment within the radius is in that row.
 
+Unbounded nearest (``nearest_segment``)
+    The radius search runs in rounds of growing radius over the points still unmatched,
+    each checkpointed. The first round uses the cell arrays above; later rounds, over few
+    points, join piece copies and points as rows in the occupied cells only, and take
+    partially aggregated minimums, so no row holds a whole line layer.
+
 The index side (bands or cells) is broadcast only when a bounded count proves it small;
 otherwise both sides shuffle on the band or cell key and adaptive execution splits hot
 keys. The point side is never collected, grouped or sampled.
