@@ -8,7 +8,7 @@ Containment (``tag_within``, ``contains_join``)
     edge (on the boundary counts as outside). A band holds every edge that crosses the
     band's latitudes, which is exactly what the ray test needs, whatever the band height.
 
-Distance, snap and nearest (``distance_join``, ``snap_by_name``, ``nearest_segment``)
+Distance and snap (``distance_join``, ``snap_by_name``, ``nearest_by_distance``)
     Line pieces in state-plane feet are copied to every grid cell within the search
     radius of the piece (an exact cover computed per column strip, so long diagonal
     pieces do not fill their bounding box), then gathered per cell into an array of
