@@ -53,6 +53,21 @@ def coverage_by_year(spark: SparkSession, source_dir: str, study: st.Study = st.
                        (F.col("benchmark_n") - F.col("candidate_n")).alias("missing"))
 
 
+def coverage_by_source(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
+    """Per year of the window and national data source with in-city events: the source's
+    events, the benchmark's in-city crashes that year and the source's coverage of them
+    (half up, null when the benchmark has none), showing which feed carries the coverage."""
+    bench, _ = _yearly_counts(spark, source_dir, study)
+    cand = (st.city_events(spark, source_dir, study)
+            .withColumn("year", F.year("start_ts"))
+            .where(F.col("year").between(study.first_year, study.last_year))
+            .groupBy("year", "source").agg(F.count("*").alias("candidate_n")))
+    joined = cand.join(bench.withColumnRenamed("n", "benchmark_n"), "year", "left")
+    return joined.select(F.col("year").cast("int"), "source", F.col("candidate_n").cast("long"),
+                         F.coalesce("benchmark_n", F.lit(0)).cast("long").alias("benchmark_n"),
+                         pct("candidate_n", F.coalesce("benchmark_n", F.lit(0))).alias("coverage_pct"))
+
+
 def rate_ratio(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
     """benchmark_mean and candidate_mean: mean yearly in-city counts over the years that
     have rows; ratio = benchmark_mean / greatest(candidate_mean, 1), half up to 1 decimal."""
@@ -303,6 +318,14 @@ _IN_CITY_COUNTS = ",\n".join([
                 WHERE year(e.start_ts) BETWEEN 2016 AND 2020 GROUP BY 1)""",
 ])
 
+COVERAGE_BY_SOURCE_SQL = "WITH " + _IN_CITY_COUNTS + """,
+cs AS (SELECT year(e.start_ts) AS year, e.source, count(*) AS n FROM state_events e
+       JOIN events_in i ON e.lon = i.lon AND e.lat = i.lat
+       WHERE year(e.start_ts) BETWEEN 2016 AND 2020 GROUP BY 1, 2)
+SELECT cs.year::INTEGER AS year, cs.source, cs.n::BIGINT AS candidate_n, COALESCE(b.n, 0)::BIGINT AS benchmark_n,
+       """ + sp.half_up_pct("cs.n", "COALESCE(b.n, 0)") + """ AS coverage_pct
+FROM cs LEFT JOIN bench b ON b.year = cs.year"""
+
 COVERAGE_BY_YEAR_SQL = "WITH " + _IN_CITY_COUNTS + """,
 yearly AS (
   SELECT y.year::INTEGER AS year, COALESCE(b.n, 0)::BIGINT AS benchmark_n, COALESCE(c.n, 0)::BIGINT AS candidate_n

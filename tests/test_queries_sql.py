@@ -30,6 +30,7 @@ PAIRS = [
     ("colocated_events", regional.colocated_events, regional_sql.COLOCATED_EVENTS_SQL),
     ("conform_regional_silver", regional.conform_regional_silver, regional_sql.CONFORM_REGIONAL_SILVER_SQL),
     ("contains_join", regional.contains_join, regional_sql.CONTAINS_JOIN_SQL),
+    ("coverage_by_source", fitness.coverage_by_source, fitness.COVERAGE_BY_SOURCE_SQL),
     ("coverage_by_year", fitness.coverage_by_year, fitness.COVERAGE_BY_YEAR_SQL),
     ("cross_layer_keys", regional.cross_layer_keys, regional_sql.CROSS_LAYER_KEYS_SQL),
     ("curate_national_events", national.curate_national_events, national_sql.CURATE_NATIONAL_EVENTS_SQL),
