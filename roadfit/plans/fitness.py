@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadfit.functions.numbers import pct, ratio_half_up, round_half_up
+from roadfit.functions.timecols import parse_wall_time
 from roadfit.operators import audit, geometry, spatial, summaries
 from roadfit.operators.classify import JURISDICTION_CLASSES, TDOT_CLASSES, TDOT_COMBINED, jurisdiction_class
 from roadfit.plans import sql_parts as sp
@@ -68,6 +69,41 @@ def coverage_by_source(spark: SparkSession, source_dir: str, study: st.Study = s
                          pct("candidate_n", F.coalesce("benchmark_n", F.lit(0))).alias("coverage_pct"))
 
 
+def duplicate_impact(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
+    """How much the national feed's repeated rows move the headline figures: in-city
+    events, coverage of the benchmark over the window and each agency's share, computed
+    from the classified in-city rows as delivered and after dropping repeated rows.
+
+    One row per figure: ``with_repeats`` and ``without_repeats`` (null when a figure has
+    no value in one version, such as an agency whose rows were all repeats).
+    """
+    bench_n = (st.city_silver(spark, source_dir)
+               .where(F.col("crash_year").between(study.first_year, study.last_year))
+               .agg(F.count("*").alias("bench_n")))
+    rows = st.in_city_classified(spark, source_dir, study)
+
+    def figures(df: DataFrame, version: str) -> DataFrame:
+        year = F.year(parse_wall_time("start_time"))
+        one = df.agg(F.count("*").alias("events"),
+                     F.count_if(year.between(study.first_year, study.last_year)).alias("window_n"))
+        totals = one.unionByName(bench_n.select(F.lit(None).cast("long").alias("events"),
+                                                F.lit(None).cast("long").alias("window_n"), "bench_n"),
+                                 allowMissingColumns=True).agg(
+            F.max("events").alias("events"), F.max("window_n").alias("window_n"), F.max("bench_n").alias("bench_n"))
+        scalar = totals.select(F.explode(F.array(
+            F.struct(F.lit("in_city_events").alias("figure"), F.col("events").cast("double").alias("value")),
+            F.struct(F.lit("coverage_pct").alias("figure"),
+                     pct("window_n", F.coalesce("bench_n", F.lit(0))).alias("value")))).alias("f")).select("f.*")
+        shares = summaries.share_of_total(df.groupBy("agency").agg(F.count("*").alias("n")), "n", "value", None)
+        per_agency = shares.select(F.concat(F.lit("agency_share_pct:"), F.col("agency")).alias("figure"), "value")
+        return scalar.unionByName(per_agency).withColumn("version", F.lit(version))
+
+    both = figures(rows, "with").unionByName(figures(rows.distinct(), "without"))
+    return both.groupBy("figure").agg(
+        F.max(F.when(F.col("version") == "with", F.col("value"))).alias("with_repeats"),
+        F.max(F.when(F.col("version") == "without", F.col("value"))).alias("without_repeats"))
+
+
 def rate_ratio(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
     """benchmark_mean and candidate_mean: mean yearly in-city counts over the years that
     have rows; ratio = benchmark_mean / greatest(candidate_mean, 1), half up to 1 decimal."""

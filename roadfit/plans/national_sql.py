@@ -129,6 +129,23 @@ SELECT r::DOUBLE AS radius_ft, count(*)::BIGINT AS events_n, count(pick)::BIGINT
        {sp.half_up_pct('count(*) FILTER (WHERE pick IS DISTINCT FROM base_pick)', 'count(*)')} AS changed_pct
 FROM per GROUP BY r""")
 
+DUPLICATE_IMPACT_SQL = _q(CLASSIFIED + [sp.SILVER, "silver_pts AS (SELECT *, longitude AS lon, latitude AS lat FROM silver)",
+                                        sp.inside_points("silver_pts", "silver_in"), """bench AS (
+  SELECT count(*) AS bench_n FROM silver_pts s JOIN silver_in i ON s.lon = i.lon AND s.lat = i.lat
+  WHERE s.crash_year BETWEEN 2016 AND 2020
+)""", "c_with AS (SELECT * FROM classified WHERE in_city)",
+    "c_without AS (SELECT DISTINCT * FROM c_with)", f"""figs AS (
+  SELECT 'with' AS version, 'in_city_events' AS figure, count(*)::DOUBLE AS value FROM c_with
+  UNION ALL SELECT 'without', 'in_city_events', count(*)::DOUBLE FROM c_without
+  UNION ALL SELECT 'with', 'coverage_pct', {sp.half_up_pct("(SELECT count(*) FROM c_with WHERE year(start_ts) BETWEEN 2016 AND 2020)", "(SELECT bench_n FROM bench)")}
+  UNION ALL SELECT 'without', 'coverage_pct', {sp.half_up_pct("(SELECT count(*) FROM c_without WHERE year(start_ts) BETWEEN 2016 AND 2020)", "(SELECT bench_n FROM bench)")}
+  UNION ALL SELECT 'with', 'agency_share_pct:' || agency, {sp.half_up_pct("count(*)", "(SELECT count(*) FROM c_with)")} FROM c_with GROUP BY agency
+  UNION ALL SELECT 'without', 'agency_share_pct:' || agency, {sp.half_up_pct("count(*)", "(SELECT count(*) FROM c_without)")} FROM c_without GROUP BY agency
+)"""], """
+SELECT figure, max(value) FILTER (WHERE version = 'with') AS with_repeats,
+       max(value) FILTER (WHERE version = 'without') AS without_repeats
+FROM figs GROUP BY figure""")
+
 JOIN_FANOUT_SQL = _q(CLASSIFIED, """
 SELECT (SELECT count(*) FROM envelope_events) AS input_rows, (SELECT count(*) FROM classified) AS output_rows,
        (SELECT count(DISTINCT event_id) FROM envelope_events) AS distinct_ids,

@@ -38,6 +38,7 @@ PAIRS = [
     ("distance_join", national.distance_join, national_sql.DISTANCE_JOIN_SQL),
     ("distinct_count", national.distinct_count, national_sql.DISTINCT_COUNT_SQL),
     ("drilldown_funnel", national.drilldown_funnel, national_sql.DRILLDOWN_FUNNEL_SQL),
+    ("duplicate_impact", fitness.duplicate_impact, national_sql.DUPLICATE_IMPACT_SQL),
     ("duplicate_keys", national.duplicate_keys, national_sql.DUPLICATE_KEYS_SQL),
     ("duplicate_rows", regional.duplicate_rows, regional_sql.DUPLICATE_ROWS_SQL),
     ("envelope_totals", census.envelope_totals, census_sql.ENVELOPE_TOTALS_SQL),
