@@ -37,7 +37,7 @@ from roadfit.llm.hashing import U64, distinct, mix, ngrams, pieces, utf8, words
 from roadfit.llm.tables import read_table, written
 
 #: Coordinates of a count vector.
-AXES = 64
+AXES = 128
 #: Points of a leaf, and children of a split, in the R-tree.
 LEAF = 32
 #: Nodes of a block that one search holds in memory; larger blocks are searched tile by tile.
@@ -182,13 +182,17 @@ def _similar(overlap: Column, sizes: Column, percent: int) -> Column:
     return overlap * (100 + percent) >= sizes * percent
 
 
-def _verify(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that are similar: first by their count vectors, then by their sets."""
+def _possible(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that may be similar by their count vectors."""
     for side in "ab":
         pairs = pairs.join(points.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"),
                                          F.col("counts").alias(f"counts_{side}")), side)
     minima = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-    pairs = pairs.where(_similar(minima.cast("long"), F.col("size_a") + F.col("size_b"), percent)).select("a", "b")
+    return pairs.where(_similar(minima.cast("long"), F.col("size_a") + F.col("size_b"), percent)).select("a", "b")
+
+
+def _verified(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that are similar by their whole sets."""
     for side in "ab":
         pairs = pairs.join(points.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
@@ -314,10 +318,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column:
                      .dropDuplicates(["node"]), "points")
     stars = (members.select("node", F.explode(F.array("low", "high")).alias("b")).where("node != b")
              .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
-    links = written(_verify(stars, points, percent), "links")
+    links = written(_verified(_possible(stars, points, percent), points, percent), "links")
     components = written(connected_components(links), "components")
     rest = _search_blocks(_open_blocks(members, components, points), percent).distinct()
-    more = written(_verify(rest, points, percent), "links")
+    more = written(_verified(rest, points, percent), "links")
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
     labelled = written(nodes.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("least"))
