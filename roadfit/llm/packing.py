@@ -36,7 +36,9 @@ QUANTUM = 256
 BLOCK_TURNS = 16_384
 END = 0
 #: Text bytes per batch of encoded documents.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
+#: Documents that are cut into pieces at once.
+CUT_ROWS = 512
 
 
 def token_streams(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -75,9 +77,9 @@ def _cut(streams: DataFrame, with_ids: bool) -> DataFrame:
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "source", "turn", "within", "ids"]
 
     def run(batches):
-        for batch in batches:
+        for rows in (batch.slice(i, CUT_ROWS) for batch in batches for i in range(0, len(batch), CUT_ROWS)):
             out = {name: [] for name in names}
-            for row in batch.to_pylist():
+            for row in rows.to_pylist():
                 ids = np.frombuffer(row["ids"], f"<u{len(row['ids']) // row['n']}").astype("<u4")
                 at, end, full = row["at"], row["at"] + row["n"], row["turns"] * QUANTUM
                 while at < end:
