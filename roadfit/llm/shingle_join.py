@@ -156,25 +156,30 @@ def _keys(texts: DataFrame, size: int, bands: Bands, wanted: Filter | None = Non
     return texts.mapInArrow(run, "key long, node long")
 
 
-def _points(texts: DataFrame, size: int, wanted: Filter) -> DataFrame:
-    """Sizes, count vectors and shingle sets of the wanted nodes."""
+def _points(texts: DataFrame, size: int, wanted: DataFrame, sets: bool) -> DataFrame:
+    """``(node, size, values)`` of the ``wanted (node)``: their count vectors, or their shingle ``sets``.
+
+    Only wanted rows leave the tasks, so sets are moved for the few nodes that need them.
+    """
+    asked = Filter(wanted, "node")
+
     def run(batches):
         for batch in batches:
             for _, _, shingles, ends, node in _sets(batch, size):
-                hit = np.flatnonzero(wanted(node) & (np.diff(ends) > 0))
-                if not len(hit):
+                all_sizes = np.diff(ends)
+                chosen = asked(node) & (all_sizes > 0)
+                if not chosen.any():
                     continue
-                sizes = np.diff(ends)[hit]
-                inside = np.repeat(np.isin(np.arange(len(node)), hit), np.diff(ends))
-                chosen = shingles[inside]
-                axis = (chosen & U64(AXES - 1)).astype(np.int64) + AXES * np.repeat(np.arange(len(hit)), sizes)
-                counts = np.bincount(axis, minlength=AXES * len(hit)).astype(np.int32)
-                whole = lambda n, width: pa.array(np.arange(n + 1, dtype=np.int32) * width)
-                yield pa.record_batch([
-                    _longs(node[hit]), _longs(sizes), pa.ListArray.from_arrays(whole(len(hit), AXES), pa.array(counts)),
-                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), _longs(chosen)),
-                ], names=["node", "size", "counts", "shingles"])
-    return texts.mapInArrow(run, "node long, size long, counts array<int>, shingles array<long>")
+                sizes, values = all_sizes[chosen], shingles[np.repeat(chosen, all_sizes)]
+                offsets = np.concatenate([[0], np.cumsum(sizes)])
+                if not sets:
+                    axis = (values & U64(AXES - 1)).astype(np.int64) + AXES * np.repeat(np.arange(len(sizes)), sizes)
+                    values, offsets = np.bincount(axis, minlength=AXES * len(sizes)), AXES * np.arange(len(sizes) + 1)
+                yield pa.record_batch([_longs(node[chosen]), _longs(sizes), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), _longs(values))],
+                                      names=["node", "size", "values"])
+
+    found = texts.mapInArrow(run, "node long, size long, values array<long>")
+    return written(found.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "points")
 
 
 def _similar(overlap: Column, sizes: Column, percent: int) -> Column:
@@ -186,17 +191,23 @@ def _possible(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` that may be similar by their count vectors."""
     for side in "ab":
         pairs = pairs.join(points.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"),
-                                         F.col("counts").alias(f"counts_{side}")), side)
-    minima = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-    return pairs.where(_similar(minima.cast("long"), F.col("size_a") + F.col("size_b"), percent)).select("a", "b")
+                                         F.col("values").alias(f"counts_{side}")), side)
+    minima = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda total, x: total + x)
+    return pairs.where(_similar(minima, F.col("size_a") + F.col("size_b"), percent)).select("a", "b")
 
 
-def _verified(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` that are similar by their whole sets."""
+    pairs = written(pairs, "pairs")
+    if pairs.isEmpty():
+        return pairs
+    nodes = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "wanted")
+    sets = _points(texts, size, nodes, sets=True)
     for side in "ab":
-        pairs = pairs.join(points.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("values").alias(f"set_{side}")), side)
     common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
-    return pairs.where(_similar(common, (F.size("set_a") + F.size("set_b")).cast("long"), percent)).select("a", "b")
+    similar = _similar(common, (F.size("set_a") + F.size("set_b")).cast("long"), percent)
+    return written(pairs.where(similar).select("a", "b"), "links")
 
 
 class CountTree:
@@ -296,7 +307,7 @@ def _open_blocks(members: DataFrame, components: DataFrame, points: DataFrame) -
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     return (rows.withColumn("tile", tile).withColumn("other", other)
             .withColumn("low", F.least("tile", "other")).withColumn("high", F.greatest("tile", "other"))
-            .drop("tiles", "other").join(carried, "node").join(points.select("node", "size", "counts"), "node"))
+            .drop("tiles", "other").join(carried, "node").join(points.select("node", "size", F.col("values").alias("counts")), "node"))
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -314,14 +325,13 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column:
                        .where("low != high"), "keys")
     members = written(_keys(texts, size, bands, Filter(repeated, "key")).distinct().join(repeated, "key"), "members")
     wanted = written(members.select("node").distinct(), "wanted")
-    points = written(_points(texts, size, Filter(wanted, "node")).join(wanted, "node", "left_semi")
-                     .dropDuplicates(["node"]), "points")
+    points = _points(texts, size, wanted, sets=False)
     stars = (members.select("node", F.explode(F.array("low", "high")).alias("b")).where("node != b")
              .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
-    links = written(_verified(_possible(stars, points, percent), points, percent), "links")
+    links = _verified(_possible(stars, points, percent), texts, size, percent)
     components = written(connected_components(links), "components")
     rest = _search_blocks(_open_blocks(members, components, points), percent).distinct()
-    more = written(_verified(rest, points, percent), "links")
+    more = _verified(rest, texts, size, percent)
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
     labelled = written(nodes.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("least"))
