@@ -18,7 +18,7 @@ from roadfit.functions.timecols import parse_wall_time
 from roadfit.operators import conform, geometry, spatial
 from roadfit.operators.sizing import checked_broadcast
 from roadfit.plans import study as st
-from roadfit.session import output_dir, source_tag, write_mode
+from roadfit.session import fresh_dir, source_tag, write_mode
 from roadfit.sources import files
 from roadfit.sources.tables import read_table
 
@@ -30,7 +30,7 @@ def extract_fatal_census(spark: SparkSession, source_dir: str, study: st.Study =
     """The 20-column census extract of the study state (plus crash_date), written as CSV
     with a header and returned."""
     extract = st.census(spark, source_dir, study).select(*conform.CENSUS_COLUMNS)
-    path = out_path or output_dir(spark, source_tag(source_dir), "census_extract_csv")
+    path = out_path or fresh_dir(spark, source_tag(source_dir), "census_extract_csv")
     files.write_csv(extract, path, write_mode(out_path is None))
     return extract
 

@@ -14,7 +14,7 @@ from roadfit.functions.geo import to_state_plane
 from roadfit.operators import geometry, spatial
 from roadfit.operators.classify import agency_label, jurisdiction_class
 from roadfit.plans import study as st
-from roadfit.session import output_dir, source_tag, write_mode
+from roadfit.session import fresh_dir, source_tag, write_mode
 from roadfit.sources import files
 
 
@@ -263,7 +263,7 @@ def street_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def read_geojson(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the street layer as one GeoJSON FeatureCollection (a bounded layer) and read it
     back as one row per feature with properties and coordinates."""
-    path = out_path or output_dir(spark, source_tag(source_dir), "streets_geojson")
+    path = out_path or fresh_dir(spark, source_tag(source_dir), "streets_geojson")
     files.write_feature_collection(street_features(spark, source_dir), path, mode=write_mode(out_path is None))
     feats = files.read_geojson(spark, path, [p for p, _ in STREET_PROPERTIES])
     return feats.select(F.col("objectid").cast("long").alias("objectid"), "name", "class", "route_stat", "accepted",
@@ -276,6 +276,6 @@ def write_geojson(spark: SparkSession, source_dir: str, out_path: str | None = N
                                                & F.col("coordinates").isNotNull())
     feats = segs.select(F.col("objectid").cast("long"),
                         files.feature_json("geometry_type", "coordinates", STREET_PROPERTIES).alias("feature"))
-    path = out_path or output_dir(spark, source_tag(source_dir), "interstates_geojson")
+    path = out_path or fresh_dir(spark, source_tag(source_dir), "interstates_geojson")
     files.write_geojson(feats, path, mode=write_mode(out_path is None))
     return feats

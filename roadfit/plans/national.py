@@ -8,6 +8,8 @@ Parquet scan as pushed filters; the spatial steps are the band and grid equi-joi
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from roadfit.functions.timecols import parse_wall_time
 from roadfit.operators import audit, conform, geometry, spatial, summaries
 from roadfit.operators.classify import TDOT_COMBINED, TDOT_INTERSTATE, TDOT_STATE_ROUTE, CITY
 from roadfit.plans import study as st
-from roadfit.session import output_dir, source_tag, write_mode
+from roadfit.operators.sizing import file_state
+from roadfit.session import fresh_dir, output_dir, source_tag, write_mode
 from roadfit.sources import files
 
 
@@ -27,7 +30,7 @@ def classify_study_events(spark: SparkSession, source_dir: str, study: st.Study
                           out_path: str | None = None) -> DataFrame:
     """Write and return the classified study events: in_city, the name-aware snap within
     the snap radius and the maintaining agency, one row per scoped event (repeats kept)."""
-    path = out_path or output_dir(spark, source_tag(source_dir), "classified_events")
+    path = out_path or fresh_dir(spark, source_tag(source_dir), "classified_events")
     st.classified_events(spark, source_dir, study).write.mode(write_mode(out_path is None)).parquet(path)
     return spark.read.parquet(path)
 
@@ -387,11 +390,24 @@ def load_curated_by_year(spark: SparkSession, raw: DataFrame, path: str, source:
     return ran
 
 
+def _curated_path(spark: SparkSession, source_dir: str, out_path: str | None) -> str:
+    """The table's folder for the feed as it is now.
+
+    It is named for the names, sizes and times of the feed's files. A feed that has grown or
+    lost a year is loaded into a folder of its own, and an unfinished load of the same files
+    is resumed.
+    """
+    state = hashlib.sha1(repr(file_state(st.national(spark, source_dir))).encode()).hexdigest()[:12]
+    root = out_path or output_dir(spark, source_tag(source_dir), "curated_events")
+    return f"{root.rstrip('/')}/feed-{state}"
+
+
 def curate_national_events(spark: SparkSession, source_dir: str, out_path: str | None = None,
                            resume: bool = True) -> DataFrame:
     """Write the curated national table (Snappy Parquet partitioned by event_year, loaded as
-    a seed and yearly appends, resumable) and return it with the curated columns."""
-    path = out_path or output_dir(spark, source_tag(source_dir), "curated_events")
+    a seed and yearly appends, resumable) and return it with the curated columns. Each state
+    of the feed has its own table below ``out_path``."""
+    path = _curated_path(spark, source_dir, out_path)
     load_curated_by_year(spark, st.national(spark, source_dir), path, source_dir, resume=resume)
     return spark.read.parquet(path).select(*[F.col(c) for c in conform.CURATED_COLUMNS])
 
@@ -411,7 +427,7 @@ def top_counties_curated(spark: SparkSession, source_dir: str, study: st.Study =
     the curated files are sorted by state within each year, so row groups of other states
     are skipped by their statistics.
     """
-    path = out_path or output_dir(spark, source_tag(source_dir), "curated_events")
+    path = _curated_path(spark, source_dir, out_path)
     load_curated_by_year(spark, st.national(spark, source_dir), path, source_dir)
     curated = files.scan_curated(spark, path, F.col("state") == study.state, ["state", "county"])
     return top_counties(curated, study.state, k)
@@ -449,6 +465,6 @@ NATIONAL_RAW_COLUMNS = ["event_id", "source", "severity", "start_time", "end_tim
 def read_raw_csv(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the national feed as a quoted CSV with a header (the raw-delivery form) and read
     it back with the declared all-text schema bound by position."""
-    path = out_path or output_dir(spark, source_tag(source_dir), "national_raw_csv")
+    path = out_path or fresh_dir(spark, source_tag(source_dir), "national_raw_csv")
     files.write_csv(st.national(spark, source_dir).select(*NATIONAL_RAW_COLUMNS), path, write_mode(out_path is None))
     return files.read_raw_csv(spark, path, NATIONAL_RAW_COLUMNS)

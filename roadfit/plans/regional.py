@@ -14,7 +14,7 @@ from roadfit.functions.numbers import flag_set, pct
 from roadfit.operators import audit, conform, spatial, summaries
 from roadfit.operators.classify import JURISDICTION_CLASSES, TDOT_CLASSES, jurisdiction_class
 from roadfit.plans import study as st
-from roadfit.session import output_dir, source_tag, write_mode
+from roadfit.session import fresh_dir, source_tag, write_mode
 from roadfit.sources import files, pages
 from roadfit.sources.tables import read_table
 
@@ -28,18 +28,19 @@ def land_regional_pages(spark: SparkSession, source_dir: str, out_root: str | No
     """Flatten the landed API pages into one raw row per feature, write one raw table per
     layer (snake_case, empty columns dropped) and return the feature rows."""
     feats = pages.flatten_feature_pages(read_table(spark, source_dir, "feature_pages"), keep=["layer"])
-    root = out_root or output_dir(spark, source_tag(source_dir), "landed_regional")
+    root = out_root or fresh_dir(spark, source_tag(source_dir), "landed_regional")
     pages.land_by_layer(feats, root, mode=write_mode(out_root is None))
     return pages.feature_rows(feats)
 
 
 def conform_regional_silver(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the silver table as Parquet partitioned by crash_year (a rerun replaces the
-    partitions it writes), write the per-layer drop report beside it, and return the table."""
-    path = out_path or output_dir(spark, source_tag(source_dir), "regional_silver")
+    partitions it writes), add the per-layer drop report of this run beside it, and return the table."""
+    path = out_path or fresh_dir(spark, source_tag(source_dir), "regional_silver")
     older, newer = st.regional_layers(spark, source_dir)
     files.write_partitioned(conform.conform_regional(older, newer), path, ["crash_year"])
-    drop_report(spark, source_dir).write.mode(write_mode(out_path is None)).parquet(path.rstrip("/") + "_drops")
+    report = drop_report(spark, source_dir).withColumn("written_at", F.current_timestamp())
+    report.write.mode("append").parquet(path.rstrip("/") + "_drops")
     written = spark.read.parquet(path)
     return written.select(*[F.col(n).cast(t).alias(n) for n, t in conform.SILVER_COLUMNS])
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -95,6 +96,12 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([parent, "roadfit", spark.sparkContext.applicationId, *parts])
 
 
+def fresh_dir(spark: SparkSession, *parts: str) -> str:
+    """A path below the shared working folder that no earlier call has returned, so the
+    results of earlier calls stay readable."""
+    return output_dir(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex}")
+
+
 def write_mode(own_folder: bool) -> str:
     """Replace a folder this application made; never replace a caller's existing path."""
     return "overwrite" if own_folder else "errorifexists"

@@ -7,9 +7,9 @@ files that arrived since the last run, drops a page saved again after a retry (s
 folder records which files and page ids were processed, so a rerun or a restart after a
 lost executor writes every feature exactly once.
 
-Deduplication keeps page ids only while they are within ``dedupe_window`` of the
-newest ``fetched_at`` seen (a watermark), so the state stays bounded however long the
-stream runs. A retry lands within minutes of the first save.
+Page ids are remembered for good, not for a time window. A page that arrives days late is
+landed and a copy saved days later is dropped. The state is one id for each page of up to
+500 features, which is small beside the features.
 """
 
 from __future__ import annotations
@@ -22,25 +22,25 @@ from roadfit.sources.pages import feature_rows, flatten_feature_pages
 PAGE_FILE_SCHEMA = "page_id long, layer string, page_no int, fetched_at timestamp, body string"
 
 
-def landed_page_stream(spark: SparkSession, landing_dir: str, dedupe_window: str = "1 day",
+def landed_page_stream(spark: SparkSession, landing_dir: str,
                        files_per_batch: int | None = None) -> DataFrame:
     """A streaming DataFrame of feature rows from the Parquet page files in ``landing_dir``."""
     reader = spark.readStream.schema(PAGE_FILE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     page_rows = reader.parquet(landing_dir)
-    once = page_rows.withWatermark("fetched_at", dedupe_window).dropDuplicatesWithinWatermark(["page_id"])
+    once = page_rows.dropDuplicates(["page_id"])
     return feature_rows(flatten_feature_pages(once, keep=["layer"], dedupe_on=None))
 
 
 def land_pages_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                      dedupe_window: str = "1 day", available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True) -> StreamingQuery:
     """Start the landing stream: Parquet feature rows below ``out_dir``, partitioned by layer.
 
     With ``available_now`` the query processes every file present at start and stops
     (a scheduled incremental run); otherwise it keeps running and picks up new files.
     """
-    rows = landed_page_stream(spark, landing_dir, dedupe_window)
+    rows = landed_page_stream(spark, landing_dir)
     writer = (rows.writeStream.format("parquet").outputMode("append").partitionBy("layer")
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

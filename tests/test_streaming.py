@@ -37,3 +37,18 @@ def test_stream_lands_new_pages_once(spark, scratch_dir):
     # A rerun with nothing new writes nothing.
     land_pages_stream(spark, landing, out, ckpt).awaitTermination()
     assert len(_landed(spark, out)) == 5
+
+
+def test_late_pages_and_late_copies(spark, scratch_dir):
+    landing, out, ckpt = (os.path.join(scratch_dir, d) for d in ("landing", "landed", "ckpt"))
+
+    def arrive(page_id: int, day: int, record: str) -> None:
+        page = _page(page_id, "crashes_2020", [(page_id, record)], 0)
+        page = (*page[:3], dt.datetime(2024, 1, day), page[4])
+        spark.createDataFrame([page], PAGE_FILE_SCHEMA).write.mode("append").parquet(landing)
+        land_pages_stream(spark, landing, out, ckpt).awaitTermination()
+
+    arrive(1, 10, "A")
+    arrive(2, 5, "B")   # fetched five days before the newest page
+    arrive(1, 12, "A")  # saved again two days later
+    assert [r[2] for r in _landed(spark, out)] == ["A", "B"]
