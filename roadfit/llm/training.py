@@ -43,7 +43,8 @@ def fitted(sample: DataFrame, fit: Callable[[pa.Table], Any]) -> Any:
         yield pa.record_batch([pa.array([pickle.dumps(fit(pa.concat_tables(rows) if rows else schema.empty_table()))], pa.binary())],
                               names=["model"])
 
-    return pickle.loads(sample.repartition(1).mapInArrow(run, "model binary").first()[0])
+    row = sample.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(row[0]) if row else fit(schema.empty_table())  # Spark runs no task for an empty sample
 
 
 def logistic(x: np.ndarray) -> np.ndarray:
