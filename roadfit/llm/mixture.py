@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadfit.llm.tables import read_table, text_or_empty, written
+from roadfit.llm.tables import growing, read_table, text_or_empty, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents or remainders that meet in one group, on average.
@@ -130,4 +130,4 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: float =
     copies = written(mix_sources(docs, weights, budget).where("copies > 0 and size > 0")
                      .groupBy("doc_id").agg(F.max("copies").alias("copies")), "copies")
     whole = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    return (whole.join(copies, "doc_id").select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("row.*"))
+    return (whole.join(growing(copies), "doc_id").select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("row.*"))

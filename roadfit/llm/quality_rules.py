@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadfit.llm.tables import read_table, text_or_empty, written
+from roadfit.llm.tables import growing, read_table, text_or_empty, written
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -143,4 +143,4 @@ def accepted(docs: DataFrame) -> DataFrame:
     so rows with a null id are judged one by one as well."""
     rejected = written(_verdicts(docs).where("not kept").select(F.col("doc_id").alias("rejected_id"), "text_hash"), "rejected")
     same = docs["doc_id"].eqNullSafe(rejected["rejected_id"]) & (F.xxhash64(docs["text"]) == rejected["text_hash"])
-    return docs.join(rejected, same, "left_anti")
+    return docs.join(growing(rejected), same, "left_anti")

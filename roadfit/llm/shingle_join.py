@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from roadfit.llm.components import connected_components
 from roadfit.llm.hashing import U64, distinct, mix, ngrams, pieces, utf8, words
-from roadfit.llm.tables import read_table, written
+from roadfit.llm.tables import growing, read_table, written
 
 #: Coordinates of a count vector.
 AXES = 128
@@ -179,7 +179,7 @@ def _points(texts: DataFrame, size: int, wanted: DataFrame, sets: bool) -> DataF
                                       names=["node", "size", "values"])
 
     found = texts.mapInArrow(run, "node long, size long, values array<long>")
-    return written(found.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "points")
+    return written(found.join(growing(wanted), "node", "left_semi").dropDuplicates(["node"]), "points")
 
 
 def _similar(overlap: Column, sizes: Column, percent: int) -> Column:
@@ -204,7 +204,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     nodes = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "wanted")
     sets = _points(texts, size, nodes, sets=True)
     for side in "ab":
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("values").alias(f"set_{side}")), side)
+        pairs = pairs.join(growing(sets.select(F.col("node").alias(side), F.col("values").alias(f"set_{side}"))), side)
     common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
     similar = _similar(common, (F.size("set_a") + F.size("set_b")).cast("long"), percent)
     return written(pairs.where(similar).select("a", "b"), "links")

@@ -18,6 +18,15 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def growing(df: DataFrame) -> DataFrame:
+    """``df`` as a join side that grows with the corpus: sorted and merged, never broadcast.
+
+    The plan is then the same for a small and a large corpus, and no list of documents
+    passes through the driver.
+    """
+    return df.hint("merge")
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet in the shared working folder and read back.
 
