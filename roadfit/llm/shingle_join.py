@@ -16,7 +16,8 @@ least ``percent`` / 100. The join loses no link and lists no group's pairs exhau
    shingles per group are points of an R-tree. The summed coordinate minima of two points
    (or of a point and a box) bound the overlap from above, so most pairs and whole
    subtrees fall away. Pairs within a component are not looked at again.
-5. *Verification.* The pairs that survive are compared by their full shingle sets.
+5. *Verification.* The same bound from finer vectors, with an axis for each shingle or so,
+   leaves few pairs that are not links. These are compared by their full shingle sets.
 
 Defined cases: a null or empty text, or one without words, has no shingles and is linked
 with nothing; a text with fewer words than a shingle has its whole word sequence as its
@@ -25,6 +26,7 @@ only shingle. Repeated rows belong together like other copies. Extra columns are
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -156,8 +158,34 @@ def _keys(texts: DataFrame, size: int, bands: Bands, wanted: Filter | None = Non
     return texts.mapInArrow(run, "key long, node long")
 
 
+def fine_vector(shingles: np.ndarray) -> bytes:
+    """Numbers of shingles on at least as many axes as there are shingles, compressed."""
+    axes = _fine_axes(len(shingles))
+    counts = np.bincount((shingles & U64(axes - 1)).astype(np.int64), minlength=axes)
+    return zlib.compress(counts.astype(np.min_scalar_type(counts.max())).tobytes(), 1)
+
+
+def _fine_axes(size: int) -> int:
+    return max(AXES, 1 << (size - 1).bit_length())
+
+
+def most_common(a: bytes, size_a: int, b: bytes, size_b: int) -> int:
+    """The most shingles that two sets can share by their fine vectors.
+
+    Axes are the low bits of a shingle, so a longer vector is folded to the length of the
+    shorter one.
+    """
+    vectors = []
+    for packed, size in ((a, size_a), (b, size_b)):
+        raw = zlib.decompress(packed)
+        vectors.append(np.frombuffer(raw, f"u{len(raw) // _fine_axes(size)}"))
+    axes = min(map(len, vectors))
+    return int(np.minimum(*(v.reshape(-1, axes).sum(axis=0, dtype=np.int64) for v in vectors)).sum())
+
+
 def _points(texts: DataFrame, size: int, wanted: DataFrame, sets: bool) -> DataFrame:
-    """``(node, size, values)`` of the ``wanted (node)``: their count vectors, or their shingle ``sets``.
+    """``(node, size, values)`` of the ``wanted (node)``: their shingle ``sets``, or else their
+    count vectors, with the ``fine`` ones beside them.
 
     Only wanted rows leave the tasks, so sets are moved for the few nodes that need them.
     """
@@ -172,13 +200,16 @@ def _points(texts: DataFrame, size: int, wanted: DataFrame, sets: bool) -> DataF
                     continue
                 sizes, values = all_sizes[chosen], shingles[np.repeat(chosen, all_sizes)]
                 offsets = np.concatenate([[0], np.cumsum(sizes)])
+                fine = []
                 if not sets:
+                    fine = [pa.array([fine_vector(values[i:j]) for i, j in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())]
                     axis = (values & U64(AXES - 1)).astype(np.int64) + AXES * np.repeat(np.arange(len(sizes)), sizes)
                     values, offsets = np.bincount(axis, minlength=AXES * len(sizes)), AXES * np.arange(len(sizes) + 1)
-                yield pa.record_batch([_longs(node[chosen]), _longs(sizes), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), _longs(values))],
-                                      names=["node", "size", "values"])
+                lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), _longs(values))
+                yield pa.record_batch([_longs(node[chosen]), _longs(sizes), lists, *fine], names=names)
 
-    found = texts.mapInArrow(run, "node long, size long, values array<long>")
+    names = ["node", "size", "values"] + ([] if sets else ["fine"])
+    found = texts.mapInArrow(run, "node long, size long, values array<long>" + ("" if sets else ", fine binary"))
     return written(found.join(growing(wanted), "node", "left_semi").dropDuplicates(["node"]), "points")
 
 
@@ -196,9 +227,24 @@ def _possible(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     return pairs.where(_similar(minima, F.col("size_a") + F.col("size_b"), percent)).select("a", "b")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _likely(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that may be similar by their fine vectors."""
+    for side in "ab":
+        pairs = pairs.join(growing(points.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"),
+                                                 F.col("fine").alias(f"fine_{side}"))), side)
+
+    def run(batches):
+        for batch in batches:
+            sizes = [batch[f"size_{side}"].to_pylist() for side in "ab"]
+            rows = zip(batch["fine_a"], sizes[0], batch["fine_b"], sizes[1], strict=True)
+            near = [most_common(x.as_py(), n, y.as_py(), m) * (100 + percent) >= (n + m) * percent for x, n, y, m in rows]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+    return pairs.mapInArrow(run, "a long, b long")
+
+
+def _verified(pairs: DataFrame, points: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` that are similar by their whole sets."""
-    pairs = written(pairs, "pairs")
+    pairs = written(_likely(written(pairs, "pairs"), points, percent), "likely")
     if pairs.isEmpty():
         return pairs
     nodes = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "wanted")
@@ -328,10 +374,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column:
     points = _points(texts, size, wanted, sets=False)
     stars = (members.select("node", F.explode(F.array("low", "high")).alias("b")).where("node != b")
              .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
-    links = _verified(_possible(stars, points, percent), texts, size, percent)
+    links = _verified(_possible(stars, points, percent), points, texts, size, percent)
     components = written(connected_components(links), "components")
     rest = _search_blocks(_open_blocks(members, components, points), percent).distinct()
-    more = _verified(rest, texts, size, percent)
+    more = _verified(rest, points, texts, size, percent)
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
     labelled = written(nodes.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("least"))

@@ -280,3 +280,14 @@ def test_words_never_cross_rows():
     texts = ["ab cd", None, "", "ab", "cd x"]
     hashes, ends = words(*utf8(pa.array(texts)))
     assert np.diff(ends).tolist() == [2, 0, 0, 1, 2] and hashes[0] == hashes[2] and hashes[1] == hashes[3]
+
+
+def test_fine_vectors_never_bound_below_the_overlap():
+    rng = np.random.default_rng(5)
+    for n, m, shared in [(1, 1, 1), (1, 300, 0), (130, 128, 100), (5000, 4000, 3900), (70_000, 66_000, 5)]:
+        both = np.unique(rng.integers(0, 2**63, n + m, dtype=np.uint64))
+        a, b = both[:n], both[n - shared:n - shared + m]
+        most = shingle_join.most_common(shingle_join.fine_vector(a), len(a), shingle_join.fine_vector(b), len(b))
+        assert len(np.intersect1d(a, b)) <= most <= min(n, m)
+    same = np.full(300, 7, np.uint64)  # more than a byte holds on one axis
+    assert shingle_join.most_common(shingle_join.fine_vector(same), 300, shingle_join.fine_vector(same), 300) == 300
