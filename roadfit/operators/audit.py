@@ -2,8 +2,8 @@
 
 Duplicate checks are grouped aggregates, partially aggregated map-side, so a key holding
 a third of the table costs one combined row per task rather than one task holding the
-group. Distinct counts treat nulls in keys as one value by counting ``struct(...)``
-values, which are never null themselves.
+group. Nulls in keys count as one value. Full rows are compared by a SHA-256 digest, so a
+shuffle moves keys and digests and never whole rows.
 """
 
 from __future__ import annotations
@@ -16,13 +16,25 @@ def _key(cols: list[str]) -> Column:
     return F.struct(*[F.col(f"`{c}`") for c in cols])
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A digest that is equal for rows that are equal in every column, nulls included.
+
+    Adding 0.0 makes the two zeros of a float column equal, as grouping does.
+    """
+    cols = [(F.col(f"`{c}`") + F.lit(0.0) if t in ("double", "float") else F.col(f"`{c}`")).alias(c) for c, t in df.dtypes]
+    text = F.to_json(F.struct(*cols), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return F.unhex(F.sha2(text, 256))
+
+
 def key_profile(df: DataFrame, keys: list[str], source: str) -> DataFrame:
     """Long rows ``(source, check, value)``: rows, distinct_keys, surplus_keys, surplus_rows.
 
     Nulls in keys count as one value; full rows compare nulls as equal.
     """
-    one = df.agg(F.count("*").alias("rows"), F.count_distinct(_key(keys)).alias("distinct_keys"),
-                 F.count_distinct(_key(df.columns)).alias("distinct_rows"))
+    versions = df.select(_key(keys).alias("k"), row_digest(df).alias("d")).groupBy("k", "d").agg(F.count("*").alias("n"))
+    per_key = versions.groupBy("k").agg(F.sum("n").alias("n"), F.count("*").alias("versions"))
+    one = per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count("*").alias("distinct_keys"),
+                      F.coalesce(F.sum("versions"), F.lit(0)).alias("distinct_rows"))
     checks = [("rows", F.col("rows")), ("distinct_keys", F.col("distinct_keys")),
               ("surplus_keys", F.col("rows") - F.col("distinct_keys")),
               ("surplus_rows", F.col("rows") - F.col("distinct_rows"))]
@@ -43,7 +55,8 @@ def metric_rows(one: DataFrame, source: str, checks: list[tuple[str, Column]]) -
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys occurring more than once: rows, distinct full rows, and whether all copies are identical."""
-    per = df.groupBy(key).agg(F.count("*").alias("rows"), F.count_distinct(_key(df.columns)).alias("distinct_rows"))
+    versions = df.select(key, row_digest(df).alias("__d")).groupBy(key, "__d").agg(F.count("*").alias("n"))
+    per = versions.groupBy(key).agg(F.sum("n").alias("rows"), F.count("*").alias("distinct_rows"))
     return per.where(F.col("rows") > 1).select(
         key, F.col("rows").cast("long"), F.col("distinct_rows").cast("long"),
         (F.col("distinct_rows") == 1).alias("identical"))
@@ -51,7 +64,7 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 
 def duplicate_rows(df: DataFrame, show: list[str]) -> DataFrame:
     """Distinct full rows occurring more than once, with ``show`` columns, copies and surplus."""
-    per = df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
+    per = df.select(*show, row_digest(df).alias("__d")).groupBy(*show, "__d").agg(F.count("*").alias("copies"))
     return per.where(F.col("copies") > 1).select(
         *show, F.col("copies").cast("long"), (F.col("copies") - 1).cast("long").alias("surplus"))
 

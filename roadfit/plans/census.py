@@ -104,6 +104,28 @@ def recall_by_route(spark: SparkSession, source_dir: str, study: st.Study = st.D
                       pct(F.col("benchmark_n") - F.col("matched_n"), F.col("benchmark_n")).alias("pct_missing"))
 
 
+def recall_by_hour(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
+    """Event recall per census hour of day, to show whether the national dataset misses
+    night crashes more often. All 24 hours are listed; the row with a null hour holds the
+    crashes whose hour is unknown."""
+    hour = F.when(F.col("hour").between(0, 23), F.col("hour")).cast("int")
+    matched = F.coalesce(F.col("nearest_m") <= study.match_radius_m, F.lit(False))
+    per = _matches(spark, source_dir, study).select(hour.alias("hour"), F.lit(1).alias("n"), matched.cast("int").alias("k"))
+    listed = spark.range(25).select(F.when(F.col("id") < 24, F.col("id")).cast("int").alias("hour"), F.lit(0).alias("n"),
+                                    F.lit(0).alias("k"))
+    both = per.unionByName(listed).groupBy("hour").agg(F.sum("n").alias("benchmark_n"), F.sum("k").alias("matched_n"))
+    unmatched = F.col("benchmark_n") - F.col("matched_n")
+    return both.select("hour", "benchmark_n", "matched_n", unmatched.alias("unmatched_n"),
+                       pct(unmatched, F.col("benchmark_n")).alias("pct_missing"))
+
+
+def fatal_roadways(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
+    """Fatal census crashes and deaths inside the city per roadway as the census names it
+    (null is a group), to show where fatal crashes concentrate."""
+    return st.city_census(spark, source_dir, study).groupBy(F.col("roadway").alias("roadway")).agg(
+        F.count("*").alias("crashes"), F.sum("fatalities").cast("long").alias("deaths"))
+
+
 def recall_thresholds(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT,
                       thresholds_m: tuple[float, ...] = (100.0, 250.0, 500.0)) -> DataFrame:
     """Recall of in-city census crashes at several match distances from one same-day match:

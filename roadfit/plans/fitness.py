@@ -167,6 +167,20 @@ def share_bias(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAUL
         ratio_half_up(num, den, scale=1, digits=2).alias("ratio"))
 
 
+def coverage_by_road_class(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
+    """In-city crashes of both sources per functional class of the nearest centerline, and the
+    national dataset's coverage of each class. Every class of the street layer is listed."""
+    pieces = st.street_pieces(spark, source_dir, attrs=["class"])
+    near = spatial.nearest_segment(_window_points(spark, source_dir, study), pieces, payload=["class"])
+    counts = near.groupBy("class").agg(F.count_if(F.col("source") == "benchmark").alias("b"),
+                                       F.count_if(F.col("source") == "candidate").alias("c"))
+    classes = st.streets(spark, source_dir).where(F.col("coordinates").isNotNull()).select("class").distinct()
+    full = classes.join(counts, classes["class"].eqNullSafe(counts["class"]), "left").select(
+        classes["class"].alias("road_class"), F.coalesce("b", F.lit(0)).alias("benchmark_n"),
+        F.coalesce("c", F.lit(0)).alias("candidate_n"))
+    return full.select("*", pct("candidate_n", "benchmark_n").alias("coverage_pct"))
+
+
 def map_layers(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
     """The tables behind the comparison maps, stacked with a ``layer`` tag:
 
@@ -239,7 +253,8 @@ def headline_figures(spark: SparkSession, source_dir: str, study: st.Study = st.
         fe = nz.filter_error(spark, source_dir, study)
         rec = cz.event_recall(spark, source_dir, study)
         jur = rz.jurisdiction_split(spark, source_dir, study).where(F.col("jclass") == "tdot")
-        bias = share_bias(spark, source_dir, study).where(F.col("jclass") == "tdot")
+        shares = share_bias(spark, source_dir, study)
+        bias, city = (shares.where(F.col("jclass") == c) for c in ("tdot", "city"))
         rate = rate_ratio(spark, source_dir, study)
         burden = nz.agency_burden(spark, source_dir, study)
     one = [
@@ -255,7 +270,7 @@ def headline_figures(spark: SparkSession, source_dir: str, study: st.Study = st.
         _metric(rec, "recall_pct_missing", F.first("pct_missing")),
         _metric(jur, "benchmark_state_share_pct", F.first("pct")),
         _metric(bias, "candidate_state_share_pct", F.first("candidate_pct")),
-        _metric(bias, "state_share_understatement", F.first("ratio")),
+        _metric(city, "city_share_understatement", F.first("ratio")),
         _metric(rate, "benchmark_to_candidate_rate", F.first("ratio")),
         _metric(burden, "in_city_events_n", F.first("total")),
         _metric(burden.where(F.col("agency") == TDOT_COMBINED), "state_agency_share_pct", F.first("pct")),
@@ -294,6 +309,7 @@ def verify_published_figures(spark: SparkSession, source_dir: str, study: st.Stu
         jur = rz.jurisdiction_split(spark, source_dir, study)
         bias = share_bias(spark, source_dir, study)
         city_silver = st.city_silver(spark, source_dir)
+        city_census = st.city_census(spark, source_dir, study)
         per_feature = rz.contains_join(spark, source_dir)
         tagged = nz.tag_within(spark, source_dir, study)
         city_ev = st.city_events(spark, source_dir, study)
@@ -303,8 +319,6 @@ def verify_published_figures(spark: SparkSession, source_dir: str, study: st.Stu
         agree = cz.source_agreement(spark, source_dir, study).where(F.col("year").isNotNull())
 
     pairs = [
-        ("coverage_missing", _metric(cov, "", F.first("missing")),
-         _metric(cov, "", F.first(F.col("benchmark_n") - F.col("candidate_n"))), 0.0),
         ("coverage_benchmark_in_city", _metric(cov, "", F.first("benchmark_n")),
          _metric(city_silver.where(F.col("crash_year").between(study.first_year, study.last_year)), "",
                  F.count("*")), 0.0),
@@ -312,12 +326,8 @@ def verify_published_figures(spark: SparkSession, source_dir: str, study: st.Stu
          _metric(city_silver, "", F.count("*")), 0.0),
         ("containment_national_two_paths", _metric(tagged, "", F.count_if("in_city")),
          _metric(city_ev, "", F.count("*")), 0.0),
-        ("filter_error_identity", _metric(fe, "", F.first(F.col("agree_n") + F.col("wrong_n"))),
-         _metric(fe, "", F.first("name_n")), 0.0),
-        ("recall_identity", _metric(rec, "", F.first(F.col("matched_n") + F.col("unmatched_n"))),
-         _metric(rec, "", F.first("benchmark_n")), 0.0),
-        ("jurisdiction_classes_total", _metric(jur.where(F.col("jclass") != "tdot"), "", F.sum("n")),
-         _metric(jur, "", F.first("total")), 0.0),
+        ("polygon_filter_in_city", _metric(fe, "", F.first("polygon_n")), _metric(city_ev, "", F.count("*")), 0.0),
+        ("recall_benchmark_in_city", _metric(rec, "", F.first("benchmark_n")), _metric(city_census, "", F.count("*")), 0.0),
         ("bias_benchmark_tdot_pct_two_joins", _metric(bias.where(F.col("jclass") == "tdot"), "",
                                                       F.first("benchmark_pct")),
          _metric(jur.where(F.col("jclass") == "tdot"), "", F.first("pct")), 0.0),

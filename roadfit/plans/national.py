@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadfit.functions.numbers import pct, ratio_half_up, true_text
@@ -265,6 +265,36 @@ def agency_road_ranking(spark: SparkSession, source_dir: str, study: st.Study =
     return ranked.select("kind", "rank", "seg_name", "crashes", "serious")
 
 
+def state_road_report(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
+    """In-city events on state-maintained roads by year, road, daylight, weather and road
+    feature, with how serious they were.
+
+    One row per ``(section, item, route_stat)``; ``route_stat`` is set for roads only. Null
+    items are groups of their own. An event counts once in each section but for road
+    features, where it counts under each one it has; all four features are listed.
+    """
+    features = ("junction", "crossing", "traffic_signal", "stop")
+
+    def entry(section: str, item: Column, route: Column | None = None) -> Column:
+        route = F.lit(None) if route is None else route
+        return F.struct(F.lit(section).alias("section"), item.cast("string").alias("item"), route.cast("string").alias("route_stat"))
+
+    always = F.array(entry("year", F.year(parse_wall_time("start_time"))), entry("road", F.col("seg_name"), F.col("route_stat")),
+                     entry("daylight", F.col("sunrise_sunset")), entry("weather", F.col("weather_condition")))
+    present = F.array_compact(F.array(*[F.when(true_text(f), entry("feature", F.lit(f))) for f in features]))
+    rows = (st.in_city_classified(spark, source_dir, study).where(F.col("agency").isin(TDOT_INTERSTATE, TDOT_STATE_ROUTE))
+            .select("severity", F.lit(1).alias("n"), F.explode(F.concat(always, present)).alias("e"))
+            .select("e.*", "severity", "n"))
+    listed = spark.createDataFrame([("feature", f, None, None, 0) for f in features],
+                                   "section string, item string, route_stat string, severity int, n int")
+    per = rows.unionByName(listed).groupBy("section", "item", "route_stat").agg(
+        F.sum("n").alias("crashes"), F.count_if(F.col("severity") >= study.serious_severity).alias("serious"),
+        F.coalesce(F.sum("severity"), F.lit(0)).alias("total"), F.count("severity").alias("rated"))
+    return per.select("section", "item", "route_stat", "crashes", "serious",
+                      ratio_half_up("total", "rated", scale=1, digits=2).alias("mean_severity"),
+                      pct("serious", "crashes").alias("serious_pct"))
+
+
 def snap_distance_summary(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
     """n, exact median, mean and max of the non-null name-aware snap distances."""
     dists = st.classified_events(spark, source_dir, study).select("dist_ft").where(F.col("dist_ft").isNotNull())

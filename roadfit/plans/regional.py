@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadfit.functions.numbers import flag_set, pct
 from roadfit.operators import audit, conform, spatial, summaries
-from roadfit.operators.classify import JURISDICTION_CLASSES, TDOT_CLASSES, jurisdiction_class
+from roadfit.operators.classify import JURISDICTION_CLASSES, TDOT_CLASSES, jurisdiction_class, recode
 from roadfit.plans import study as st
 from roadfit.session import fresh_dir, source_tag, write_mode
 from roadfit.sources import files, pages
@@ -185,6 +185,26 @@ def top_k_share(spark: SparkSession, source_dir: str, k: int = 12) -> DataFrame:
     return ranked.select("rank", "manner_of_collision", "crashes", "pct")
 
 
+#: Readable labels of collision manners; other manners keep their own text.
+MANNER_LABELS = {
+    "Not Collision with Motor Vehicle": "Not a collision with another vehicle",
+    "Sideswipe - Same Direction": "Sideswipe, same direction",
+    "Sideswipe - Opposite Direction": "Sideswipe, opposite direction",
+    "Head On": "Head on",
+}
+
+
+def manner_figure(spark: SparkSession, source_dir: str, k: int = 7, hidden: tuple[str, ...] = ("Unknown",)) -> DataFrame:
+    """The ``k`` most frequent collision manners of in-city crashes under readable labels.
+    ``hidden`` manners take no rank but stay in the denominator of the shares."""
+    rows = st.city_silver(spark, source_dir).where(F.col("manner_of_collision").isNotNull())
+    counts = rows.groupBy("manner_of_collision").agg(F.count("*").alias("crashes"))
+    shown = summaries.share_of_total(counts, "crashes", "pct", total=None).where(~F.col("manner_of_collision").isin(*hidden))
+    ranked = summaries.top_k(shown, k, [F.desc("crashes"), F.asc("manner_of_collision")])
+    return recode(ranked, "manner_of_collision", MANNER_LABELS).select(
+        "rank", F.col("manner_of_collision").alias("label"), "crashes", "pct")
+
+
 MEASURES = ("fatalities", "non_motorists", "truck_involved", "serious_injuries", "pedestrian", "bicycle")
 
 
