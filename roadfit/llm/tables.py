@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from roadfit.session import output_dir
 
+#: Whether Spark removes a query's shuffle files as soon as the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
@@ -32,7 +35,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
     Later steps then neither recompute it nor depend on the executors that made it, and
     Spark knows its real size when it plans joins. Each call writes a folder of its own.
+    Nothing reads the shuffle files of the query again, so they go when the table is
+    complete; otherwise a job with many steps holds those of all steps at once.
     """
-    path = output_dir(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = output_dir(spark, "llm", f"{name}-{uuid.uuid4().hex}")
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
