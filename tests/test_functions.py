@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from roadfit.functions.geo import TENNESSEE_FT, US_SURVEY_FOOT_M, equirect_distance_m, to_state_plane
+from roadfit.functions.geo import TENNESSEE_FT, US_SURVEY_FOOT_M, LambertConic, equirect_distance_m, to_state_plane
 from roadfit.functions.numbers import count_or_zero, flag_01, pct, to_int, true_text
 from roadfit.functions.text import snake_name, street_key, strip_text, upper_name
 from roadfit.functions.timecols import date_from_parts, from_epoch_ms, parse_date, parse_wall_time
@@ -79,6 +79,17 @@ def test_projection_origin_and_scale(spark):
     assert n == pytest.approx(math.sin(math.radians(35.8333)), abs=0.002)
 
 
+def test_projection_meets_a_published_worked_example(spark):
+    """Snyder, Map Projections: A Working Manual (1987), Lambert conformal conic on the
+    Clarke 1866 ellipsoid: 35° N 75° W lies at 1,894,410.9 m, 1,564,649.5 m."""
+    conic = LambertConic(a=6378206.4, inv_f=294.978698, lat1=33.0, lat2=45.0, lat0=23.0, lon0=-96.0,
+                         false_easting_m=0.0, false_northing_m=0.0, unit_m=1.0)
+    x, y = to_state_plane("lon", "lat", conic)
+    got = spark.createDataFrame([(-75.0, 35.0)], "lon double, lat double").select(x.alias("x"), y.alias("y")).first()
+    assert got["x"] == pytest.approx(1894410.9, abs=0.5)
+    assert got["y"] == pytest.approx(1564649.5, abs=0.5)
+
+
 def test_equirectangular_metres(spark):
     df = spark.createDataFrame([(-87.0, 36.0, -87.0, 36.001), (-87.001, 36.0, -87.0, 36.0)],
                                "lon double, lat double, rlon double, rlat double")
