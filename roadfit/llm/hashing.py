@@ -35,6 +35,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _BYTE = mix(np.arange(1, 257, dtype=U64) * U64(0x9E3779B97F4A7C15))
 _STEP = U64(0x5851F42D4C957F2D)
+_BACK = U64(pow(int(_STEP), -1, 1 << 64))
 _PLACE = mix(np.arange(1, 65, dtype=U64) * U64(0xD1342543DE82EF95)) | U64(1)
 
 
@@ -87,6 +88,16 @@ def combined(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(values * powers[place], first) + lengths.astype(U64))
 
 
+def spans(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A hash of ``values[first:last]`` for each pair of places; the runs may overlap."""
+    powers = np.ones((2, len(values) + 1), U64)  # of STEP and of its inverse
+    powers[:, 1:] = np.array([[_STEP], [_BACK]])
+    np.multiply.accumulate(powers, axis=1, out=powers)
+    sums = np.zeros(len(values) + 1, U64)
+    np.cumsum(values * powers[0, :-1], out=sums[1:])
+    return mix((sums[last] - sums[first]) * powers[1, first] + (last - first).astype(U64))
+
+
 def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACES,
           fold: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of consecutive rows, and the word offsets of the rows. ``fold``

@@ -2,15 +2,15 @@
 
 A text is cut into sentences: after a full stop, an exclamation or question mark and at a
 line break. From its 16th word on, a sentence is also cut after words chosen by their hash,
-so a passage inside a long sentence is cut alike whatever comes before it. Every run of two consecutive sentences is
-hashed, the hashes of all texts are joined, and the first occurrence of a run stays, in the
-order of ids and places. A sentence goes if it lies in any run that is not the first. So a
-passage found in many documents is left in one of them, whatever surrounds it.
-
-Runs of fewer than ten words repeat by chance and are ignored.
-
-Defined cases: a null text stays null, and a text with fewer than two sentences is never
-changed. Rows with a null id are compared with nothing and stay as they are. Rows that
+so a passage inside a long sentence is cut alike whatever comes before it. At each sentence
+starts a run: two sentences, and as many more as it takes to hold ten words, since fewer
+words repeat by chance. Runs are hashed, the hashes of all texts are joined, and the first
+occurrence of a run stays, in the order of ids and places. A sentence goes if it lies in any
+run that is not the first. So a passage found in many documents is left in one of them,
+whatever surrounds it.
+
+Defined cases: a null text stays null, and a text with fewer than two sentences or ten words
+is never changed. Rows with a null id are compared with nothing and stay as they are. Rows that
 share an id and a text count as one and keep the same passages.
 """
 
@@ -22,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadfit.llm.hashing import _BYTE, LOWER, SPACES, U64, combined, mix, pieces, utf8, word_spans
+from roadfit.llm.hashing import _BYTE, LOWER, SPACES, U64, combined, pieces, spans, utf8, word_spans
 from roadfit.llm.shingle_join import Filter
 from roadfit.llm.tables import read_table, written
 
-RUN = 2
-LEAST_WORDS = 10
+#: Sentences and words that a run holds at least.
+LEAST_SENTENCES, LEAST_WORDS = 2, 10
 #: Words of a sentence before it may be cut, and the share of words that cut it from there, as 1 in so many.
 LONG, EVERY = 16, U64(8)
 ENDS = np.zeros(256, bool)
@@ -38,14 +38,14 @@ def sentence_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     """Sentences and runs of consecutive rows.
 
     Gives the byte at which each sentence starts, counted from the first row's start, the
-    sentence offsets of the rows, the hash of the run that starts at each sentence, and
-    whether there is such a run.
+    sentence offsets of the rows, the hash of the run that starts at each sentence, and the
+    sentence before which it ends, or 0 where the row ends too early for a run.
     """
     part = data[offsets[0]:offsets[-1]]
     starts, lengths, counts = word_spans(data, offsets)
     n = len(starts)
     if not n:
-        return starts, counts, np.zeros(0, U64), np.zeros(0, bool)
+        return starts, counts, np.zeros(0, U64), np.zeros(0, np.int64)
     hashes = combined(_BYTE[LOWER[part[~SPACES[part]]]], lengths)
     lines = np.concatenate([[0], np.cumsum(part == 10)])
     new = np.ones(n, bool)
@@ -55,14 +55,13 @@ def sentence_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     since = np.arange(n) - np.repeat(first, np.diff(first, append=n))
     new[1:] |= (since[1:] >= LONG) & (hashes[:-1] % EVERY == 0)
     first = np.flatnonzero(new)
-    sizes = np.diff(first, append=n)
-    sentences = combined(hashes, sizes)
-    ends = np.searchsorted(first, counts)
-    row = np.repeat(np.arange(len(counts) - 1), np.diff(ends))
-    run, there = np.zeros(len(first), U64), np.zeros(len(first), bool)
-    run[:-1] = mix(sentences[:-1] * U64(3) + sentences[1:])
-    there[:-1] = (row[1:] == row[:-1]) & (sizes[1:] + sizes[:-1] >= LEAST_WORDS)
-    return starts[first], ends, run, there
+    ends, bounds = np.searchsorted(first, counts), np.append(first, n)
+    until = np.maximum(np.searchsorted(bounds, first + LEAST_WORDS), np.arange(len(first)) + LEAST_SENTENCES)
+    until[until > np.repeat(ends[1:], np.diff(ends))] = 0
+    there = np.flatnonzero(until)
+    run = np.zeros(len(first), U64)
+    run[there] = spans(hashes, first[there], bounds[until[there]])
+    return starts[first], ends, run, until
 
 
 def _runs(texts: DataFrame, wanted: Filter | None = None) -> DataFrame:
@@ -72,8 +71,8 @@ def _runs(texts: DataFrame, wanted: Filter | None = None) -> DataFrame:
             data, offsets = utf8(batch.column(1))
             ids = batch.column(0).to_numpy()
             for a, b in pieces(offsets):
-                _, ends, run, there = sentence_runs(data, offsets[a:b + 1])
-                hit = np.flatnonzero(there & wanted(run) if wanted else there)
+                _, ends, run, until = sentence_runs(data, offsets[a:b + 1])
+                hit = np.flatnonzero((until > 0) & wanted(run) if wanted else until)
                 row = np.searchsorted(ends, hit, "right") - 1
                 yield pa.record_batch([pa.array(run[hit].view(np.int64)), pa.array(ids[a + row]), pa.array((hit - ends[row]).astype(np.int32))],
                                       names=["run", "doc_id", "place"])
@@ -97,15 +96,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             data, offsets = utf8(batch.column(1))
             texts, totals, removed = batch.column(1).to_pylist(), [], []
             for a, b in pieces(offsets):
-                starts, ends, run, _ = sentence_runs(data, offsets[a:b + 1])
+                starts, ends, run, until = sentence_runs(data, offsets[a:b + 1])
                 totals += np.diff(ends).tolist()
                 for i in range(a, b):
                     first, n = ends[i - a], ends[i - a + 1] - ends[i - a]
-                    gone = np.zeros(n + RUN, bool)
+                    gone = np.zeros(n, bool)
                     for place, found in zip(batch.column(2)[i].as_py() or (), batch.column(3)[i].as_py() or (), strict=True):
                         if place < n and run[first + place].view(np.int64) == found:
-                            gone[place:place + RUN] = True
-                    removed.append(int(gone[:n].sum()))
+                            gone[place:until[first + place] - first] = True
+                    removed.append(int(gone.sum()))
                     if removed[-1]:
                         text = data[offsets[i]:offsets[i + 1]].tobytes()
                         cuts = [0, *(starts[first + 1:first + n] - (offsets[i] - offsets[a])).tolist(), len(text)]

@@ -199,6 +199,22 @@ def test_repeated_passage_stays_once(spark):
     assert own[3] in cleaned[3].text and len(cleaned[3].text.replace(own[3], "").split()) < 20
 
 
+def _left_of(spark, passage: str, before: str = "", after: str = "") -> str:
+    """What a second document keeps of ``passage``, which ends a first one."""
+    rows = [(1, f"{' '.join(_words(70, 30))} {passage}"), (2, f"{before} {passage} {after}")]
+    cleaned = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    first, second = (r.text for r in sorted(cleaned.collect()))
+    assert first == rows[0][1]
+    return second
+
+
+@pytest.mark.parametrize("size", [1, 4])
+def test_repeated_short_sentences_go(spark, size):
+    words = _words(71, 60)
+    passage = " ".join(w + "." * ((i + 1) % size == 0) for i, w in enumerate(words))
+    assert len(_left_of(spark, passage).split()) < 10
+
+
 def _accuracy(rows, truth: dict[int, object], column: str) -> float:
     held = [r for r in rows if r.held_out]
     return sum(r[column] == truth[r.doc_id] for r in held) / len(held)
