@@ -1,8 +1,9 @@
 """Removal of passages that repeat, by hashing runs of consecutive sentences.
 
 A text is cut into sentences: after a full stop, an exclamation or question mark and at a
-line break. From its 16th word on, a sentence is also cut after words chosen by their hash,
-so a passage inside a long sentence is cut alike whatever comes before it. At each sentence
+line break. A sentence of ten words or more is also cut before the word with the least hash
+of every ten consecutive ones, so a passage inside a long sentence is cut alike whatever
+surrounds it, and any 48 words in a row hold a whole run. At each sentence, or part of one,
 starts a run: two sentences, and as many more as it takes to hold ten words, since fewer
 words repeat by chance. Runs are hashed, the hashes of all texts are joined, and the first
 occurrence of a run stays, in the order of ids and places. A sentence goes if it lies in any
@@ -28,8 +29,8 @@ from roadfit.llm.tables import read_table, written
 
 #: Sentences and words that a run holds at least.
 LEAST_SENTENCES, LEAST_WORDS = 2, 10
-#: Words of a sentence before it may be cut, and the share of words that cut it from there, as 1 in so many.
-LONG, EVERY = 16, U64(8)
+#: Consecutive words of a sentence of which one starts a new part, and the steps that double a window up to it.
+WINDOW, STEPS = 10, (1, 2, 4, 2)
 ENDS = np.zeros(256, bool)
 ENDS[[*b".!?"]] = True
 
@@ -51,9 +52,12 @@ def sentence_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     new = np.ones(n, bool)
     new[1:] = ENDS[part[starts[:-1] + lengths[:-1] - 1]] | (lines[starts[1:]] > lines[starts[:-1]])
     new[counts[:-1][counts[:-1] < n]] = True
-    first = np.flatnonzero(new)
-    since = np.arange(n) - np.repeat(first, np.diff(first, append=n))
-    new[1:] |= (since[1:] >= LONG) & (hashes[:-1] % EVERY == 0)
+    least = hashes >> U64(32) << U64(32) | np.arange(n, dtype=U64)  # with its place, so the first of equal words counts
+    for step in STEPS:
+        least = np.minimum(least[:-step], least[step:])
+    sentence = np.cumsum(new)
+    inside = sentence[:1 - WINDOW] == sentence[WINDOW - 1:]
+    new[(least[inside] & U64(0xFFFFFFFF)).astype(np.int64)] = True
     first = np.flatnonzero(new)
     ends, bounds = np.searchsorted(first, counts), np.append(first, n)
     until = np.maximum(np.searchsorted(bounds, first + LEAST_WORDS), np.arange(len(first)) + LEAST_SENTENCES)

@@ -215,6 +215,16 @@ def test_repeated_short_sentences_go(spark, size):
     assert len(_left_of(spark, passage).split()) < 10
 
 
+def test_fifty_words_always_hold_a_run():
+    from roadfit.llm.hashing import utf8
+    for i in range(300):
+        passage = " ".join(_words(1000 + i, 50))
+        texts = [" ".join([*_words(2000 + i, i % 37), passage, *_words(3000 + i, i % 11)]), " ".join([*_words(4000 + i, i % 23), passage])]
+        _, ends, run, until = repeated_passages.sentence_runs(*utf8(pa.array(texts)))
+        a, b = (set(run[s:e][until[s:e] > 0].tolist()) for s, e in itertools.pairwise(ends))
+        assert a & b
+
+
 def _accuracy(rows, truth: dict[int, object], column: str) -> float:
     held = [r for r in rows if r.held_out]
     return sum(r[column] == truth[r.doc_id] for r in held) / len(held)
