@@ -3,7 +3,7 @@
 Each stage takes all documents that the one before it has kept and is written before the
 next one reads it, so a lost executor or a restart costs one stage at most. All stages but
 the last return the columns of ``documents``; the last returns the pieces of the packed
-sequences.
+sequences with their token ids.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Lay the documents' tokens into sequences of equal length."""
-    return packing.pack(docs)
+    return packing.pack(docs, with_ids=True)
 
 
 STAGES = [

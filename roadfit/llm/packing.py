@@ -18,8 +18,6 @@ its own. Repeated rows are packed once each. An empty table gives no pieces.
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -72,15 +70,15 @@ def token_streams(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     return texts.mapInArrow(run, "part int, before long, doc_id long, source string, n long, ids binary")
 
 
-def _cut(streams: DataFrame, with_ids: bool) -> DataFrame:
+def _cut(streams: DataFrame) -> DataFrame:
     """Pieces of documents, cut where a quantum ends and, in a source's last tokens, where a sequence ends."""
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "source", "turn", "within", "ids"]
+    names = ["doc_id", "start", "length", "doc_tokens", "source", "turn", "within", "ids"]
 
     def run(batches):
         for rows in (batch.slice(i, CUT_ROWS) for batch in batches for i in range(0, len(batch), CUT_ROWS)):
             out = {name: [] for name in names}
             for row in rows.to_pylist():
-                ids = np.frombuffer(row["ids"], f"<u{len(row['ids']) // row['n']}").astype("<u4")
+                ids, width = row["ids"], len(row["ids"]) // row["n"]
                 at, end, full = row["at"], row["at"] + row["n"], row["turns"] * QUANTUM
                 while at < end:
                     if at < full:
@@ -89,23 +87,22 @@ def _cut(streams: DataFrame, with_ids: bool) -> DataFrame:
                         turn, within = None, row["tail"] + at - full
                         room = LENGTH - within % LENGTH
                     length, start = min(room, end - at), at - row["at"]
-                    piece = ids[start:start + length].tobytes()
-                    values = (row["doc_id"], start, length, zlib.crc32(piece), row["n"], row["source"], turn, within, piece if with_ids else None)
+                    values = (row["doc_id"], start, length, row["n"], row["source"], turn, within, ids[start * width:(start + length) * width])
                     for name, value in zip(names, values, strict=True):
                         out[name].append(value)
                     at += length
             types = dict.fromkeys(names, pa.int64()) | {"source": pa.string(), "ids": pa.binary()}
             yield pa.record_batch([pa.array(out[name], types[name]) for name in names], names=names)
 
-    return streams.mapInArrow(run, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, source string, turn long, "
-                                   "within long, ids binary")
+    return streams.mapInArrow(run, "doc_id long, start long, length long, doc_tokens long, source string, turn long, within long, ids binary")
 
 
 def pack(docs: DataFrame, ranks_path: str | None = None, with_ids: bool = False) -> DataFrame:
     """Pieces of all documents with their sequence and their place in it.
 
     ``(doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, source)``, and with
-    ``with_ids`` each piece's ids as little-endian 32-bit integers.
+    ``with_ids`` each piece's ids as little-endian 32-bit integers. The ids move to their
+    sequences either way, and the checksums are taken there.
     """
     streams = written(token_streams(docs, ranks_path), "tokens")
     parts = streams.groupBy("part", "source").agg(F.sum("n").alias("n"))
@@ -120,7 +117,7 @@ def pack(docs: DataFrame, ranks_path: str | None = None, with_ids: bool = False)
                      .select(F.col("part").alias("p"), F.col("source").alias("s"), "ahead", "turns", "tail"), "places")
     placed = (streams.join(places, (F.col("part") == F.col("p")) & F.col("source").eqNullSafe(F.col("s")))
               .select("doc_id", "source", "n", "ids", (F.col("ahead") + F.col("before")).alias("at"), "turns", "tail"))
-    pieces = written(_cut(placed, with_ids), "pieces")
+    pieces = written(_cut(placed), "pieces")
 
     blocks = -(-all_turns // BLOCK_TURNS) or 1
     turns = sources.select(F.col("source").alias("s"), "turns")
@@ -132,10 +129,13 @@ def pack(docs: DataFrame, ranks_path: str | None = None, with_ids: bool = False)
     first = sizes.select("block", F.coalesce(earlier, F.lit(0)).alias("first"))
     turn = F.dense_rank().over(Window.partitionBy("block").orderBy("share", "source")) - 1
     served = served.withColumn("own", turn).join(first, "block").withColumn("position", (F.col("first") + F.col("own")) * QUANTUM + F.col("within"))
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "source", "position", *(["ids"] if with_ids else [])]
+    columns = ["doc_id", "start", "length", "doc_tokens", "source", "position", "ids"]
     packed = served.select(columns).unionByName(pieces.where("turn is null").withColumn("position", F.col("within")).select(columns))
-    return (packed.withColumn("sequence_id", F.floor(F.col("position") / LENGTH)).withColumn("offset", F.col("position") % LENGTH)
-            .drop("position"))
+    # Two-byte ids are widened only here, so that half the bytes move.
+    wide = F.unhex(F.regexp_replace(F.hex("ids"), "(....)", "$10000"))
+    packed = packed.withColumn("ids", F.when(F.octet_length("ids") == 2 * F.col("length"), wide).otherwise(F.col("ids")))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "source", *(["ids"] if with_ids else []),
+                         F.floor(F.col("position") / LENGTH).alias("sequence_id"), (F.col("position") % LENGTH).alias("offset"))
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -168,6 +168,12 @@ def test_packing_is_a_round_trip(docs):
     assert (ends.to_numpy() == np.cumsum(places.length.to_numpy()) - places.length.to_numpy()).all()
 
 
+def test_pipeline_ends_in_full_sequences(spark, docs):
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "").toPandas().sort_values(["sequence_id", "offset"])
+    tokens = [len(b"".join(ids)) // 4 for _, ids in pieces.groupby("sequence_id").ids]
+    assert len(tokens) > 1 and set(tokens[:-1]) == {packing.LENGTH} and sum(tokens) == pieces.length.sum()
+
+
 def test_edited_counts_match_a_new_count(spark):
     draw = random.Random(4)
     rows, after = [], []
