@@ -4,8 +4,9 @@ Fixed limits such as "at most 10 % symbols" suit one language and one kind of so
 each signal of a text gets its limits from the texts beside it: quantile sketches are kept
 for every language and source, and a text is rejected if a signal lies far outside the
 middle half of its group. Sketches merge, so a language's sketch is the merger of its
-sources' and stands in where a source has too few texts to judge by; the corpus as a whole
-stands in for small languages. Everything runs as built-in SQL expressions.
+sources'. The fewer texts a source has, the more its language's quantiles count beside its
+own and the wider its limits are; the corpus as a whole does the same for small languages.
+Everything runs as built-in SQL expressions.
 
 Two base rules hold everywhere: a text needs a least number of words, and at most a given
 share of them may lie in repeated 5-word windows.
@@ -27,8 +28,8 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
-#: Texts that a source or a language needs for limits of its own.
-LEAST_TEXTS = 200
+#: Texts with which a source's or a language's own quantiles count as much as the wider ones.
+EVEN_TEXTS = 10
 #: How many times the spread of the middle half a signal may lie outside it.
 REACH = 10.0
 #: The signals, and the least spread each is taken to have: in groups of nearly equal texts
@@ -100,14 +101,19 @@ def adaptive_limits(signals: DataFrame) -> DataFrame:
     as_level = lambda df, name, *keys: df.select(*keys, F.struct("n", *names).alias(name))
     levels = (as_level(by_source, "own", "lang", "source").join(as_level(by_lang, "wider", F.col("lang").alias("l")), F.col("lang").eqNullSafe(F.col("l")))
               .crossJoin(as_level(overall, "all")))
-    best = F.when(F.col("own.n") >= LEAST_TEXTS, F.col("own")).when(F.col("wider.n") >= LEAST_TEXTS, F.col("wider")).otherwise(F.col("all"))
+    trust = lambda level: F.col(f"{level}.n") / (F.col(f"{level}.n") + EVEN_TEXTS)
+
+    def quantile(name: str, q: float) -> Column:
+        whole, wider, own = (F.kll_sketch_get_quantile_double(F.col(level)[name], F.lit(q)) for level in ("all", "wider", "own"))
+        wider = whole + trust("wider") * (wider - whole)
+        return wider + trust("own") * (own - wider)
 
     def limits(name: str) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(F.col("best")[name], F.lit(q)) for q in (0.25, 0.75))
-        reach = REACH * F.greatest(high - low, F.lit(SIGNALS[name]))
+        low, high = quantile(name, 0.25), quantile(name, 0.75)
+        reach = REACH * (2 - trust("own")) * F.greatest(high - low, F.lit(SIGNALS[name]))
         return F.struct((low - reach).alias("least"), (high + reach).alias("most")).alias(name)
 
-    return levels.select("lang", "source", best.alias("best")).select("lang", "source", F.struct(*map(limits, names)).alias("limits"))
+    return levels.select("lang", "source", F.struct(*map(limits, names)).alias("limits"))
 
 
 def judged(texts: DataFrame, limits: DataFrame) -> DataFrame:

@@ -136,6 +136,13 @@ def test_limits_follow_the_group(spark):
     assert kept == set(range(1, 600))
 
 
+@pytest.mark.parametrize("n", [50, 199])
+def test_small_sources_keep_their_own_style(spark, n):
+    # Made-up sources: a few texts of "code" beside many of "news".
+    rows = [(i, (" <&> " if i < n else " ").join(_words(i, 40)), "en", "code" if i < n else "news", 0, "", "") for i in range(n + 1000)]
+    assert quality_rules.accepted(spark.createDataFrame(rows, SCHEMA)).count() == len(rows)
+
+
 def test_mix_reaches_its_targets(spark):
     draw = random.Random(2)
     rows = [(i, "w " * draw.randint(1, 60), "en", ["a", "b", "c", None][min(i % 7, 3)], 0, "", "") for i in range(3000)]
