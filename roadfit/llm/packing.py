@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadfit.llm.tables import read_table, written
-from roadfit.llm.tokens import encoder, vocabulary
+from roadfit.llm.tokens import encoder, token_ids, vocabulary
 
 LENGTH = 1024
 #: Tokens that a source gives when its turn comes; divides LENGTH.
@@ -48,15 +48,14 @@ def token_streams(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     ranks = vocabulary(docs.sparkSession, ranks_path)
 
     def run(batches):
-        encode = encoder(ranks.value)
-        kind = np.dtype("<u2" if encode.n_vocab <= 1 << 16 else "<u4")
+        kind = np.dtype("<u2" if encoder(ranks.value).n_vocab < 1 << 16 else "<u4")
         part, ahead = TaskContext.get().partitionId(), {}
         for batch in batches:
             step = max(1, len(batch) * BATCH_BYTES // max(batch.nbytes, 1))
             for rows in (batch.slice(i, step) for i in range(0, len(batch), step)):
                 before, sizes, ids = [], [], []
                 for source, text in zip(rows.column(1).to_pylist(), rows.column(2).to_pylist(), strict=True):
-                    own = np.append(encode.encode_to_numpy(text, disallowed_special=()), END).astype(kind)
+                    own = np.append(token_ids(ranks.value, text), END).astype(kind)
                     before.append(ahead.get(source, 0))
                     ahead[source] = before[-1] + len(own)
                     sizes.append(len(own))

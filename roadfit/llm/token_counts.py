@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadfit.llm.tokens import encoder, vocabulary
+from roadfit.llm.tokens import token_ids, vocabulary
 
 LEAF = 512
 
@@ -113,8 +113,7 @@ def edited_counts(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     columns = ["n_tokens", "n_tokens_edited", "n_chars_encoded", "leaf_chars", "leaf_tokens"]
 
     def run(batches):
-        encode = encoder(ranks.value).encode_ordinary
-        count = lambda text: len(encode(text))
+        count = lambda text: len(token_ids(ranks.value, text))
         for batch in batches:
             rows = []
             for text, edits, chars, tokens in zip(*(batch.column(i).to_pylist() for i in range(1, 5)), strict=True):

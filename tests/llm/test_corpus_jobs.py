@@ -41,7 +41,8 @@ def _texts() -> list[str | None]:
             own[draw.randrange(len(own))] = "changed"
         near.append(" ".join(own))
     return [None, "", " \n\t", "one", "one", "One two", "a b c d", "a b c d e", "ÉTÉ été", " ".join(base), " ".join(base), *near,
-            "x " * 3000, " ".join(_words(9, 4000)), "same line here\n" * 6, "### $$$ %%% &&&", "don't  stop\r\n\r\nNow! 12345", "\x00 nul", *near[:3]]
+            "x " * 3000, " ".join(_words(9, 4000)), "same line here\n" * 6, "### $$$ %%% &&&", "don't  stop\r\n\r\nNow! 12345", "\x00 nul",
+            "one <|endoftext|> two  <|endoftext|>", "a" + " " * 1_000_000 + "b", "\n" * 1_000_000, *near[:3]]
 
 
 @pytest.fixture(scope="module")
@@ -160,7 +161,6 @@ def test_mix_reaches_its_targets(spark):
 def _token_ids(texts: list[str | None]) -> list[list[int]]:
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [x.ids for x in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
