@@ -8,7 +8,7 @@ Containment (``tag_within``, ``contains_join``)
     edge (on the boundary counts as outside). A band holds every edge that crosses the
     band's latitudes, which is exactly what the ray test needs, whatever the band height.
 
-Distance and snap (``distance_join``, ``snap_by_name``, ``nearest_by_distance``)
+Distance and snap (``distance_join``, ``snap_by_name``)
     Line pieces in state-plane feet are copied to every grid cell within the search
     radius of the piece (an exact cover computed per column strip, so long diagonal
     pieces do not fill their bounding box), then gathered per cell into an array of
@@ -16,10 +16,7 @@ Distance and snap (``distance_join``, ``snap_by_name``, ``nearest_by_distance``)
     its rows without any id, and every segment within the radius is in that row.
 
 Unbounded nearest (``nearest_segment``)
-    The radius search runs in rounds of growing radius over the points still unmatched,
-    each checkpointed. The first round uses the cell arrays above; later rounds, over few
-    points, join piece copies and points as rows in the occupied cells only, and take
-    partially aggregated minimums, so no row holds a whole line layer.
+    The search through occupied cells of ``roadfit.operators.nearest``.
 
 The index side (bands or cells) is broadcast only when a bounded count proves it small;
 otherwise both sides shuffle on the band or cell key and adaptive execution splits hot
@@ -28,15 +25,13 @@ keys. The point side is never collected, grouped or sampled.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadfit.functions.geo import point_segment_distance, to_state_plane
 from roadfit.operators.geometry import polygon_edges
+from roadfit.operators.nearest import nearest_items
 from roadfit.operators.sizing import MAX_BROADCAST_INDEX_ROWS, checked_broadcast, remember
-from roadfit.session import shared_dir
 
 # ---------------------------------------------------------------------------- containment
 
@@ -160,11 +155,10 @@ def project_points(df: DataFrame, lon: str, lat: str, x: str = "x_ft", y: str =
 
 
 def piece_cells(pieces: DataFrame, radius: float, cell: float, id_col: str = "objectid",
-                payload: list[str] | None = None, only_cells: DataFrame | None = None) -> DataFrame:
+                payload: list[str] | None = None) -> DataFrame:
     """One row per (piece, grid cell ``cx, cy``) for every cell within ``radius`` of the
     piece: an exact cover per column strip, so long diagonal pieces do not fill their
-    bounding box. With ``only_cells`` (distinct ``cx, cy``) the copies are restricted to
-    those cells by a semi-join."""
+    bounding box."""
     payload = payload or []
     # A slightly wider cover keeps floating-point error in the strip clipping from
     # dropping a cell; extra cells only add candidates that the exact test rejects.
@@ -181,56 +175,23 @@ def piece_cells(pieces: DataFrame, radius: float, cell: float, id_col: str = "ob
     slope = (F.col("y2") - F.col("y1")) / (F.col("x2") - F.col("x1"))
     ya = F.when(vertical, F.least("y1", "y2")).otherwise(F.col("y1") + (sa - F.col("x1")) * slope)
     yb = F.when(vertical, F.greatest("y1", "y2")).otherwise(F.col("y1") + (sb - F.col("x1")) * slope)
-    cells = cols.select(id_col, *payload, "x1", "y1", "x2", "y2", "cx",
-                        F.explode(F.sequence(F.floor((F.least(ya, yb) - r) / c).cast("long"),
-                                             F.floor((F.greatest(ya, yb) + r) / c).cast("long"))).alias("cy"))
-    if only_cells is not None:
-        cells = cells.join(checked_broadcast(only_cells, MAX_BROADCAST_INDEX_ROWS), ["cx", "cy"], "left_semi")
-    return cells
+    return cols.select(id_col, *payload, "x1", "y1", "x2", "y2", "cx",
+                       F.explode(F.sequence(F.floor((F.least(ya, yb) - r) / c).cast("long"),
+                                            F.floor((F.greatest(ya, yb) + r) / c).cast("long"))).alias("cy"))
 
 
 def cell_index(pieces: DataFrame, radius: float, cell: float, id_col: str = "objectid",
-               payload: list[str] | None = None, only_cells: DataFrame | None = None) -> DataFrame:
+               payload: list[str] | None = None) -> DataFrame:
     """One row per grid cell ``(cx, cy)`` with ``segs``: every segment having a piece within
-    ``radius`` of the cell, as ``struct(id, payload..., pieces array<struct(x1, y1, x2, y2)>)``.
-
-    With ``only_cells`` (distinct ``cx, cy``), the copies are first restricted to those
-    cells by a semi-join, so cells no point falls in are never gathered.
-    """
+    ``radius`` of the cell, as ``struct(id, payload..., pieces array<struct(x1, y1, x2, y2)>)``."""
     payload = payload or []
-    cells = piece_cells(pieces, radius, cell, id_col, payload, only_cells)
+    cells = piece_cells(pieces, radius, cell, id_col, payload)
     per_seg = cells.groupBy("cx", "cy", id_col, *payload).agg(
         F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("pieces"))
     return per_seg.groupBy("cx", "cy").agg(
         F.collect_list(F.struct(id_col, *payload, "pieces")).alias("segs"))
 
 
-def nearest_within_rows(points: DataFrame, pieces: DataFrame, radius: float, pid: str, x: str = "x_ft",
-                        y: str = "y_ft", id_col: str = "objectid", payload: list[str] | None = None,
-                        cell: float | None = None, out: str = "best") -> DataFrame:
-    """``(pid, out)`` for the points (``pid`` unique) that have a piece within ``radius``:
-    ``out`` is ``struct(dkey, id, dist, payload...)`` of the nearest segment.
-
-    A row-based grid join: piece copies (only for cells the points occupy) join the points
-    on their cell, and two partially aggregated minimums (per point and segment, then per
-    point) pick the nearest. No row ever holds a cell's whole segment list, so a far point
-    whose radius spans the whole line layer spreads its candidates over many tasks, and a
-    hot cell is split by adaptive skew handling.
-    """
-    payload = payload or []
-    c = float(cell or max(radius, 1.0))
-    keyed = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        pid, x, y, F.floor(F.col(x) / c).cast("long").alias("cx"), F.floor(F.col(y) / c).cast("long").alias("cy"))
-    copies = piece_cells(pieces, radius, c, id_col, payload, _point_cells(points, c, x, y))
-    pairs = keyed.join(copies, ["cx", "cy"])
-    d = point_segment_distance(F.col(x), F.col(y), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
-    per_seg = pairs.groupBy(pid, id_col, *payload).agg(F.min(d).alias("dist")).where(
-        F.col("dist") <= F.lit(float(radius)))
-    return per_seg.groupBy(pid).agg(F.min(F.struct(
-        F.round("dist", DIST_DIGITS).alias("dkey"), F.col(id_col).alias(id_col), F.col("dist").alias("dist"),
-        *[F.col(p).alias(p) for p in payload])).alias(out))
-
-
 def _segment_distances(segs: Column, px: Column, py: Column, id_col: str, payload: list[str]) -> Column:
     """Array of ``struct(dkey, id, dist, payload...)``: each segment's least distance to the point.
 
@@ -254,25 +215,14 @@ def _join_cells(points: DataFrame, cells: DataFrame, cell: float, x: str, y: str
     return keyed.join(cells, on=["__cx", "__cy"], how="left").drop("__cx", "__cy")
 
 
-def _point_cells(points: DataFrame, cell: float, x: str, y: str) -> DataFrame:
-    return points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        F.floor(F.col(x) / cell).cast("long").alias("cx"), F.floor(F.col(y) / cell).cast("long").alias("cy")
-    ).distinct()
-
-
 def segments_within(points: DataFrame, pieces: DataFrame, radius: float, x: str = "x_ft", y: str = "y_ft",
                     id_col: str = "objectid", payload: list[str] | None = None, cell: float | None = None,
-                    out: str = "near", prune_cells: bool = False) -> DataFrame:
+                    out: str = "near") -> DataFrame:
     """Add ``out``: array of ``struct(dkey, id, dist, payload...)`` for segments within
-    ``radius`` (inclusive) of each point, one entry per segment. Every point row is kept once.
-
-    With ``prune_cells`` the street index is built only for the cells the points occupy
-    (worth it when the points are few next to the line layer, as in later nearest rounds).
-    """
+    ``radius`` (inclusive) of each point, one entry per segment. Every point row is kept once."""
     payload = payload or []
     cell = float(cell or max(radius, 1.0) * 4)
-    only = _point_cells(points, cell, x, y) if prune_cells else None
-    cells = cell_index(pieces, radius, cell, id_col, payload, only)
+    cells = cell_index(pieces, radius, cell, id_col, payload)
     joined = _join_cells(points, cells, cell, x, y)
     dists = _segment_distances(F.col("segs"), F.col(x), F.col(y), id_col, payload)
     # A point whose cell has no segment keeps a null list: no candidate.
@@ -310,84 +260,20 @@ def snap_by_name(points: DataFrame, pieces: DataFrame, radius: float, point_key:
     return near.withColumn(out, F.array_min(F.transform(F.col("__near"), ranked))).drop("__near")
 
 
-def nearest_by_distance(points: DataFrame, pieces: DataFrame, radius: float, x: str = "x_ft", y: str = "y_ft",
-                        id_col: str = "objectid", payload: list[str] | None = None, cell: float | None = None,
-                        out: str = "nearest", prune_cells: bool = False) -> DataFrame:
-    """Add ``out``: the least-distance segment within ``radius`` (ties to the least id), or null."""
-    near = segments_within(points, pieces, radius, x, y, id_col, payload, cell, "__near", prune_cells)
-    return near.withColumn(out, F.array_min(F.col("__near"))).drop("__near")
-
-
 # ---------------------------------------------------------------------------- nearest, unbounded
 
-def nearest_segment(points: DataFrame, pieces: DataFrame, x: str = "x_ft", y: str = "y_ft",
-                    id_col: str = "objectid", payload: list[str] | None = None,
-                    first_radius: float = 1000.0, growth: float = 4.0) -> DataFrame:
+def nearest_segment(points: DataFrame, pieces: DataFrame, x: str = "x_ft", y: str = "y_ft", id_col: str = "objectid",
+                    payload: list[str] | None = None) -> DataFrame:
     """Left nearest-neighbour join with no distance limit: add ``id_col``, payload and ``dist_ft``.
 
-    Runs the radius search in rounds over the points still unmatched, multiplying the
-    radius by ``growth`` each round. A hit within radius r is the true nearest, because
-    every piece within r was a candidate. Each round is checkpointed (cutting the
-    lineage), and one small aggregate over the checkpointed rows tells how many points
-    are left and where they lie; the round whose radius spans the joint extent of the
-    remaining points and the pieces is the last, so every point with coordinates is
-    matched while any piece exists. Rounds after the first use a row-based join over only
-    the cells the remaining points occupy (``nearest_within_rows``), so a far outlier
-    whose radius spans the whole line layer never gathers it into one row or task.
-    Points with a null coordinate get nulls.
+    Of segments less than a millionth of a foot apart the one with the least id is taken.
+    Every point row is kept once; points with a null coordinate get nulls.
     """
-    payload = payload or []
-    base_cols = points.columns
-    null_fields = [F.lit(None).cast("long").alias(id_col)] + [F.lit(None).alias(c) for c in payload] + \
-        [F.lit(None).cast("double").alias("dist_ft")]
-    ext_l = remember(pieces.agg(F.min(F.least("x1", "x2")).alias("a"), F.min(F.least("y1", "y2")).alias("b"),
-                                F.max(F.greatest("x1", "x2")).alias("c"), F.max(F.greatest("y1", "y2")).alias("d")),
-                     "line_extent", lambda df: df.first())
-    if ext_l["a"] is None:
-        return _cast_payload(points.select(*base_cols, *null_fields), pieces, id_col, payload)
-    shared_dir(points.sparkSession)
-    unmatched_nulls = points.where(F.col(x).isNull() | F.col(y).isNull()).select(*base_cols, *null_fields)
-    remaining = points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    found = []
-    radius = float(first_radius)
-    last = False
-    pid = "__pid"
-    while True:
-        if not found:
-            # First round over every point: the cell-array join, no point ids needed. The
-            # ids added here are fixed by the checkpoint, so later rounds can regroup on them.
-            step = nearest_by_distance(remaining, pieces, radius, x, y, id_col, payload, max(radius, 1.0), "__best")
-            step = step.withColumn(pid, F.monotonically_increasing_id())
-        else:
-            # Later rounds: only the unmatched points, with a row-based join over the cells
-            # they occupy.
-            best = nearest_within_rows(remaining, pieces, radius, pid, x, y, id_col, payload, max(radius, 1.0),
-                                       "__best")
-            step = remaining.join(best, pid, "left")
-        if not last:
-            step = step.checkpoint()
-        found.append(step.where(F.col("__best").isNotNull()).select(
-            *base_cols, F.col("__best")[id_col].alias(id_col), *[F.col("__best")[c].alias(c) for c in payload],
-            F.col("__best")["dist"].alias("dist_ft")))
-        if last:
-            break
-        remaining = step.where(F.col("__best").isNull()).select(*base_cols, pid)
-        left = remaining.agg(F.count("*").alias("n"), F.min(x).alias("a"), F.min(y).alias("b"),
-                             F.max(x).alias("c"), F.max(y).alias("d")).first()
-        if left["n"] == 0:
-            break
-        span = math.hypot(max(left["c"], ext_l["c"]) - min(left["a"], ext_l["a"]),
-                          max(left["d"], ext_l["d"]) - min(left["b"], ext_l["b"]))
-        radius *= growth
-        if radius >= span:
-            radius, last = span * (1 + 1e-9) + 1.0, True
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    typed_nulls = _cast_payload(unmatched_nulls, pieces, id_col, payload)
-    return result.unionByName(typed_nulls.select(*result.columns))
-
-
-def _cast_payload(df: DataFrame, pieces: DataFrame, id_col: str, payload: list[str]) -> DataFrame:
-    types = dict(pieces.dtypes)
-    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in payload else F.col(c) for c in df.columns])
+    fields = [id_col, *(payload or [])]
+    boxed = pieces.select(*fields, "x1", "y1", "x2", "y2", *[
+        side(f"{c}1", f"{c}2").alias(f"b{c}{i}") for c in "xy" for i, side in enumerate((F.least, F.greatest))])
+    items = boxed.select(*fields, F.struct("x1", "y1", "x2", "y2").alias("piece"), *[F.col(f"b{c}{i}").alias(f"{c}{i}") for c in "xy" for i in (0, 1)])
+    distance = point_segment_distance(F.col("px"), F.col("py"), *[F.col(f"piece.{c}") for c in ("x1", "y1", "x2", "y2")])
+    found = nearest_items(points.select(F.col(x).alias("px"), F.col(y).alias("py")), items, distance, keep=fields)
+    found = found.withColumnsRenamed({"px": "__x", "py": "__y", "distance": "dist_ft"})
+    return points.join(found, (F.col(x) == F.col("__x")) & (F.col(y) == F.col("__y")), "left").select(*points.columns, *fields, "dist_ft")

@@ -1,10 +1,9 @@
 """Jobs over the fatal-crash census: the cleaned extract and event-level recall.
 
 Recall asks, per in-city census crash, whether the national dataset holds an event on
-the same calendar day within a distance threshold. Matching is an equi-join on the day:
-the benchmark side is small and broadcast when a bounded count proves it, so candidate
-events never shuffle; the per-crash minimum is a partially aggregated group-by. A day
-holding a third of all candidates therefore costs no single task more than its share.
+the same calendar day within a distance threshold. Matching goes by day and place: a
+crash meets only the events in the few cells that can hold its nearest one, so neither a
+busy day nor a busy place is ever paired as a whole.
 """
 
 from __future__ import annotations
@@ -12,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadfit.functions.geo import equirect_distance_m
+from roadfit.functions.geo import METRES_PER_DEGREE, equirect_distance_m
 from roadfit.functions.numbers import pct
 from roadfit.functions.timecols import parse_wall_time
-from roadfit.operators import conform, geometry, spatial
-from roadfit.operators.sizing import checked_broadcast
+from roadfit.operators import conform, geometry, nearest, spatial
 from roadfit.plans import study as st
 from roadfit.session import fresh_dir, source_tag, write_mode
 from roadfit.sources import files
@@ -35,19 +33,23 @@ def extract_fatal_census(spark: SparkSession, source_dir: str, study: st.Study =
     return extract
 
 
-def match_same_day(benchmark: DataFrame, candidates: DataFrame, key: list[str]) -> DataFrame:
-    """Per benchmark row (``key`` unique): ``nearest_m``, the least equirectangular distance
-    to a candidate on the same ``crash_date``; null when there is none or the date is null.
+def match_same_day(benchmark: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``benchmark`` with ``nearest_m``, the least equirectangular distance to a candidate on
+    the same ``crash_date``, whatever it is; null when there is none or the date is null.
 
-    ``benchmark`` has key, crash_date, longitude, latitude; ``candidates`` has cand_date,
-    cand_lon, cand_lat.
+    ``benchmark`` has crash_date, longitude and latitude; ``candidates`` has cand_date,
+    cand_lon and cand_lat.
     """
-    bench = benchmark.select(*key, "crash_date", "longitude", "latitude").where(
-        F.col("crash_date").isNotNull() & F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
-    pairs = candidates.join(checked_broadcast(bench), candidates["cand_date"] == bench["crash_date"], "inner")
-    dist = equirect_distance_m(F.col("cand_lon"), F.col("cand_lat"), F.col("longitude"), F.col("latitude"))
-    nearest = pairs.groupBy(*key).agg(F.min(dist).alias("nearest_m"))
-    return benchmark.join(nearest, key, "left")
+    points = benchmark.select("crash_date", F.col("longitude").alias("px"), F.col("latitude").alias("py"))
+    items = candidates.select(F.col("cand_date").alias("crash_date"), *[
+        F.col(c).alias(name) for c, names in (("cand_lon", ("x0", "x1")), ("cand_lat", ("y0", "y1"))) for name in names])
+    items = items.where("crash_date is not null and x0 is not null and y0 is not null").distinct()
+    distance = equirect_distance_m(F.col("x0"), F.col("y0"), F.col("px"), F.col("py"))
+    found = nearest.nearest_items(points.where("crash_date is not null"), items, distance, ["crash_date"], levels=nearest.DEGREE_LEVELS,
+                                  scale=(F.cos(F.radians("py")) * METRES_PER_DEGREE, METRES_PER_DEGREE))
+    found = found.select(F.col("crash_date").alias("__day"), F.col("px").alias("__x"), F.col("py").alias("__y"), F.col("distance").alias("nearest_m"))
+    same = (F.col("crash_date") == F.col("__day")) & (F.col("longitude") == F.col("__x")) & (F.col("latitude") == F.col("__y"))
+    return benchmark.join(found, same, "left").select(*benchmark.columns, "nearest_m")
 
 
 def _matches(spark: SparkSession, source_dir: str, study: st.Study) -> DataFrame:
@@ -55,7 +57,7 @@ def _matches(spark: SparkSession, source_dir: str, study: st.Study) -> DataFrame
     cands = st.envelope_events(spark, source_dir, study).select(
         F.to_date(parse_wall_time("start_time")).alias("cand_date"), F.col("start_lng").alias("cand_lon"),
         F.col("start_lat").alias("cand_lat")).where(F.col("cand_date").isNotNull())
-    return match_same_day(bench, cands, ["case_id", "year"])
+    return match_same_day(bench, cands)
 
 
 def match_events(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
@@ -155,7 +157,7 @@ def benchmark_profile(spark: SparkSession, source_dir: str, study: st.Study = st
     """Census crashes and deaths by year and route type, inside the city and in its county."""
     city = st.city_census(spark, source_dir, study).withColumn("scope", F.lit("city"))
     counties = st.boundary(spark, source_dir).select(F.col("county_id").alias("county")).distinct()
-    county = (st.census(spark, source_dir, study).join(F.broadcast(counties), "county", "left_semi")
+    county = (st.census(spark, source_dir, study).join(counties, "county", "left_semi")
               .withColumn("scope", F.lit("county")))
     rows = city.unionByName(county)
     return rows.groupBy("scope", "year", F.col("route_type")).agg(

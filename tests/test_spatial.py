@@ -107,7 +107,7 @@ def test_nearest_segment_equals_brute_force_with_id_ties(spark):
     points, segs = _frames(spark, pts, pieces)
     points = points.unionByName(spark.createDataFrame([(-1, None, None)], "pid int, x_ft double, y_ft double"))
     got = {r["pid"]: (r["objectid"], r["dist_ft"]) for r in
-           spatial.nearest_segment(points, segs, first_radius=50.0).collect()}
+           spatial.nearest_segment(points, segs).collect()}
     brute = _brute_distances(pts, pieces)
     assert len(got) == len(pts) + 1 and got[-1] == (None, None)
     for i in range(len(pts)):
