@@ -18,7 +18,7 @@ points are searched once, so a place that holds a third of all points costs one
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,23 +46,24 @@ def _cells(items: DataFrame, on: list[str], levels: Sequence[int]) -> list[DataF
 
 
 def nearest_items(points: DataFrame, items: DataFrame, distance: Column, on: Sequence[str] = (), keep: Sequence[str] = (),
-                  levels: Sequence[int] = FEET_LEVELS, scale: tuple[Column | float, Column | float] = (1.0, 1.0)) -> DataFrame:
+                  levels: Sequence[int] = FEET_LEVELS, scale: Callable[[Column], Sequence[Column | float]] = lambda cell: (1.0, 1.0, 1.0)) -> DataFrame:
     """``(on, px, py, distance, keep)``: the nearest item of every distinct point that has any.
 
     ``points`` has ``px`` and ``py``, ``items`` the box ``x0, y0, x1, y1`` of each item, and
-    ``distance`` is an expression over both. ``scale`` turns differences of x and y into the
-    unit of the distance. Of items equally near, the one with the least ``keep`` is taken.
+    ``distance`` is an expression over both. ``scale`` turns differences into the unit of the
+    distance: for the items of a cell, the least and the largest factor of x and the factor
+    of y. Of items equally near, the one with the least ``keep`` is taken.
     """
     on = list(on)
     points = points.select(*on, "px", "py").where("px is not null and py is not null").distinct()
     leaf = float(2.0 ** levels[-1])
     items = items.withColumns({"cx": F.floor((F.col("x0") + F.col("x1")) / 2 / leaf).cast("long"),
                                "cy": F.floor((F.col("y0") + F.col("y1")) / 2 / leaf).cast("long")})
-    sx, sy = (F.lit(s) if isinstance(s, float) else s for s in scale)
 
     def reach(cell: Column) -> Column:
-        aside = [F.greatest(cell[f"{c}0"] - F.col(f"p{c}"), F.col(f"p{c}") - cell[f"{c}1"], F.lit(0.0)) * s for c, s in (("x", sx), ("y", sy))]
-        across = [F.greatest(F.abs(cell[f"{c}0"] - F.col(f"p{c}")), F.abs(cell[f"{c}1"] - F.col(f"p{c}"))) * s for c, s in (("x", sx), ("y", sy))]
+        least, most, up = scale(cell)
+        aside = [F.greatest(cell[f"{c}0"] - F.col(f"p{c}"), F.col(f"p{c}") - cell[f"{c}1"], F.lit(0.0)) * s for c, s in (("x", least), ("y", up))]
+        across = [F.greatest(F.abs(cell[f"{c}0"] - F.col(f"p{c}")), F.abs(cell[f"{c}1"] - F.col(f"p{c}"))) * s for c, s in (("x", most), ("y", up))]
         return F.struct(F.hypot(*across).alias("far"), F.hypot(*aside).alias("near"), cell["cx"].alias("cx"), cell["cy"].alias("cy"))
 
     searched = points.withColumn("bound", F.lit(float("inf")))

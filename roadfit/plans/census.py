@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadfit.functions.geo import METRES_PER_DEGREE, equirect_distance_m
 from roadfit.functions.numbers import pct
-from roadfit.functions.timecols import parse_wall_time
+from roadfit.functions.timecols import date_from_parts, parse_wall_time
 from roadfit.operators import conform, geometry, nearest, spatial
 from roadfit.plans import study as st
 from roadfit.session import fresh_dir, source_tag, write_mode
@@ -33,20 +33,26 @@ def extract_fatal_census(spark: SparkSession, source_dir: str, study: st.Study =
     return extract
 
 
-def match_same_day(benchmark: DataFrame, candidates: DataFrame) -> DataFrame:
+def match_same_day(benchmark: DataFrame, candidates: DataFrame, candidate_cosine: bool = False) -> DataFrame:
     """``benchmark`` with ``nearest_m``, the least equirectangular distance to a candidate on
     the same ``crash_date``, whatever it is; null when there is none or the date is null.
 
     ``benchmark`` has crash_date, longitude and latitude; ``candidates`` has cand_date,
-    cand_lon and cand_lat.
+    cand_lon and cand_lat. Differences of longitude shrink by the cosine of the benchmark's
+    latitude, with ``candidate_cosine`` of the candidate's.
     """
     points = benchmark.select("crash_date", F.col("longitude").alias("px"), F.col("latitude").alias("py"))
     items = candidates.select(F.col("cand_date").alias("crash_date"), *[
         F.col(c).alias(name) for c, names in (("cand_lon", ("x0", "x1")), ("cand_lat", ("y0", "y1"))) for name in names])
     items = items.where("crash_date is not null and x0 is not null and y0 is not null").distinct()
-    distance = equirect_distance_m(F.col("x0"), F.col("y0"), F.col("px"), F.col("py"))
-    found = nearest.nearest_items(points.where("crash_date is not null"), items, distance, ["crash_date"], levels=nearest.DEGREE_LEVELS,
-                                  scale=(F.cos(F.radians("py")) * METRES_PER_DEGREE, METRES_PER_DEGREE))
+    cosine = lambda latitude: F.cos(F.radians(latitude)) * METRES_PER_DEGREE
+    if candidate_cosine:
+        distance = equirect_distance_m(F.col("px"), F.col("py"), F.col("x0"), F.col("y0"))
+        scale = lambda cell: (F.least(cosine(cell["y0"]), cosine(cell["y1"])), METRES_PER_DEGREE, METRES_PER_DEGREE)
+    else:
+        distance = equirect_distance_m(F.col("x0"), F.col("y0"), F.col("px"), F.col("py"))
+        scale = lambda cell: (cosine("py"), cosine("py"), METRES_PER_DEGREE)
+    found = nearest.nearest_items(points.where("crash_date is not null"), items, distance, ["crash_date"], levels=nearest.DEGREE_LEVELS, scale=scale)
     found = found.select(F.col("crash_date").alias("__day"), F.col("px").alias("__x"), F.col("py").alias("__y"), F.col("distance").alias("nearest_m"))
     same = (F.col("crash_date") == F.col("__day")) & (F.col("longitude") == F.col("__x")) & (F.col("latitude") == F.col("__y"))
     return benchmark.join(found, same, "left").select(*benchmark.columns, "nearest_m")
@@ -153,6 +159,52 @@ def threshold_margin(spark: SparkSession, source_dir: str, study: st.Study = st.
                  F.count("nearest_m").cast("long").alias("n_with_candidate"))
 
 
+def nationwide_recall(spark: SparkSession, source_dir: str, radius_m: float = st.DEFAULT.match_radius_m) -> DataFrame:
+    """For every county of the census, how many of its fatal crashes the national dataset
+    records, to show where else it could be relied on.
+
+    A crash counts as recorded when any event of its day lies within ``radius_m``, whatever
+    state or county either names. Crashes without usable coordinates cannot be looked up and
+    stay out of the percentage; those without a valid date are missing.
+    """
+    raw = read_table(spark, source_dir, "fatal_accidents")
+    lat, lon = conform.clean_coordinates(F.col("latitude"), F.col("longitud"))
+    crashes = raw.select(F.col("state").cast("int").alias("state"), F.col("county").cast("int").alias("county"),
+                         date_from_parts("year", "month", "day").alias("day"), lon.alias("px"), lat.alias("py"))
+    events = st.national(spark, source_dir).select(F.to_date(parse_wall_time("start_time")).alias("day"), F.col("start_lng").alias("x"),
+                                                   F.col("start_lat").alias("y"))
+    found = nearest.any_within(crashes.where("day is not null"), events.where("day is not null"), radius_m, ["day"])
+    flagged = crashes.join(found.withColumn("matched", F.lit(1)), ["day", "px", "py"], "left")
+    per = flagged.groupBy("state", "county").agg(F.count("*").alias("crashes"), F.count_if(F.col("px").isNotNull() & F.col("py").isNotNull()).alias("located_n"),
+                                                 F.count("matched").alias("matched_n"))
+    return per.select("*", pct(F.col("located_n") - F.col("matched_n"), "located_n").alias("pct_missing"))
+
+
+def corroborate_fatal_crashes(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
+    """Every fatal in-city crash of the regional benchmark and of the census, with the
+    distance to the nearest fatal crash that the other source has on that day, in the city
+    or not. Equal yearly totals can hide different crashes; this shows whether they are the
+    same."""
+    columns = ["source", "crash_id", "year", "crash_date", "deaths", "longitude", "latitude"]
+
+    def regional(rows: DataFrame) -> DataFrame:
+        return rows.where("fatalities > 0").select(F.lit("regional").alias("source"), F.col("record_no").alias("crash_id"), F.col("crash_year").alias("year"),
+                                                   F.col("collision_date").alias("crash_date"), F.col("fatalities").alias("deaths"), "longitude", "latitude")
+
+    def census(rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit("census").alias("source"), F.col("case_id").cast("string").alias("crash_id"), "year", "crash_date",
+                           F.col("fatalities").alias("deaths"), "longitude", "latitude")
+
+    def nearest_other(own: DataFrame, other: DataFrame, candidate_cosine: bool) -> DataFrame:
+        candidates = other.select(F.col("crash_date").alias("cand_date"), F.col("longitude").alias("cand_lon"), F.col("latitude").alias("cand_lat"))
+        window = own.where(F.col("year").between(study.first_year, study.last_year)).select(columns)
+        return match_same_day(window, candidates, candidate_cosine)
+
+    both = (nearest_other(regional(st.city_silver(spark, source_dir)), census(st.census(spark, source_dir, study)), True)
+            .unionByName(nearest_other(census(st.city_census(spark, source_dir, study)), regional(st.silver(spark, source_dir)), False)))
+    return both.select("source", "crash_id", F.col("year").cast("int"), "crash_date", F.col("deaths").cast("int"), "nearest_m")
+
+
 def benchmark_profile(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
     """Census crashes and deaths by year and route type, inside the city and in its county."""
     city = st.city_census(spark, source_dir, study).withColumn("scope", F.lit("city"))

@@ -93,3 +93,35 @@ SOURCE_AGREEMENT_SQL = sp.with_ctes(*(CITY_SILVER + CITY_CENSUS[:1] + [
 SELECT year, regional_n, census_n, regional_n = census_n AS equal FROM y
 UNION ALL
 SELECT NULL, sum(regional_n)::BIGINT, sum(census_n)::BIGINT, bool_and(regional_n = census_n) FROM y"""
+
+
+def _metres(lat: str, lon: str, other_lat: str, other_lon: str) -> str:
+    """Metres between two points, with the cosine of the first latitude."""
+    return f"sqrt((111320.0 * cos(radians({lat})) * ({other_lon} - {lon})) ** 2 + (111320.0 * ({other_lat} - {lat})) ** 2)"
+
+
+NATIONWIDE_RECALL_SQL = _q([sp.CENSUS.replace("census AS", "all_census AS").replace("SELECT st_case", "SELECT row_number() OVER () AS n, state, st_case")
+                            .replace(" WHERE state = 47", ""), sp.STATE_EVENTS.replace(" WHERE state = 'TN'", ""),
+                            f"""hits AS (
+  SELECT DISTINCT c.n FROM all_census c JOIN state_events e ON e.start_ts::DATE = c.crash_date
+  WHERE {_metres('c.latitude', 'c.longitude', 'e.lat', 'e.lon')} <= 250.0
+)""", """per AS (
+  SELECT state, county, count(*) AS crashes, count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS located_n,
+         count(h.n) AS matched_n
+  FROM all_census c LEFT JOIN hits h ON h.n = c.n GROUP BY state, county
+)"""], f"SELECT *, {sp.half_up_pct('located_n - matched_n', 'located_n')} AS pct_missing FROM per")
+
+_CENSUS_PLACES = ["census_pts AS (SELECT *, longitude AS lon, latitude AS lat FROM census)", sp.inside_points("census_pts", "census_in")]
+
+CORROBORATE_FATAL_CRASHES_SQL = sp.with_ctes(*CITY_SILVER, sp.CENSUS, *_CENSUS_PLACES, """c AS (
+  SELECT p.*, i.lon IS NOT NULL AS in_city FROM census_pts p LEFT JOIN census_in i ON i.lon = p.lon AND i.lat = p.lat
+)""", """r AS (
+  SELECT s.*, i.lon IS NOT NULL AS in_city FROM silver_pts s LEFT JOIN silver_in i ON i.lon = s.lon AND i.lat = s.lat WHERE s.fatalities > 0
+)""") + f"""
+SELECT 'regional' AS source, record_no AS crash_id, crash_year AS year, collision_date AS crash_date, fatalities AS deaths,
+       (SELECT min({_metres('c.lat', 'c.lon', 'r.lat', 'r.lon')}) FROM c WHERE c.crash_date = r.collision_date) AS nearest_m
+FROM r WHERE in_city AND crash_year BETWEEN 2016 AND 2020
+UNION ALL
+SELECT 'census', case_id::VARCHAR, year, crash_date, fatalities,
+       (SELECT min({_metres('c.lat', 'c.lon', 'r.lat', 'r.lon')}) FROM r WHERE c.crash_date = r.collision_date)
+FROM c WHERE in_city AND year BETWEEN 2016 AND 2020"""

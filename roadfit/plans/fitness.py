@@ -181,6 +181,22 @@ def coverage_by_road_class(spark: SparkSession, source_dir: str, study: st.Study
     return full.select("*", pct("candidate_n", "benchmark_n").alias("coverage_pct"))
 
 
+def release_crash_grid(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT, digits: int = 2) -> DataFrame:
+    """Crashes of both sources per year and coarse cell, so that the crash map can be
+    published without exact positions.
+
+    The boundary is tested with the exact coordinates; then each is rounded half away from
+    zero to ``digits`` decimals of its written value, and nothing finer is put out.
+    """
+    # The double's shortest text, read as a decimal, has no binary remainder to round wrongly.
+    cell = lambda name: F.round(F.col(name).cast("string").cast("decimal(38,18)"), digits).cast(f"decimal({3 + digits},{digits})")
+    national = st.city_events(spark, source_dir, study).select(F.lit("national").alias("source"), F.year("start_ts").alias("year"),
+                                                               cell("start_lng").alias("cell_lon"), cell("start_lat").alias("cell_lat"))
+    regional = st.city_silver(spark, source_dir).select(F.lit("regional").alias("source"), F.col("crash_year").cast("int").alias("year"),
+                                                        cell("longitude").alias("cell_lon"), cell("latitude").alias("cell_lat"))
+    return national.unionByName(regional).groupBy("source", "year", "cell_lon", "cell_lat").agg(F.count("*").alias("crashes"))
+
+
 def map_layers(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
     """The tables behind the comparison maps, stacked with a ``layer`` tag:
 
@@ -364,6 +380,16 @@ _IN_CITY_COUNTS = ",\n".join([
                 WHERE year(e.start_ts) BETWEEN 2016 AND 2020 GROUP BY 1)""",
 ])
 
+_CELL = "round({}::VARCHAR::DECIMAL(38, 18), 2)::DECIMAL(5, 2)"
+
+RELEASE_CRASH_GRID_SQL = "WITH " + _IN_CITY_COUNTS + f""",
+points AS (
+  SELECT 'national' AS source, year(start_ts)::INTEGER AS year, e.lon, e.lat FROM state_events e JOIN events_in i ON e.lon = i.lon AND e.lat = i.lat
+  UNION ALL
+  SELECT 'regional', crash_year, s.lon, s.lat FROM silver_pts s JOIN silver_in i ON s.lon = i.lon AND s.lat = i.lat
+)
+SELECT source, year, {_CELL.format('lon')} AS cell_lon, {_CELL.format('lat')} AS cell_lat, count(*) AS crashes FROM points GROUP BY ALL"""
+
 COVERAGE_BY_SOURCE_SQL = "WITH " + _IN_CITY_COUNTS + """,
 cs AS (SELECT year(e.start_ts) AS year, e.source, count(*) AS n FROM state_events e
        JOIN events_in i ON e.lon = i.lon AND e.lat = i.lat

@@ -241,6 +241,18 @@ def probe_points(spark: SparkSession, source_dir: str) -> DataFrame:
                          (inside == F.col("expected")).alias("ok"))
 
 
+def check_control_points(points: DataFrame, boundary: DataFrame) -> DataFrame:
+    """The caller's labelled points tested against the boundary, before any count relies on it.
+
+    ``points`` has ``objectid``, ``lon``, ``lat`` and ``expected``, whether the point should lie
+    strictly inside some boundary polygon. Every row comes back with ``inside`` and ``ok``,
+    whether that is as expected; ``ok`` is null where nothing is expected or the point has no
+    coordinates. Other columns stay.
+    """
+    tested = spatial.tag_within(points, boundary, "lon", "lat", "inside")
+    return tested.withColumn("ok", F.col("inside") == F.col("expected"))
+
+
 # ---------------------------------------------------------------------------- formats
 
 def read_wkt_boundaries(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ the reports below read the same conformed rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadfit.functions.numbers import flag_set, pct
@@ -20,6 +20,9 @@ from roadfit.sources.tables import read_table
 
 SILVER_FIELDS = [name for name, _ in conform.SILVER_COLUMNS if name != "source_layer"]
 LAYERS = (conform.OLDER_LAYER, conform.NEWER_LAYER)
+#: The layers' names in the landed pages, in the same order.
+LANDED_LAYERS = ("crashes_2010_2019", "crashes_2020")
+FEET_PER_MILE = 5280.0
 
 
 # ---------------------------------------------------------------------------- landing and conforming
@@ -33,6 +36,36 @@ def land_regional_pages(spark: SparkSession, source_dir: str, out_root: str | No
     return pages.feature_rows(feats)
 
 
+def audit_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the landed API pages hold each regional layer completely, since a download
+    that breaks off ends without an error.
+
+    Missing page numbers, pages that are no feature lists and a last page that announces more
+    show a gap in the download; record numbers that only one side has show its effect.
+    """
+    landed = pages.parsed_pages(read_table(spark, source_dir, "feature_pages"))
+    layer_of = spark.createDataFrame(list(zip(LANDED_LAYERS, LAYERS, strict=True)), "layer string, source_layer string").select("layer")
+    features = F.col("fc.features")
+    good = features.isNotNull()
+    per_page = landed.groupBy("layer").agg(
+        F.count("*").alias("pages"), F.count_distinct("page_no").alias("numbers"), F.max("page_no").alias("last_no"), F.count_if(~good).alias("bad_pages"),
+        F.bool_or(good & ~F.coalesce("fc.exceededTransferLimit", F.lit(False))).alias("ended"),
+        F.sum(F.when(good, F.size(features)).otherwise(0)).alias("features"))
+    tables = [df.select(F.lit(layer).alias("layer"), F.trim("mstrrecnbr").alias("record_no"))
+              for layer, df in zip(LANDED_LAYERS, st.regional_layers(spark, source_dir), strict=True)]
+    rows = tables[0].unionByName(tables[1])
+    records = landed.select("layer", F.explode("fc.features").alias("f")).select("layer", F.trim(F.col("f.properties")["MstrRecNbr"]).alias("record_no"))
+    sides = (rows.withColumn("side", F.lit(1)).unionByName(records.withColumn("side", F.lit(2))).where("record_no != ''")
+             .groupBy("layer", "record_no").agg(F.min("side").alias("low"), F.max("side").alias("high")))
+    per_record = sides.groupBy("layer").agg(F.count_if(F.col("high") == 1).alias("missing_records"), F.count_if(F.col("low") == 2).alias("extra_records"))
+    counts = rows.groupBy("layer").agg(F.count("*").alias("table_rows"))
+    none = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    every = layer_of.join(per_page, "layer", "left").join(counts, "layer", "left").join(per_record, "layer", "left")
+    missing = F.coalesce(F.col("last_no") + 1 - F.col("numbers"), F.lit(0)).cast("long")
+    return every.select("layer", none("pages"), missing.alias("missing_pages"), none("bad_pages"), (~F.coalesce("ended", F.lit(False))).alias("truncated"),
+                        none("features"), none("table_rows"), none("missing_records"), none("extra_records"))
+
+
 def conform_regional_silver(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the silver table as Parquet partitioned by crash_year (a rerun replaces the
     partitions it writes), add the per-layer drop report of this run beside it, and return the table."""
@@ -235,6 +268,27 @@ def nearest_join(spark: SparkSession, source_dir: str, study: st.Study = st.DEFA
     return near.select("record_no", F.col("crash_year").cast("int"), F.col("objectid").cast("long"), "dist_ft")
 
 
+def rank_city_streets(spark: SparkSession, source_dir: str, study: st.Study = st.DEFAULT) -> DataFrame:
+    """The streets that the city maintains, by crashes of the complete regional data, with
+    harm and crashes per mile, to target local safety funding.
+
+    Each crash belongs to the nearest segment of the whole street layer and counts if the
+    city maintains that one. A street is all city-maintained segments of one name.
+    """
+    pieces = st.street_pieces(spark, source_dir, attrs=["name", "route_stat", "accepted"])
+    by_city = jurisdiction_class("route_stat", "accepted") == "city"
+    near = spatial.nearest_segment(window_silver_points(spark, source_dir, study), pieces, payload=["name", "route_stat", "accepted"]).where(by_city)
+    harm = near.groupBy("name").agg(F.count("*").alias("crashes"), *[
+        F.sum(c).cast("long").alias(c) for c in ("fatalities", "serious_injuries", "non_motorists")])
+    length = F.hypot(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1"))
+    miles = pieces.where(by_city).groupBy(F.col("name").alias("n")).agg((F.sum(length) / FEET_PER_MILE).alias("miles"))
+    streets = harm.join(miles, F.col("name").eqNullSafe(F.col("n")), "left")
+    # One row for each street name, so a single ordered window is small.
+    rank = F.row_number().over(Window.orderBy(F.desc("crashes"), F.asc_nulls_last("name")))
+    return streets.select(rank.alias("rank"), F.col("name").alias("street"), "crashes", "fatalities", "serious_injuries", "non_motorists", "miles",
+                          F.when(F.col("miles") > 0, F.col("crashes") / F.col("miles")).alias("crashes_per_mile"))
+
+
 def class_split(classes: DataFrame, cls: str = "jclass") -> DataFrame:
     """Counts per jurisdiction class (all four listed, 0 when none) plus 'tdot' =
     interstate + state, with the total and half-up percentages, in one pass."""

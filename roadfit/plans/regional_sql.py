@@ -162,3 +162,34 @@ SELECT layer, (feat->>'id')::BIGINT AS feature_id, feat->'properties'->>'MstrRec
        CASE WHEN (feat->'geometry'->>'type') = 'Point' THEN (feat->'geometry'->'coordinates'->>0)::DOUBLE END AS point_lon,
        CASE WHEN (feat->'geometry'->>'type') = 'Point' THEN (feat->'geometry'->'coordinates'->>1)::DOUBLE END AS point_lat
 FROM f"""
+
+RANK_CITY_STREETS_SQL = _q(_NEAREST[:-1] + [f"""near AS (
+  SELECT w.*, g.name FROM win w JOIN best b ON w.lon = b.lon AND w.lat = b.lat JOIN street_segments g ON g.objectid = b.objectid
+  WHERE {JCLASS} = 'city'
+)""", f"""lengths AS (
+  SELECT name, sum(sqrt((x2 - x1) ** 2 + (y2 - y1) ** 2)) / 5280.0 AS miles FROM s_pieces WHERE {JCLASS} = 'city' GROUP BY name
+)""", """per AS (
+  SELECT name, count(*) AS crashes, sum(fatalities)::BIGINT AS fatalities, sum(serious_injuries)::BIGINT AS serious_injuries,
+         sum(non_motorists)::BIGINT AS non_motorists FROM near GROUP BY name
+)"""], """
+SELECT row_number() OVER (ORDER BY crashes DESC, p.name ASC NULLS LAST)::INTEGER AS rank, p.name AS street, crashes, fatalities, serious_injuries,
+       non_motorists, miles, CASE WHEN miles > 0 THEN crashes / miles END AS crashes_per_mile
+FROM per p LEFT JOIN lengths l ON l.name IS NOT DISTINCT FROM p.name""")
+
+AUDIT_LANDING_SQL = """
+WITH p AS (SELECT DISTINCT ON (page_id) layer, page_no, CASE WHEN json_valid(body) THEN body::JSON END AS body FROM feature_pages),
+q AS (SELECT *, json_type(body, '$.features') IS NOT DISTINCT FROM 'ARRAY' AS good FROM p),
+f AS (SELECT layer, trim(unnest(json_extract_string(body, '$.features[*].properties.MstrRecNbr'))) AS record_no FROM q WHERE good),
+t AS (SELECT 'crashes_2010_2019' AS layer, trim(mstrrecnbr) AS record_no FROM regional_crash_2010s
+      UNION ALL SELECT 'crashes_2020', trim(mstrrecnbr) FROM regional_crash_2020),
+a AS (SELECT DISTINCT * FROM t WHERE record_no <> ''), b AS (SELECT DISTINCT * FROM f WHERE record_no <> '')
+SELECT l.layer, (SELECT count(*) FROM q WHERE q.layer = l.layer) AS pages,
+       (SELECT COALESCE(max(page_no) + 1 - count(DISTINCT page_no), 0) FROM q WHERE q.layer = l.layer)::BIGINT AS missing_pages,
+       (SELECT count(*) FROM q WHERE q.layer = l.layer AND NOT good) AS bad_pages,
+       NOT EXISTS (SELECT 1 FROM q WHERE q.layer = l.layer AND good
+                   AND COALESCE(json_extract_string(body, '$.exceededTransferLimit'), 'false') = 'false') AS truncated,
+       (SELECT COALESCE(sum(json_array_length(body, '$.features')), 0) FROM q WHERE q.layer = l.layer AND good)::BIGINT AS features,
+       (SELECT count(*) FROM t WHERE t.layer = l.layer) AS table_rows,
+       (SELECT count(*) FROM a WHERE a.layer = l.layer AND NOT EXISTS (SELECT 1 FROM b WHERE b = a)) AS missing_records,
+       (SELECT count(*) FROM b WHERE b.layer = l.layer AND NOT EXISTS (SELECT 1 FROM a WHERE a = b)) AS extra_records
+FROM (SELECT unnest(['crashes_2010_2019', 'crashes_2020']) AS layer) l"""

@@ -22,6 +22,12 @@ PAGE_SCHEMA = ("struct<type:string, features:array<struct<type:string, id:long,
                "exceededTransferLimit:boolean>")
 
 
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """``(layer, page_no, fc)``, one row per stored page; ``fc.features`` is null where the
+    body is no JSON or has no list of features."""
+    return pages.dropDuplicates(["page_id"]).select("layer", "page_no", F.from_json("body", PAGE_SCHEMA).alias("fc"))
+
+
 def flatten_feature_pages(pages: DataFrame, body: str = "body", keep: list[str] | None = None,
                           dedupe_on: str | None = "page_id") -> DataFrame:
     """One row per feature: ``keep`` columns, feature_id, properties (map), geometry.

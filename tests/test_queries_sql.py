@@ -22,6 +22,11 @@ PAIRS = [
     ("agency_burden", national.agency_burden, national_sql.AGENCY_BURDEN_SQL),
     ("agency_road_ranking", national.agency_road_ranking, national_sql.AGENCY_ROAD_RANKING_SQL),
     ("audit_duplicates", fitness.audit_duplicates, fitness.AUDIT_DUPLICATES_SQL),
+    ("audit_landing", regional.audit_landing, regional_sql.AUDIT_LANDING_SQL),
+    ("corroborate_fatal_crashes", census.corroborate_fatal_crashes, census_sql.CORROBORATE_FATAL_CRASHES_SQL),
+    ("nationwide_recall", census.nationwide_recall, census_sql.NATIONWIDE_RECALL_SQL),
+    ("rank_city_streets", regional.rank_city_streets, regional_sql.RANK_CITY_STREETS_SQL),
+    ("release_crash_grid", fitness.release_crash_grid, fitness.RELEASE_CRASH_GRID_SQL),
     ("benchmark_profile", census.benchmark_profile, census_sql.BENCHMARK_PROFILE_SQL),
     ("class_share", national.class_share, national_sql.CLASS_SHARE_SQL),
     ("classify_agency", layers.classify_agency, layers_sql.CLASSIFY_AGENCY_SQL),
