@@ -1,12 +1,12 @@
 """Nearest items without a distance limit, and matches within one, as equi-joins.
 
 Unlimited search (``nearest_items``)
-    Items lie in square cells, these in cells 32 times as wide, and so on. Each occupied
+    Items lie in square cells, these in cells 8 times as wide, and so on. Each occupied
     cell knows the box around its items. Something lies in every box, so a point's nearest
     item is no farther than the far corner of any box, and boxes that start beyond the best
     such bound are left out. A point goes from the widest cells to the smallest, each time
     into the few cells that stay, and meets only the items in the last of them. The list of
-    cells in a wider cell has 1024 entries at most, whatever the number of items.
+    cells in a wider cell has 64 entries at most, whatever the number of items.
 
 Search within a limit (``any_within``)
     Points are copied to the cells around them that the limit reaches, and join the items
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from roadfit.functions.geo import METRES_PER_DEGREE, equirect_distance_m
 
 #: Cells are 2 to these powers wide, in feet and in degrees.
-FEET_LEVELS = (18, 13, 8)
-DEGREE_LEVELS = (1, -4, -9)
+FEET_LEVELS = (17, 14, 11, 8)
+DEGREE_LEVELS = (0, -3, -6, -9)
 #: Items whose distances differ by less are equally near; the least id is taken.
 SAME_DISTANCE = 1e-6
 
@@ -60,23 +60,30 @@ def nearest_items(points: DataFrame, items: DataFrame, distance: Column, on: Seq
     items = items.withColumns({"cx": F.floor((F.col("x0") + F.col("x1")) / 2 / leaf).cast("long"),
                                "cy": F.floor((F.col("y0") + F.col("y1")) / 2 / leaf).cast("long")})
 
-    def reach(cell: Column) -> Column:
-        least, most, up = scale(cell)
-        aside = [F.greatest(cell[f"{c}0"] - F.col(f"p{c}"), F.col(f"p{c}") - cell[f"{c}1"], F.lit(0.0)) * s for c, s in (("x", least), ("y", up))]
-        across = [F.greatest(F.abs(cell[f"{c}0"] - F.col(f"p{c}")), F.abs(cell[f"{c}1"] - F.col(f"p{c}"))) * s for c, s in (("x", most), ("y", up))]
-        return F.struct(F.hypot(*across).alias("far"), F.hypot(*aside).alias("near"), cell["cx"].alias("cx"), cell["cy"].alias("cy"))
+    def beyond(cell: Column) -> Column:
+        aside = [F.greatest(cell[f"{c}0"] - F.col(f"p{c}"), F.col(f"p{c}") - cell[f"{c}1"], F.lit(0.0)) for c in "xy"]
+        least, _, up = scale(cell)
+        return F.hypot(aside[0] * least, aside[1] * up)
 
+    def far_corner(cell: Column) -> Column:
+        across = [F.greatest(F.abs(cell[f"{c}0"] - F.col(f"p{c}")), F.abs(cell[f"{c}1"] - F.col(f"p{c}"))) for c in "xy"]
+        _, most, up = scale(cell)
+        return F.hypot(across[0] * most, across[1] * up)
+
+    point = [*on, "px", "py"]
     searched = points.withColumn("bound", F.lit(float("inf")))
     for i, cells in enumerate(_cells(items, on, levels)):
         if i:
             searched = searched.withColumnsRenamed({"cx": "pcx", "cy": "pcy"})
         keys = [*on, *(["pcx", "pcy"] if i else [])]
         joined = searched.join(cells, keys) if keys else searched.crossJoin(F.broadcast(cells))  # one row
-        reached = joined.withColumn("cells", F.transform("cells", reach)).withColumn("bound", F.least("bound", F.array_min("cells")["far"]))
+        # Only the bound needs the whole list; each cell is compared with it as a row of its own.
+        bounded = joined.withColumn("bound", F.least("bound", F.array_min(F.transform("cells", far_corner))))
+        if i:
+            bounded = bounded.withColumn("bound", F.min("bound").over(Window.partitionBy(*point)))
         # A little slack keeps rounding from leaving out the cell of the nearest item.
-        open_cells = F.filter("cells", lambda cell: cell["near"] <= F.col("bound") * (1 + 1e-9) + SAME_DISTANCE)
-        searched = reached.select(*on, "px", "py", "bound", F.explode(open_cells).alias("cell")).select(*on, "px", "py", "bound", "cell.cx", "cell.cy")
-    point = [*on, "px", "py"]
+        searched = (bounded.select(*on, "px", "py", "bound", F.explode("cells").alias("cell"))
+                    .where(beyond(F.col("cell")) <= F.col("bound") * (1 + 1e-9) + SAME_DISTANCE).select(*on, "px", "py", "bound", "cell.cx", "cell.cy"))
     met = searched.join(items, [*on, "cx", "cy"]).select(*point, distance.alias("distance"), *keep)
     if not keep:
         return met.groupBy(*point).agg(F.min("distance").alias("distance"))
