@@ -116,14 +116,19 @@ def pack(docs: DataFrame, ranks_path: str | None = None, with_ids: bool = False)
                      .select(F.col("part").alias("p"), F.col("source").alias("s"), "ahead", "turns", "tail"), "places")
     placed = (streams.join(places, (F.col("part") == F.col("p")) & F.col("source").eqNullSafe(F.col("s")))
               .select("doc_id", "source", "n", "ids", (F.col("ahead") + F.col("before")).alias("at"), "turns", "tail"))
-    pieces = written(_cut(placed), "pieces")
+    pieces = _cut(placed)
 
     blocks = -(-all_turns // BLOCK_TURNS) or 1
     turns = sources.select(F.col("source").alias("s"), "turns")
     share = (F.col("turn") + 0.5) / F.col("turns")
+    block = F.least(F.floor(share * blocks), F.lit(blocks - 1)).cast("long")
     served = (pieces.where("turn is not null").join(turns, F.col("source").eqNullSafe(F.col("s"))).withColumn("share", share)
-              .withColumn("block", F.least(F.floor(F.col("share") * blocks), F.lit(blocks - 1)).cast("long")))
-    sizes = served.groupBy("block").agg(F.count(F.when(F.col("within") == 0, 1)).alias("n"))
+              .withColumn("block", block))
+    # How many turns a block has follows from the sources alone. A large source counts in parts.
+    first_turns = F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1, F.lit(BLOCK_TURNS).cast("long")))
+    own_turns = F.explode(F.sequence("first", F.least(F.col("first") + BLOCK_TURNS, "turns") - 1))
+    every_turn = turns.where("turns > 0").select("turns", first_turns.alias("first")).select("turns", own_turns.alias("turn"))
+    sizes = every_turn.groupBy(block.alias("block")).agg(F.count("*").alias("n"))
     earlier = F.sum("n").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     first = sizes.select("block", F.coalesce(earlier, F.lit(0)).alias("first"))
     turn = F.dense_rank().over(Window.partitionBy("block").orderBy("share", "source")) - 1
