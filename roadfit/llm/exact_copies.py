@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadfit.llm.hashing import U64, mix
-from roadfit.llm.tables import read_table, text_or_empty, written
+from roadfit.llm.tables import ROW_KEY, read_table, text_or_empty, with_row_keys, without_rows, written
 
 #: Digests in a shard, on average: about 400 KB.
 SHARD_DIGESTS = 8192
@@ -204,6 +204,6 @@ def duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row left of equal texts, the one with the largest id."""
-    dropped = written(exact_copies(docs).where("not kept").select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row left of equal texts, whatever their ids."""
+    keyed = with_row_keys(docs)
+    return without_rows(keyed, exact_copies(keyed, id_column=ROW_KEY).where("not kept"))

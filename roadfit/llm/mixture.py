@@ -19,12 +19,13 @@ words have a target of 0.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadfit.llm.tables import growing, read_table, text_or_empty, written
+from roadfit.llm.tables import ROW_KEY, growing, read_table, text_or_empty, with_row_keys, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents or remainders that meet in one group, on average.
@@ -56,6 +57,10 @@ ROUND_GROUP = f"""aggregate(slice(items, 2, size(items)),
         else {_meeting('x', f'{_SUM} - s.size', 's', 1)} end)"""
 
 
+def _words(text_column: str) -> Column:
+    return F.regexp_count(text_or_empty(text_column).cast("string"), F.lit(WORD)).cast("long")
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float) -> DataFrame:
     """``(source, source_size, n, target)`` for ``sizes (source, size)``.
 
@@ -85,9 +90,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: f
                 text_column: str = "text", source_column: str = "source") -> DataFrame:
     """For every row its id, ``size``, ``source``, ``source_size``, ``target``, ``copies`` and
     ``taken``, the words that the mix takes of it."""
-    words = F.regexp_count(text_or_empty(text_column).cast("string"), F.lit(WORD)).cast("long")
     sizes = written(docs.select(F.col(id_column).cast("long").alias("id"), F.col(source_column).cast("string").alias("source"),
-                                words.alias("size")), "sizes")
+                                _words(text_column).alias("size")), "sizes")
     targets = written(source_targets(sizes, weights, budget), "targets")
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     same_source = sizes["source"].eqNullSafe(targets["source"])
@@ -125,9 +129,15 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def mixed(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: float = 1.5) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken.
 
-    Rows with a null id or without words are not part of a mix.
+    Rows without words are not part of a mix.
     """
-    copies = written(mix_sources(docs, weights, budget).where("copies > 0 and size > 0")
-                     .groupBy("doc_id").agg(F.max("copies").alias("copies")), "copies")
-    whole = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    return (whole.join(growing(copies), "doc_id").select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("row.*"))
+    keyed = with_row_keys(docs)
+    alike = ["id", "source", "size"]
+    number = lambda order: F.row_number().over(Window.partitionBy(*alike).orderBy(order))
+    rows = keyed.select(ROW_KEY, F.col("doc_id").cast("long").alias("id"), F.col("source").cast("string").alias("source"), _words("text").alias("size"))
+    rows = rows.where("size > 0").withColumn("number", number(ROW_KEY))
+    taken = mix_sources(docs, weights, budget).where("size > 0").withColumnRenamed("doc_id", "id").withColumn("number", number("copies"))
+    same = functools.reduce(lambda a, b: a & b, [rows[c].eqNullSafe(taken[c]) for c in (*alike, "number")])
+    copies = written(rows.join(growing(taken), same).where("copies > 0").select(ROW_KEY, "copies"), "copies")
+    whole = keyed.select(ROW_KEY, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return whole.join(growing(copies), ROW_KEY).select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("row.*")

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from roadfit.llm.components import connected_components
 from roadfit.llm.hashing import U64, distinct, mix, ngrams, pieces, utf8, words
-from roadfit.llm.tables import growing, read_table, written
+from roadfit.llm.tables import ROW_KEY, growing, read_table, with_row_keys, without_rows, written
 
 #: Coordinates of a count vector.
 AXES = 128
@@ -396,10 +396,9 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row left of every group of near duplicates, the one with the least id.
+    """``docs`` with one row left of every group of near duplicates, whatever their ids.
 
-    Rows with a null id stay. Of rows that share the least id of a group, all stay.
+    Rows without words belong to no group and stay.
     """
-    groups = similar_groups(docs, size, percent)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(written(dropped, "dropped"), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    return without_rows(keyed, similar_groups(keyed, size, percent, id_column=ROW_KEY).where(f"{ROW_KEY} != component_id"))

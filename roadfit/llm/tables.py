@@ -11,6 +11,7 @@ from roadfit.session import output_dir
 
 #: Whether Spark removes a query's shuffle files as soon as the query ends.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ROW_KEY = "__row"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -47,3 +48,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` written with a key of its own for every row, in the column ``ROW_KEY``.
+
+    Ids may be null or shared by different texts, and a row may be delivered twice; a step
+    that keeps or drops rows decides by this key. It is written, so a task that runs again
+    finds the same keys.
+    """
+    return written(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed")
+
+
+def without_rows(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose key is not in ``dropped``, without the key."""
+    return keyed.join(growing(written(dropped.select(ROW_KEY), "dropped")), ROW_KEY, "left_anti").drop(ROW_KEY)

@@ -74,6 +74,20 @@ def test_copies_of_an_earlier_load(spark, docs):
     assert rows[11].keep_id == max(i for i, t in enumerate(_texts()) if t == _texts()[11])
 
 
+def test_rows_are_told_apart_without_their_ids(spark):
+    base = _words(40, 60)
+    near = " ".join([*base[:-1], "other"])
+    rows = [(1, "only here"), (1, " ".join(base)), (2, " ".join(base)), (3, "delivered twice"), (3, "delivered twice"), (None, "no id"), (None, "no id"),
+            (None, "another one"), (1, near), (4, near)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("s"))
+    once = exact_copies.without_copies(frame)
+    assert sorted(r.text for r in once.collect()) == sorted({t for _, t in rows})
+    left = sorted(r.text for r in shingle_join.one_of_each_group(frame).collect())
+    assert len(left) == 5 and set(left) - {near, " ".join(base)} == {"only here", "delivered twice", "no id", "another one"}
+    whole = mixture.mixed(frame, weights=(1,), budget=1.0)
+    assert sorted(r.text for r in whole.collect()) == sorted(t for _, t in rows)
+
+
 def test_perfect_hash_is_minimal():
     digests = np.frombuffer(b"".join(hashlib.sha256(str(i).encode()).digest() for i in range(5000)), np.uint64).reshape(-1, 4)
     perfect = exact_copies.PerfectHash.build(digests)
