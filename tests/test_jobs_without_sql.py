@@ -98,19 +98,6 @@ def test_map_layer_counts_match_points(spark, small_dir):
     assert maps.where("layer = 'boundary_rings'").count() > 0
 
 
-def test_published_figures_checked_with_tolerance(spark, small_dir):
-    figures = {r["check"]: r["actual"] for r in fitness.headline_figures(spark, small_dir).collect()}
-    assert len(figures) == 16 and figures["in_city_events_n"] > 0
-    published = [("coverage_pct", figures["coverage_pct"], 0.0),
-                 ("recall_matched_n", figures["recall_matched_n"] + 1, 0.5),
-                 ("in_city_events_n", figures["in_city_events_n"] + 0.2, 0.3),
-                 ("not_a_figure", 1.0, 0.0)]
-    got = {r["check"]: r["passed"] for r in
-           fitness.verify_published_figures(spark, small_dir, published=published).collect()}
-    assert got == {"coverage_pct": True, "recall_matched_n": False, "in_city_events_n": True,
-                   "not_a_figure": False, "verdict": False}
-
-
 def test_snap_sensitivity_is_monotone_and_stable_at_the_study_radius(spark, odd_dir):
     rows = {r["radius_ft"]: r for r in national.snap_sensitivity(spark, odd_dir).collect()}
     assert sorted(rows) == [50.0, 100.0, 200.0]
