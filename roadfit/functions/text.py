@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,6 +54,17 @@ def snake_name(name: str) -> str:
     return re.sub(r"[^0-9A-Za-z]+", "_", name).strip("_").lower()
 
 
+def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """``names`` with the first free suffix ``_2``, ``_3`` and so on where one, regardless of
+    case, is in ``taken`` or came before."""
+    used, out = {t.lower() for t in taken}, []
+    for name in names:
+        free = next(n for n in (name if k == 1 else f"{name}_{k}" for k in itertools.count(1)) if n.lower() not in used)
+        used.add(free.lower())
+        out.append(free)
+    return out
+
+
 def upper_name(name: str) -> str:
     """Column name in upper style: byte-order mark dropped, trimmed, upper-case."""
     return name.replace("﻿", "").strip().upper()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadfit.functions.numbers import count_or_zero, flag_01, to_double, to_int, true_text
-from roadfit.functions.text import blank_to_null, snake_name, upper_name
+from roadfit.functions.text import blank_to_null, distinct_names, snake_name, upper_name
 from roadfit.functions.timecols import date_from_parts, parse_date, parse_wall_time
 
 OLDER_LAYER = "2010_2019"
@@ -168,14 +168,7 @@ def select_present(df: DataFrame, wanted: list[str]) -> DataFrame:
 def normalize_columns(df: DataFrame, style: str = "snake") -> DataFrame:
     """Rename columns to snake or upper style; collisions get ``_2``, ``_3`` suffixes."""
     fn = snake_name if style == "snake" else upper_name
-    seen: dict[str, int] = {}
-    names = []
-    for c in df.columns:
-        base = fn(c) or "col"
-        k = seen.get(base.lower(), 0) + 1
-        seen[base.lower()] = k
-        names.append(base if k == 1 else f"{base}_{k}")
-    return df.toDF(*names)
+    return df.toDF(*distinct_names(fn(c) or "col" for c in df.columns))
 
 
 def drop_empty_columns(df: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadfit.functions.text import snake_name
+from roadfit.functions.text import distinct_names, snake_name
 from roadfit.operators.conform import drop_empty_columns
 
 # A FeatureCollection page: features with an id, an optional Point geometry and
@@ -83,13 +83,9 @@ def land_by_layer(features: DataFrame, root: str, layer_col: str = "layer", mode
     lon, lat = point_lon_lat()
     written = {}
     for layer, names in sorted(by_layer.items()):
-        cols, seen = [], set()
-        for k in sorted(names):
-            col = snake_name(k)
-            while col in seen:
-                col += "_"
-            seen.add(col)
-            cols.append(prop(k).alias(col))
+        names = sorted(names)
+        own = distinct_names(map(snake_name, names), taken=("feature_id", "point_lon", "point_lat"))
+        cols = [prop(k).alias(name) for k, name in zip(names, own, strict=True)]
         rows = features.where(F.col(layer_col) == layer).select(
             F.col("feature_id"), *cols, lon.alias("point_lon"), lat.alias("point_lat"))
         path = f"{root.rstrip('/')}/{snake_name(layer)}"

@@ -46,3 +46,8 @@ def test_census_cleaning_nulls_sentinels_then_signs_west(spark):
     lat, lon = conform.clean_coordinates(df["latitude"], df["longitud"])
     got = [tuple(r) for r in df.select("st_case", lat.alias("lat"), lon.alias("lon")).orderBy("st_case").collect()]
     assert got == [(1, 36.1, -87.2), (2, None, None), (3, None, -87.1), (4, 30.0, -80.0)]
+
+
+def test_normalized_names_are_distinct(spark):
+    frame = spark.createDataFrame([(1, 2, 3, 4)], "`a b` int, `a-b` int, `a b 2` int, `A_B` int")
+    assert conform.normalize_columns(frame).columns == ["a_b", "a_b_2", "a_b_2_2", "a_b_3"]
