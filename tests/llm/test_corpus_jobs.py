@@ -247,11 +247,37 @@ def test_fifty_words_always_hold_a_run():
     for i in range(300):
         passage = " ".join(_words(1000 + i, 50))
         texts = [" ".join([*_words(2000 + i, i % 37), passage, *_words(3000 + i, i % 11)]), " ".join([*_words(4000 + i, i % 23), passage])]
-        _, ends, run, until = repeated_passages.sentence_runs(*utf8(pa.array(texts)))
+        _, ends, run, until, _ = repeated_passages.sentence_runs(*utf8(pa.array(texts)))
         a, b = (set(run[s:e][until[s:e] > 0].tolist()) for s, e in itertools.pairwise(ends))
         assert a & b
 
 
+def test_only_long_passages_go(spark):
+    # Made-up texts: shared passages of 51 to 80 words, and shared lines of up to 20 words that must stay.
+    draw = random.Random(3)
+    long = [_words(5000 + i, draw.randint(51, 80)) for i in range(12)]
+    short = [_words(6000 + i, draw.randint(5, 20)) for i in range(12)]
+    rows, parts = [], {}
+    for i in range(60):
+        own = [_words(7000 + 10 * i + k, draw.randint(1, 60)) for k in range(3)]
+        parts[i] = (own, draw.choice(long), draw.choice(short))
+        words = [own[0], parts[i][1], own[1], parts[i][2], own[2]]
+        rows.append((i, "\n".join(" ".join(w + "." * (draw.random() < 0.02) for w in part) if part is not parts[i][1] else " ".join(part)
+                                  for part in words)))
+    cleaned = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).toPandas().set_index("doc_id")
+    seen = []
+    for i, (own, passage, line) in parts.items():
+        left = cleaned.text[i].replace(".", "").split()
+        lost = len(rows[i][1].split()) - len(left)
+        if passage in seen:
+            assert 25 <= lost <= len(passage) + 2
+        else:
+            assert cleaned.text[i] == rows[i][1]
+        rest = iter(left)
+        assert all(word in rest for part in (own[0], own[1], line, own[2]) for word in part)
+        seen.append(passage)
+
+
 def _accuracy(rows, truth: dict[int, object], column: str) -> float:
     held = [r for r in rows if r.held_out]
     return sum(r[column] == truth[r.doc_id] for r in held) / len(held)
