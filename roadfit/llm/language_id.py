@@ -25,8 +25,9 @@ LENGTH = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 VECTOR = 6
-#: The most texts of each language that the network is trained on.
-PER_LANGUAGE = 1500
+#: The network is trained on at most this many texts of each language: so many from each of so many parts.
+#: Spark then cuts every part down before it moves rows, and no task sorts a whole language.
+PARTS, PER_PART = 60, 25
 PASSES, BATCH, RATE = 12, 64, 0.01
 #: Windows put through the network at once.
 AT_ONCE = 128
@@ -119,8 +120,9 @@ def languages(docs: DataFrame, learn: Column, held_out: Column) -> DataFrame:
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length(text) - LENGTH, F.lit(1))).cast("int") + 1
     stretch = (docs.where(learn & F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
                .select("doc_id", F.col("lang").cast("string").alias("lang"), F.substring(text, start, F.lit(LENGTH)).alias("text")))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = stretch.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PER_LANGUAGE).select("lang", "text")
+    order = Window.partitionBy("lang", "part").orderBy(F.xxhash64("doc_id"), "doc_id")
+    sample = (stretch.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(PARTS))).withColumn("rank", F.row_number().over(order))
+              .where(F.col("rank") <= PER_PART).select("lang", "text"))
     model = docs.sparkSession.sparkContext.broadcast(fitted(sample, fit))
 
     def run(batches):
