@@ -110,4 +110,5 @@ def any_within(points: DataFrame, items: DataFrame, limit_m: float, on: Sequence
             .select("*", F.explode(F.sequence(F.floor((F.col("px") - side) / width(F.col("row"))).cast("long"),
                                               F.floor((F.col("px") + side) / width(F.col("row"))).cast("long"))).alias("cell")))
     distance = equirect_distance_m(F.col("x"), F.col("y"), F.col("px"), F.col("py"))
-    return near.join(items, [*on, "row", "cell"]).where(distance <= limit_m).select(*on, "px", "py").distinct()
+    # Spark takes the copies for as small as the points' files and would send them all through the driver.
+    return near.hint("merge").join(items, [*on, "row", "cell"]).where(distance <= limit_m).select(*on, "px", "py").distinct()

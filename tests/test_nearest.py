@@ -35,6 +35,12 @@ def test_matches_within_a_limit(spark):
     assert {r.px for r in nearest.any_within(edge, other, 1000.0, ["day"]).collect()} == {0.0, 10.0}
 
 
+def test_points_within_a_limit_are_not_broadcast(spark, capsys):
+    a, b = spark.range(9).selectExpr("id AS day", "id * 0.5D AS px", "id * 0.5D AS py"), spark.range(9).selectExpr("id AS day", "id * 0.5D AS x", "id * 0.5D AS y")
+    nearest.any_within(a, b, 250.0, ["day"]).explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("candidate_cosine", [False, True])
 def test_nearest_of_the_same_day(spark, candidate_cosine):
     points, items = _rows()
