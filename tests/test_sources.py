@@ -88,6 +88,23 @@ def test_zipped_csv_encodings_member_case_and_rejects(spark, scratch_dir):
     assert bad == ["2021", "2022"]
 
 
+def test_zipped_csv_is_parsed_in_parts(scratch_dir):
+    n, path = archives.PARSED_ROWS * 2 + 5, os.path.join(scratch_dir, "census2018.zip")
+    text = "ST_CASE,COUNTYNAME\n" + "".join(f"{i},C{i}\n" for i in range(n))
+
+    def parts(payload):
+        _zip(path, "accident.csv", payload)
+        with open(path, "rb") as fh:
+            return list(archives._archive_rows(path, fh.read(), "accident.csv", ["ST_CASE", "COUNTYNAME"], r"(\d{4})"))
+
+    for encoding in ("utf-8", "latin-1"):
+        found = parts(f"{text}x,é\n".encode(encoding))
+        assert max(map(len, found)) == archives.PARSED_ROWS and sum(map(len, found)) == n + 1
+        assert found[-1]["COUNTYNAME"].iloc[-1] == "é"
+    (reject,) = parts(text.encode() + b"1,2,3,4\n")  # made up: a line with too many fields at the end
+    assert len(reject) == 1 and "ParserError" in reject["error"][0]
+
+
 def test_feature_pages_flatten_counts_a_repeated_page_once(spark):
     feature = {"type": "Feature", "id": 5, "geometry": {"type": "Point", "coordinates": [-87.3, 36.3]},
                "properties": {"MstrRecNbr": "20001", "CollisionD": 1577836800000, "Year": None, "year": "2020"}}
