@@ -10,8 +10,10 @@ diagonal of the merge finds where both lists stand after that many ends. Every p
 its links on its own, and groups that cross pieces are put together from the common ends.
 
 How many texts link a pair of ids is counted over the whole corpus. Chunks of texts count
-their distinct pairs first, so a frequent pair moves once for each chunk, and get the
-corpus-wide counts back in the same form.
+their distinct pairs first, so a frequent pair moves once for each chunk, and meet the
+corpus-wide counts again chunk by chunk. Every text and every few thousand pairs are a row
+of their own: Spark holds many rows at once when it writes, reads and sorts, so a row for a
+whole chunk would let the memory of a task grow with the corpus.
 
 Defined cases: texts that are null or empty, or that the joined tokens of either tokenizer
 do not give back byte for byte, have no tokens and count nothing. Repeated rows and null
@@ -37,6 +39,8 @@ from roadfit.llm.tokens import encoder, token_ids, vocabulary
 
 #: Text bytes whose links are counted together.
 CHUNK_BYTES = 4 << 20
+#: Distinct id pairs of a chunk that stand in one row.
+PAIRS = 4096
 #: Token ends that one piece merges.
 PIECE = 1 << 18
 #: Characters of a text that the second tokenizer gets at once.
@@ -107,8 +111,8 @@ def _tables(ranks: bytes, model: bytes) -> tuple[np.ndarray, np.ndarray, np.ndar
             np.concatenate([_written_ids(size, ",", "|"), _written_ids(size, ",", ";")]), size)
 
 
-def _aligned(doc_ids: list[int | None], texts: list[str], ranks: bytes, model: bytes) -> dict[str, pa.Array]:
-    """One chunk: what is known of each text alone, and the distinct id pairs of each."""
+def _aligned(chunk: int, doc_ids: list[int | None], texts: list[str], ranks: bytes, model: bytes) -> Iterator[pa.RecordBatch]:
+    """One chunk: what is known of each text alone with its distinct id pairs, then the chunk's pairs."""
     pieces, piece_bytes = piece_model(model)
     a_lengths, b_lengths, marks, size = _tables(ranks, model)
     a_ids, b_ids = [], []
@@ -141,19 +145,32 @@ def _aligned(doc_ids: list[int | None], texts: list[str], ranks: bytes, model: b
     in_text, times = np.unique((doc * size + a[i]) * size + b[j], return_counts=True)
     of_text, first = np.divmod(in_text // size, size)
     pairs, slots, texts_with = np.unique(first << 32 | in_text % size, return_inverse=True, return_counts=True)
-    n_pairs = np.bincount(of_text, minlength=len(texts))
-    counts = {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links, "groups_sha256": hashes, "n_pairs": n_pairs,
-              "slots": slots.astype(np.int32), "times": times.astype(np.int32), "pairs": pairs, "texts_with": texts_with}
-    return {"doc_id": pa.array(doc_ids, pa.int64())} | {name: pa.array(values) for name, values in counts.items()}
+    ends = np.searchsorted(of_text, np.arange(len(texts) + 1))
+    yield _rows(len(texts), chunk=np.full(len(texts), chunk), doc_id=doc_ids, n_a=n_a, n_b=n_b, n_groups=n_groups, n_links=n_links,
+                groups_sha256=hashes, slots=_lists(ends, slots.astype(np.int32)), times=_lists(ends, times.astype(np.int32)))
+    cuts = np.append(np.arange(0, len(pairs), PAIRS), len(pairs))
+    yield _rows(len(cuts) - 1, chunk=np.full(len(cuts) - 1, chunk), first_slot=cuts[:-1], pairs=_lists(cuts, pairs), texts_with=_lists(cuts, texts_with))
+
+
+def _lists(ends: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
 TEXT_COLUMNS = {"doc_id": "long", "n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "groups_sha256": "string"}
-CHUNK = "chunk long, " + ", ".join(f"{name} array<{kind}>" for name, kind in (
-    TEXT_COLUMNS | {"n_pairs": "long", "slots": "int", "times": "int", "pairs": "long", "texts_with": "long"}).items())
+#: Rows of texts have ``slots``, the places of their pairs in the chunk, and rows of pairs have ``pairs``.
+CHUNK = {"chunk": "long", **TEXT_COLUMNS, "slots": "array<int>", "times": "array<int>", "first_slot": "long", "pairs": "array<long>", "texts_with": "array<long>"}
+ARROW = {"long": pa.int64(), "string": pa.string(), "array<int>": pa.list_(pa.int32()), "array<long>": pa.list_(pa.int64())}
+
+
+def _rows(n: int, **columns: np.ndarray | pa.Array | list) -> pa.RecordBatch:
+    """``n`` rows with the given columns; the others are null."""
+    return pa.record_batch([pa.array(columns[name], ARROW[kind]) if name in columns else pa.nulls(n, ARROW[kind]) for name, kind in CHUNK.items()],
+                           names=list(CHUNK))
 
 
 def chunks(docs: DataFrame, ranks_path: str | None = None, model_path: str | None = None) -> DataFrame:
-    """The links of all texts, one row for each chunk of about ``CHUNK_BYTES`` of text."""
+    """The links of all texts, counted in chunks of about ``CHUNK_BYTES`` of text: a row for
+    each text, and rows with the distinct id pairs of each chunk."""
     ranks = vocabulary(docs.sparkSession, ranks_path)
     with open(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -161,29 +178,25 @@ def chunks(docs: DataFrame, ranks_path: str | None = None, model_path: str | Non
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, ids, texts, held = TaskContext.get().partitionId() << 32, [], [], 0
 
-        def row() -> pa.RecordBatch:
-            lists = _aligned(ids, texts, ranks.value, model.value)
-            return pa.record_batch([pa.array([chunk], pa.int64()), *(pa.ListArray.from_arrays([0, len(x)], x) for x in lists.values())],
-                                   names=["chunk", *lists])
-
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
                 ids.append(doc_id.as_py())
                 texts.append(text.as_py())
                 held += len(texts[-1]) + 64
                 if held >= CHUNK_BYTES:
-                    yield row()
+                    yield from _aligned(chunk, ids, texts, ranks.value, model.value)
                     chunk, ids, texts, held = chunk + 1, [], [], 0
         if ids:
-            yield row()
+            yield from _aligned(chunk, ids, texts, ranks.value, model.value)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).mapInArrow(run, CHUNK)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).mapInArrow(
+        run, ", ".join(f"{name} {kind}" for name, kind in CHUNK.items()))
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """``(pair, n, best)``: how many texts link the two ids, and whether no other partner of
     the first id is linked in more. The first id stands in the upper half of ``pair``."""
-    pairs = aligned.select(F.explode(F.arrays_zip("pairs", "texts_with")).alias("p")).groupBy(F.col("p.pairs").alias("pair")).agg(F.sum("p.texts_with").alias("n"))
+    pairs = aligned.where("pairs is not null").select(F.explode(F.arrays_zip("pairs", "texts_with")).alias("p")).groupBy(F.col("p.pairs").alias("pair")).agg(F.sum("p.texts_with").alias("n"))
     return pairs.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy(F.shiftright("pair", 32))))
 
 
@@ -192,25 +205,23 @@ def align(docs: DataFrame, ranks_path: str | None = None, model_path: str | None
     ``n_best``, its links with the most frequent partner of the first id, and ``count_sum``,
     the corpus-wide counts of its links summed."""
     aligned = written(chunks(docs, ranks_path, model_path), "aligned")
-    own = aligned.select("chunk", F.posexplode("pairs").alias("slot", "pair"))
-    counts = (own.join(growing(pair_counts(aligned)), "pair").groupBy("chunk")
-              .agg(F.array_sort(F.collect_list(F.struct("slot", "n", "best"))).alias("counted"))
-              .select(F.col("chunk").alias("c"), F.col("counted.n").alias("n"), F.col("counted.best").alias("best")))
-    both = aligned.join(growing(counts), F.col("chunk") == F.col("c"), "left").select(*TEXT_COLUMNS, "n_pairs", "slots", "times", "n", "best")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(len(batch)):
-                row = {name: batch.column(name)[k].values for name in batch.schema.names}
-                texts = np.repeat(np.arange(len(row["n_pairs"])), row["n_pairs"])
-                sums = []
-                for name in ("best", "n"):
-                    values = row["times"].to_numpy() * (row[name].to_numpy(zero_copy_only=False)[row["slots"]] if len(texts) else 1)
-                    ends = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[np.concatenate([[0], np.cumsum(row["n_pairs"])])]
-                    sums.append(pa.array(np.diff(ends)))
-                yield pa.record_batch([*(row[name] for name in TEXT_COLUMNS), *sums], names=[*TEXT_COLUMNS, "n_best", "count_sum"])
-
-    result = both.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in TEXT_COLUMNS.items()) + ", n_best long, count_sum long")
+    own = (aligned.where("pairs is not null").select("chunk", "first_slot", F.posexplode("pairs").alias("nth", "pair"))
+           .select("chunk", (F.col("first_slot") + F.col("nth")).alias("slot"), "pair"))
+    counts = own.join(growing(pair_counts(aligned)), "pair").select(F.col("chunk").alias("of_chunk"), "slot", "n", "best")
+    texts = aligned.where("slots is not null").select("chunk", *TEXT_COLUMNS, "slots", "times")
+
+    def run(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        slots, times = (texts[name].combine_chunks() for name in ("slots", "times"))
+        ends = np.concatenate([[0], np.cumsum(slots.value_lengths().to_numpy(), dtype=np.int64)])
+        slots, times = slots.flatten().to_numpy(), times.flatten().to_numpy()
+        for name, column in (("n_best", "best"), ("count_sum", "n")):
+            values = np.zeros(len(counts), np.int64)
+            values[counts["slot"].to_numpy()] = counts[column].to_numpy()
+            texts = texts.append_column(name, pa.array(np.diff(np.concatenate([[0], np.cumsum(times * values[slots])])[ends])))
+        return texts.select([*TEXT_COLUMNS, "n_best", "count_sum"])
+
+    result = texts.groupBy("chunk").cogroup(counts.groupBy("of_chunk")).applyInArrow(
+        run, ", ".join(f"{name} {kind}" for name, kind in TEXT_COLUMNS.items()) + ", n_best long, count_sum long")
     return result.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 

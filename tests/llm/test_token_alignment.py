@@ -73,6 +73,17 @@ def test_alignment(spark, monkeypatch, chunk_bytes):
     assert token_alignment.align(docs.limit(0)).collect() == []
 
 
+def test_rows_between_the_steps_stay_small(spark):
+    draw = random.Random(5)
+    texts = [" ".join("".join(draw.choices("abcdefghijklmnoprstuvw", k=7)) for _ in range(400)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = [r.asDict(recursive=True) for r in token_alignment.chunks(docs).collect()]
+    assert len({r["chunk"] for r in rows}) == 1
+    lengths = {name: [len(r[name]) for r in rows if isinstance(r[name], list)] for name in ("slots", "pairs")}
+    assert len(lengths["slots"]) == len(texts)
+    assert max(lengths["pairs"]) == token_alignment.PAIRS and len(lengths["pairs"]) > 1
+
+
 @pytest.mark.parametrize("work", [1, 2, 3, 7, 1000])
 def test_pieces_of_a_merge(work):
     draw = random.Random(work)
