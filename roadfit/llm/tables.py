@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadfit.session import output_dir
@@ -50,14 +52,29 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _is_folder_as_read(docs: DataFrame) -> bool:
+    """Whether ``docs`` are the rows of one folder of Parquet files and nothing else."""
+    folders = {unquote(name).rsplit("/", 1)[0] for name in docs.inputFiles()}
+    # Spark also compares how a path is written, and local ones mostly have no scheme.
+    names = folders | {re.sub("^file:/+", "/", folder) for folder in folders}
+    return len(folders) == 1 and any(docs.sameSemantics(docs.sparkSession.read.parquet(name)) for name in names)
+
+
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` written with a key of its own for every row, in the column ``ROW_KEY``.
+    """``docs`` with a key of its own for every row, in the column ``ROW_KEY``.
 
     Ids may be null or shared by different texts, and a row may be delivered twice; a step
-    that keeps or drops rows decides by this key. It is written, so a task that runs again
-    finds the same keys.
+    that keeps or drops rows decides by this key. A task that runs again must find the same
+    keys. In a folder of Parquet files, a row's file and its place there are its key; other
+    rows are written with their keys first.
     """
-    return written(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed")
+    if not _is_folder_as_read(docs):
+        return written(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed")
+    files = docs.select(F.col("_metadata.file_path").alias("__file")).distinct()
+    files = written(files.withColumn("__nth", F.row_number().over(Window.orderBy("__file")).cast("long")), "files")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__place"))
+    key = F.shiftleft("__nth", 40) + F.col("__place")
+    return placed.join(F.broadcast(files), "__file").withColumn(ROW_KEY, key).drop("__file", "__nth", "__place")
 
 
 def without_rows(keyed: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from roadfit.llm import tables
 from roadfit.llm.tables import SHUFFLE_CLEANUP, written
 
 
@@ -39,3 +41,15 @@ def test_the_session_keeps_its_own_setting(spark, setting):
         assert spark.conf.get(SHUFFLE_CLEANUP) == setting
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, own)
+
+
+def test_stored_rows_get_keys_without_a_copy(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "some texts")
+    spark.range(300).selectExpr("id % 7 AS doc_id", "'same' AS text").repartition(3).write.parquet(path)
+    stored, names = spark.read.parquet(path), []
+    monkeypatch.setattr(tables, "written", lambda df, name, write=tables.written: names.append(name) or write(df, name))
+    for docs, steps in ((stored, ["files"]), (stored.where("doc_id > 2"), ["keyed"]), (stored.union(stored), ["keyed"])):
+        names.clear()
+        keyed = tables.with_row_keys(docs)
+        assert names == steps and keyed.columns == ["doc_id", "text", tables.ROW_KEY]
+        assert keyed.count() == keyed.select(tables.ROW_KEY).distinct().count() == docs.count()
